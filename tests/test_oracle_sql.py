@@ -1,0 +1,14 @@
+"""Every query that has a SQL statement matches DuckDB's result over the same tables."""
+
+import pytest
+
+from conftest import assert_same_rows, duck_rows, rows_of_spark
+from tardyjet.plans import folder_queries
+from tardyjet.plans.sql_text import query_sql, queries_with_sql
+
+
+@pytest.mark.parametrize("name", queries_with_sql())
+def test_query_matches_sql(spark, sf001, name):
+    got = rows_of_spark(getattr(folder_queries, name)(spark, sf001))
+    expected = duck_rows(sf001, query_sql(name))
+    assert_same_rows(got, expected)
