@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardyjet.operators import enrich, metrics, rankings, reports
+from tardyjet.operators import analytics, enrich, metrics, rankings, reports
 from tardyjet.plans import jobs
 from tardyjet.session import new_work_dir
 from tardyjet.sources import tables
@@ -136,3 +136,36 @@ def cancellation_rate_by_airline(spark: SparkSession, folder: str) -> DataFrame:
 
 def airline_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.airline_scorecard(_normalized(spark, folder), tables.read_carriers(spark, folder))
+
+
+# --- route, airport and calendar analytics ------------------------------------------------
+
+
+def _analytics(name: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return getattr(analytics, name)(_normalized(spark, folder))
+
+    run.__name__ = name
+    run.__doc__ = getattr(analytics, name).__doc__
+    return run
+
+
+route_delay_stats = _analytics("route_delay_stats")
+busiest_routes = _analytics("busiest_routes")
+route_direction_asymmetry = _analytics("route_direction_asymmetry")
+flight_number_route_spread = _analytics("flight_number_route_spread")
+airline_rank_by_airport = _analytics("airline_rank_by_airport")
+airline_share_by_airport = _analytics("airline_share_by_airport")
+hub_concentration = _analytics("hub_concentration")
+worst_days_per_airport = _analytics("worst_days_per_airport")
+delay_anomaly_days = _analytics("delay_anomaly_days")
+delay_recovery = _analytics("delay_recovery")
+delay_histogram = _analytics("delay_histogram")
+exact_delay_percentiles = _analytics("exact_delay_percentiles")
+flight_year_month = _analytics("flight_year_month")
+daily_airline_ontime = _analytics("daily_airline_ontime")
+weekday_delay = _analytics("weekday_delay")
+rolling_7day_late_rate = _analytics("rolling_7day_late_rate")
+month_over_month_delay = _analytics("month_over_month_delay")
+monthly_rollup = _analytics("monthly_rollup")
+delay_cube = _analytics("delay_cube")
