@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardyjet.operators import analytics, enrich, metrics, rankings, reports
+from tardyjet.operators import analytics, enrich, metrics, quality, rankings, reports
 from tardyjet.plans import jobs
 from tardyjet.session import new_work_dir
 from tardyjet.sources import tables
@@ -169,3 +169,44 @@ rolling_7day_late_rate = _analytics("rolling_7day_late_rate")
 month_over_month_delay = _analytics("month_over_month_delay")
 monthly_rollup = _analytics("monthly_rollup")
 delay_cube = _analytics("delay_cube")
+
+
+# --- data quality -----------------------------------------------------------------------
+
+
+def unknown_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
+    carriers, airports = _lookups(spark, folder)
+    return quality.unknown_lookup_codes(tables.read_flights(spark, folder), carriers, airports)
+
+
+def duplicate_lookup_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_lookup_codes(*_lookups(spark, folder))
+
+
+def lookup_distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.lookup_distinct_codes(*_lookups(spark, folder))
+
+
+def airport_description_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.airport_description_parse(tables.read_airports(spark, folder))
+
+
+def city_airport_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.city_airport_mismatch(tables.read_flights(spark, folder), tables.read_airports(spark, folder))
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.city_name_variants(tables.read_flights(spark, folder))
+
+
+def exact_duplicate_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_duplicate_flights(tables.read_flights(spark, folder))
+
+
+def late_arriving_rows(spark: SparkSession, folder: str, grace_days: int = 14) -> DataFrame:
+    return quality.late_arriving_rows(tables.read_flights(spark, folder), grace_days)
+
+
+def flight_record_validation(spark: SparkSession, folder: str) -> DataFrame:
+    carriers, airports = _lookups(spark, folder)
+    return quality.flight_record_validation(tables.read_flights(spark, folder), carriers, airports)
