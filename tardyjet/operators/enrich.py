@@ -54,11 +54,12 @@ def attach_destination(df: DataFrame, airports: DataFrame, key: str = "DEST_AIRP
     return attach_name(df, airports, key, "DestAirportDesc")
 
 
-def flights_normalize(flights: DataFrame) -> DataFrame:
+def flights_normalize(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw flights to typed, upper-case columns: whole-minute delays and a boolean flag.
 
     One row per raw row; delays are truncated toward zero (null for null, NaN or beyond
     int) and ``IsCancelled`` is true when the flag truncated toward zero is nonzero.
+    Columns named in ``keep`` are carried through unchanged after the nine.
     """
     return flights.select(
         F.col("fl_date").alias("FL_DATE"),
@@ -70,6 +71,7 @@ def flights_normalize(flights: DataFrame) -> DataFrame:
         whole_minutes("dep_delay").alias("DepartureDelay"),
         whole_minutes("arr_delay").alias("ArrivalDelay"),
         cancelled_flag("cancelled").alias("IsCancelled"),
+        *keep,
     )
 
 
@@ -82,6 +84,11 @@ def enrich_normalized(normalized: DataFrame, carriers: DataFrame, airports: Data
     return out.select(*ENRICHED_COLUMNS, *extra)
 
 
-def enrich_flights(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Raw flights to enriched flights: normalise, then attach carrier, origin and destination names."""
-    return enrich_normalized(flights_normalize(flights), carriers, airports)
+def enrich_flights(
+    flights: DataFrame, carriers: DataFrame, airports: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Raw flights to enriched flights: normalise, then attach carrier, origin and destination names.
+
+    Columns named in ``keep`` follow the twelve enriched columns.
+    """
+    return enrich_normalized(flights_normalize(flights, keep), carriers, airports)

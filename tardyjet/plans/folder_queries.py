@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardyjet.operators import analytics, enrich, metrics, quality, rankings, reports
-from tardyjet.plans import jobs
+from tardyjet.plans import jobs, stores
 from tardyjet.session import new_work_dir
-from tardyjet.sources import tables
+from tardyjet.sources import landing, tables
 
 
 def _normalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,3 +210,59 @@ def late_arriving_rows(spark: SparkSession, folder: str, grace_days: int = 14) -
 def flight_record_validation(spark: SparkSession, folder: str) -> DataFrame:
     carriers, airports = _lookups(spark, folder)
     return quality.flight_record_validation(tables.read_flights(spark, folder), carriers, airports)
+
+
+# --- delivered files and stores ------------------------------------------------------------
+
+
+def landing_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_csv_scan(tables.read_landing_lines(spark, folder))
+
+
+def landing_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_line_quarantine(tables.read_landing_lines(spark, folder))
+
+
+def padded_export_load(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.padded_export_load(tables.read_landing_lines(spark, folder))
+
+
+def landing_csv_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports delivered CSV lines into a fresh store and returns the stored rows."""
+    carriers, airports = _lookups(spark, folder)
+    work = new_work_dir(spark, "landing-import")
+    stored, _ = stores.landing_csv_import(
+        spark,
+        tables.read_landing_lines(spark, folder),
+        carriers,
+        airports,
+        target=f"{work}/enriched",
+        quarantine_target=f"{work}/quarantine",
+    )
+    return stored
+
+
+def airline_partitioned_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores enriched flights partitioned by carrier and counts the stored rows per carrier."""
+    target = new_work_dir(spark, "by-carrier")
+    stores.airline_partitioned_store(flight_enrichment(spark, folder), target)
+    return stores.rows_per_carrier(stores.read_partitioned_store(spark, target))
+
+
+def incremental_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads every delivered file once into a fresh store and counts the stored rows per file."""
+    carriers, airports = _lookups(spark, folder)
+    target = new_work_dir(spark, "by-file")
+    stores.incremental_file_load(spark, tables.read_flights(spark, folder), carriers, airports, target)
+    stored = stores.read_incremental_store(spark, target)
+    return stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("RowCount"))
+
+
+def flight_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges all delivered flights into a fresh current-flights table and returns it."""
+    return stores.flight_revision_merge(spark, tables.read_flights(spark, folder), new_work_dir(spark, "current"))
+
+
+def lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes fresh lookup snapshots from the folder into a new snapshot folder."""
+    return stores.lookup_refresh(spark, folder, new_work_dir(spark, "lookups"))

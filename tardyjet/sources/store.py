@@ -80,3 +80,28 @@ def write_parquet_atomic(
     _rename(spark, staging, target)
     if retired is not None:
         _delete(spark, retired)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Removes a staging folder that the calling job created in this run."""
+    _delete(spark, path)
+
+
+def move_partitions(spark: SparkSession, staging: str, target: str) -> None:
+    """Moves every ``column=value`` folder of a finished staging write into ``target``.
+
+    Each move is one rename, so a partition appears in the target whole or not at all.
+    An existing partition of the same name is never overwritten.
+    """
+    fs, jstaging = _fs(spark, staging)
+    _, jtarget = _fs(spark, target)
+    fs.mkdirs(jtarget)
+    for status in fs.listStatus(jstaging):
+        name = status.getPath().getName()
+        if not status.isDirectory() or name.startswith("_") or name.startswith("."):
+            continue
+        dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jtarget, name)
+        if fs.exists(dst):
+            raise TargetExistsError(f"partition {name} already exists in {target}")
+        if not fs.rename(status.getPath(), dst):
+            raise OSError(f"could not move {status.getPath()} to {dst}")

@@ -23,7 +23,9 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tardyjet-test-"))
+        session.stop()
+        folder = tempfile.mkdtemp(prefix="tardyjet-test-")
+        session = builder.config("spark.checkpoint.dir", folder).getOrCreate()
     yield session
 
 
