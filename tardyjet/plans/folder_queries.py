@@ -15,6 +15,7 @@ from tardyjet.operators import analytics, enrich, metrics, quality, rankings, re
 from tardyjet.plans import jobs, stores
 from tardyjet.session import new_work_dir
 from tardyjet.sources import landing, tables
+from tardyjet.streaming import jobs as streams
 
 
 def _normalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,3 +267,45 @@ def flight_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Takes fresh lookup snapshots from the folder into a new snapshot folder."""
     return stores.lookup_refresh(spark, folder, new_work_dir(spark, "lookups"))
+
+
+# --- streaming -----------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    work = new_work_dir(spark, purpose)
+    return f"{work}/table", f"{work}/checkpoint"
+
+
+def streaming_flight_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the enrichment stream over every landed row and returns the sink's rows."""
+    carriers, airports = _lookups(spark, folder)
+    sink, checkpoint = _stream_dirs(spark, "stream-enriched")
+    streams.streaming_flight_enrichment(streams.read_flight_stream(spark, folder), carriers, airports, sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def streaming_airline_delay_rate(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream-delay-rate")
+    streams.streaming_airline_delay_rate(streams.read_flight_stream(spark, folder), table, checkpoint)
+    return spark.read.parquet(table)
+
+
+def streaming_daily_counts(spark: SparkSession, folder: str, lateness_days: int = 45) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream-daily")
+    streams.streaming_daily_counts(
+        streams.read_flight_stream(spark, folder), table, f"{table}-closed", checkpoint, lateness_days
+    )
+    return spark.read.parquet(table).select("FL_DATE", "Flights", "Cancelled", "DroppedLate")
+
+
+def streaming_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    sink, checkpoint = _stream_dirs(spark, "stream-dedup")
+    streams.streaming_dedup(streams.read_flight_stream(spark, folder), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def streaming_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    table, checkpoint = _stream_dirs(spark, "stream-current")
+    streams.streaming_revision_upsert(streams.read_flight_stream(spark, folder), table, checkpoint)
+    return spark.read.parquet(table)

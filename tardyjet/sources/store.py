@@ -105,3 +105,8 @@ def move_partitions(spark: SparkSession, staging: str, target: str) -> None:
             raise TargetExistsError(f"partition {name} already exists in {target}")
         if not fs.rename(status.getPath(), dst):
             raise OSError(f"could not move {status.getPath()} to {dst}")
+
+
+def append_parquet(df: DataFrame, path: str) -> None:
+    """Appends ``df`` to the Parquet table at ``path``; the new files appear at job commit."""
+    df.write.mode("append").parquet(path)
