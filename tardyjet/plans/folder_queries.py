@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardyjet.operators import analytics, enrich, metrics, quality, rankings, reports
+from tardyjet.operators import analytics, enrich, metrics, network, quality, rankings, reports
 from tardyjet.plans import jobs, stores
 from tardyjet.session import new_work_dir
 from tardyjet.sources import landing, tables
@@ -309,3 +309,29 @@ def streaming_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_dirs(spark, "stream-current")
     streams.streaming_revision_upsert(streams.read_flight_stream(spark, folder), table, checkpoint)
     return spark.read.parquet(table)
+
+
+# --- route network ---------------------------------------------------------------------------
+
+
+def _edges(spark: SparkSession, folder: str) -> DataFrame:
+    return network.route_edges(tables.read_flights(spark, folder))
+
+
+def airport_route_components(spark: SparkSession, folder: str) -> DataFrame:
+    return network.connected_components(_edges(spark, folder))
+
+
+def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.pagerank(_edges(spark, folder))
+
+
+def airport_hop_distance(spark: SparkSession, folder: str, start: int | None = None) -> DataFrame:
+    flights = tables.read_flights(spark, folder)
+    if start is None:
+        start = network.busiest_origin(flights)
+    return network.hop_distances(network.route_edges(flights), start)
+
+
+def two_leg_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return network.two_leg_reach(_edges(spark, folder))
