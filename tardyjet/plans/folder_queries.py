@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardyjet.operators import analytics, enrich, metrics, network, quality, rankings, reports
+from tardyjet.operators import analytics, enrich, metrics, models, network, quality, rankings, reports, sketches
 from tardyjet.plans import jobs, stores
 from tardyjet.session import new_work_dir
 from tardyjet.sources import landing, tables
@@ -335,3 +335,45 @@ def airport_hop_distance(spark: SparkSession, folder: str, start: int | None = N
 
 def two_leg_reach(spark: SparkSession, folder: str) -> DataFrame:
     return network.two_leg_reach(_edges(spark, folder))
+
+
+# --- sketches and samples ----------------------------------------------------------------------
+
+
+def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_routes(_normalized(spark, folder))
+
+
+def approx_distinct_flight_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_flight_numbers(_normalized(spark, folder))
+
+
+def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_delay_percentiles(_normalized(spark, folder))
+
+
+def heavy_hitter_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_routes(_normalized(spark, folder))
+
+
+def sampled_delay_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.sampled_delay_rate(_normalized(spark, folder))
+
+
+# --- models --------------------------------------------------------------------------------
+
+
+def late_arrival_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.late_arrival_classifier(_normalized(spark, folder), new_work_dir(spark, "late-arrival-model"))
+
+
+def arrival_delay_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.arrival_delay_regression(_normalized(spark, folder), new_work_dir(spark, "arrival-delay-model"))
+
+
+def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_model(_normalized(spark, folder), new_work_dir(spark, "cancellation-model"))
+
+
+def airline_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.airline_profile_clusters(_normalized(spark, folder))
