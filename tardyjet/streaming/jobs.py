@@ -21,14 +21,17 @@ from tardyjet.functions.measures import cancelled_flag, is_flown, late_departure
 from tardyjet.operators.enrich import enrich_flights
 from tardyjet.operators.quality import RAW_COLUMNS
 from tardyjet.plans.stores import merge_revisions, read_current
-from tardyjet.sources import store, tables
+from tardyjet.sources import store
 
 
 def read_flight_stream(
     spark: SparkSession, folder: str, pattern: str = "flight_records*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw flight rows from Parquet files landing in ``folder``, as a stream."""
-    schema = tables.read_flights(spark, folder).schema
+    """Raw flight rows from Parquet files landing in ``folder``, as a stream.
+
+    The schema is taken from the files already there.
+    """
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
