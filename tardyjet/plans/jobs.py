@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardyjet.operators.enrich import enrich_flights
@@ -31,18 +31,17 @@ def enriched_row_count(enriched: DataFrame) -> DataFrame:
 def flight_import(spark: SparkSession, source: str, target: str, overwrite: bool = False) -> ImportResult:
     """Enriches raw flights with carrier and airport names and stores them as Parquet.
 
-    The row count is observed on the write itself, so the fact is read once. Fails
-    before reading anything if ``target`` exists and ``overwrite`` is false.
+    The fact is read once, by the write; the row count then comes from the stored
+    files' footers, without reading their data. Fails before reading anything if
+    ``target`` exists and ``overwrite`` is false.
     """
     if store.path_exists(spark, target) and not overwrite:
         raise store.TargetExistsError(f"{target} already exists; pass overwrite=True to replace it")
     enriched = enrich_flights(
         tables.read_flights(spark, source), tables.read_carriers(spark, source), tables.read_airports(spark, source)
     )
-    seen = Observation("flight_import")
-    observed = enriched.observe(seen, F.count(F.lit(1)).alias("RowCount"))
-    store.write_parquet_atomic(observed, target, overwrite=overwrite)
-    return ImportResult(target=target, row_count=int(seen.get["RowCount"]))
+    store.write_parquet_atomic(enriched, target, overwrite=overwrite)
+    return ImportResult(target=target, row_count=read_enriched(spark, target).count())
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
