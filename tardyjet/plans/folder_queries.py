@@ -377,3 +377,7 @@ def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def airline_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.airline_profile_clusters(_normalized(spark, folder))
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.csv_scan_inferred(tables.read_landing_lines(spark, folder))
