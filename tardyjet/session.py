@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every task. Lookups are code to
 # name tables (a few thousand rows); beyond this the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:

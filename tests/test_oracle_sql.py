@@ -2,13 +2,15 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, rows_of_spark
+from conftest import assert_same_rows, data_dir, duck_rows, rows_of_spark
 from tardyjet.plans import folder_queries
 from tardyjet.plans.sql_text import query_sql, queries_with_sql
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_query_matches_sql(spark, sf001, name):
-    got = rows_of_spark(getattr(folder_queries, name)(spark, sf001))
-    expected = duck_rows(sf001, query_sql(name))
+def test_query_matches_sql(spark, name, scale):
+    folder = data_dir(scale)
+    got = rows_of_spark(getattr(folder_queries, name)(spark, folder))
+    expected = duck_rows(folder, query_sql(name))
     assert_same_rows(got, expected)
