@@ -308,7 +308,7 @@ def streaming_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_dirs(spark, "stream-current")
     streams.streaming_revision_upsert(streams.read_flight_stream(spark, folder), table, checkpoint)
-    return spark.read.parquet(table)
+    return stores.read_current(spark, table)
 
 
 # --- route network ---------------------------------------------------------------------------

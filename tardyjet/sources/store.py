@@ -110,3 +110,30 @@ def move_partitions(spark: SparkSession, staging: str, target: str) -> None:
 def append_parquet(df: DataFrame, path: str) -> None:
     """Appends ``df`` to the Parquet table at ``path``; the new files appear at job commit."""
     df.write.mode("append").parquet(path)
+
+
+def replace_partitions(spark: SparkSession, staging: str, target: str) -> None:
+    """Swaps every ``column=value`` folder of a finished staging write into ``target``.
+
+    A partition already in the target is moved aside, the new one moved in, and the old
+    one removed, so each partition is replaced whole; partitions the staging write does
+    not hold are left alone.
+    """
+    fs, jstaging = _fs(spark, staging)
+    _, jtarget = _fs(spark, target)
+    fs.mkdirs(jtarget)
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(jstaging):
+        name = status.getPath().getName()
+        if not status.isDirectory() or name.startswith("_") or name.startswith("."):
+            continue
+        dst = jvm.org.apache.hadoop.fs.Path(jtarget, name)
+        retired = None
+        if fs.exists(dst):
+            retired = jvm.org.apache.hadoop.fs.Path(jtarget, f"_retired-{uuid.uuid4().hex[:12]}-{name}")
+            if not fs.rename(dst, retired):
+                raise OSError(f"could not move {dst} aside")
+        if not fs.rename(status.getPath(), dst):
+            raise OSError(f"could not move {status.getPath()} to {dst}")
+        if retired is not None:
+            fs.delete(retired, True)

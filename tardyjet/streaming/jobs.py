@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tardyjet.functions.measures import cancelled_flag, is_flown, late_departure, whole_minutes
 from tardyjet.operators.enrich import enrich_flights
 from tardyjet.operators.quality import RAW_COLUMNS
-from tardyjet.plans.stores import merge_revisions, read_current
+from tardyjet.plans.stores import merge_into_current
 from tardyjet.sources import store
 
 
@@ -185,14 +185,13 @@ def streaming_daily_counts(
 def streaming_revision_upsert(stream: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Keeps the current-flights table at ``table`` up to date as deliveries land.
 
-    Each micro-batch is merged with ``merge_revisions``, which is idempotent, so a
-    replayed batch after a restart leaves the table as it was.
+    Each micro-batch is merged with ``merge_into_current``: only the flight months the
+    batch touches are rewritten, and the merge is idempotent, so a replayed batch after
+    a restart leaves the table as it was.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = merge_revisions(read_current(spark, table), batch)
-        store.write_parquet_atomic(merged, table, overwrite=True)
+        merge_into_current(batch.sparkSession, batch, table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, until_done)

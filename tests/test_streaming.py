@@ -76,7 +76,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, job):
     pq.write_table(table.slice(half), os.path.join(landing, "flight_records-2.parquet"))
     run()
     run()
-    got = rows_of_spark(spark.read.parquet(sink))
+    got = rows_of_spark(stores.read_current(spark, sink) if job == "upsert" else spark.read.parquet(sink))
     if job == "enrichment":
         expected = fq.flight_enrichment(spark, sf001)
     elif job == "dedup":
