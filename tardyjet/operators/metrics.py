@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardyjet.functions.measures import arrival_lateness, is_flown_flag, late_departure
+from tardyjet.operators.enrich import attach_name
 from tardyjet.operators.grouping import named_parts, ratio
 
 CARRIER = "OP_CARRIER_AIRLINE_ID"
@@ -41,14 +42,29 @@ def _names(key: str, lookup: DataFrame | None, name: str):
     return ([(key, lookup, name)], [key]) if lookup is not None else ([], [key, name])
 
 
+def flown_pair_parts(flights: DataFrame) -> DataFrame:
+    """Flown flights summed per (carrier, destination) code, and per name when present.
+
+    The three punctuality reports all derive from these additive parts, so a report
+    job built from them scans and shuffles the flights once (Spark reuses the identical
+    exchange) and the rest works on one row per carrier and destination.
+    """
+    keys = [CARRIER, DEST] + [c for c in ("AirlineDesc", "DestAirportDesc") if c in flights.columns]
+    lateness = arrival_lateness("ArrivalDelay")
+    return exclude_cancelled(flights).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("Flights"),
+        F.sum(late_departure("DepartureDelay")).alias("Late"),
+        F.count("OP_CARRIER_FL_NUM").alias("FlightNumbers"),
+        F.sum(lateness).alias("LatenessSum"),
+        F.count(lateness).alias("LatenessN"),
+    )
+
+
 def airline_delay_shares(flights: DataFrame, carriers: DataFrame | None = None) -> DataFrame:
     """Per (carrier code, AirlineDesc): flown ``Flights``, ``Late`` departures and their share."""
     names, keys = _names(CARRIER, carriers, "AirlineDesc")
     parts = named_parts(
-        exclude_cancelled(flights),
-        keys,
-        {"Flights": F.count(F.lit(1)), "Late": F.sum(late_departure("DepartureDelay"))},
-        names,
+        flown_pair_parts(flights), keys, {"Flights": F.sum("Flights"), "Late": F.sum("Late")}, names
     )
     return parts.withColumn("DeparturesWithDelayPerc", ratio("Late", "Flights"))
 
@@ -66,25 +82,15 @@ def airline_city_counts(
 ) -> DataFrame:
     """Per (carrier code, AirlineDesc): non-null flight numbers of flown flights to ``city``.
 
-    With lookups given, flights are first counted per (carrier, destination) code, the
-    destination names are attached and filtered, and only then are carrier names added.
+    Flights are first counted per (carrier, destination); destination names are then
+    attached and filtered on those counts, and carrier names come last.
     """
-    flown = exclude_cancelled(flights)
+    base = flown_pair_parts(flights)
     if airports is not None:
-        first_keys = [CARRIER, DEST] + (["AirlineDesc"] if carriers is None else [])
-        per_dest = named_parts(
-            flown,
-            first_keys,
-            {"FlightsCount": F.count("OP_CARRIER_FL_NUM")},
-            [(DEST, airports, "DestAirportDesc")],
-        )
-        kept = destination_contains(per_dest, city)
-        total = F.sum("FlightsCount")
-    else:
-        kept = destination_contains(flown, city)
-        total = F.count("OP_CARRIER_FL_NUM")
+        base = attach_name(base.drop("DestAirportDesc"), airports, DEST, "DestAirportDesc")
+    kept = destination_contains(base, city)
     names, keys = _names(CARRIER, carriers, "AirlineDesc")
-    return named_parts(kept, keys, {"FlightsCount": total}, names)
+    return named_parts(kept, keys, {"FlightsCount": F.sum("FlightNumbers")}, names)
 
 
 def flights_to_city_by_airline(
@@ -109,11 +115,10 @@ def airline_airport_lateness(
     """
     c_names, c_keys = _names(CARRIER, carriers, "AirlineDesc")
     d_names, d_keys = _names(DEST, airports, "DestAirportDesc")
-    lateness = arrival_lateness("ArrivalDelay")
     parts = named_parts(
-        exclude_cancelled(flights),
+        flown_pair_parts(flights),
         c_keys + d_keys,
-        {"LatenessSum": F.sum(lateness), "LatenessN": F.count(lateness)},
+        {"LatenessSum": F.sum("LatenessSum"), "LatenessN": F.sum("LatenessN")},
         c_names + d_names,
     )
     return parts.withColumn("AvgDelayTime", ratio("LatenessSum", "LatenessN"))
