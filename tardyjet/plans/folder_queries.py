@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardyjet.functions.measures import is_flown
 from tardyjet.operators import analytics, enrich, metrics, models, network, quality, rankings, reports, sketches
 from tardyjet.plans import jobs, stores
 from tardyjet.session import new_work_dir
@@ -39,10 +40,7 @@ def flight_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exclude_cancelled(spark: SparkSession, folder: str) -> DataFrame:
-    flights = tables.read_flights(spark, folder)
-    from tardyjet.functions.measures import is_flown
-
-    return flights.filter(is_flown("cancelled"))
+    return tables.read_flights(spark, folder).filter(is_flown("cancelled"))
 
 
 def destination_contains(spark: SparkSession, folder: str, city: str = "New York") -> DataFrame:
