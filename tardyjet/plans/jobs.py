@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tardyjet.operators.enrich import enrich_flights
 from tardyjet.operators.reports import format_report, punctuality_report
-from tardyjet.sources import store, tables
+from tardyjet.sources import csv_files, store, tables
 
 
 @dataclass
@@ -37,11 +37,41 @@ def flight_import(spark: SparkSession, source: str, target: str, overwrite: bool
     """
     if store.path_exists(spark, target) and not overwrite:
         raise store.TargetExistsError(f"{target} already exists; pass overwrite=True to replace it")
-    enriched = enrich_flights(
-        tables.read_flights(spark, source), tables.read_carriers(spark, source), tables.read_airports(spark, source)
+    return store_enriched(
+        tables.read_flights(spark, source),
+        tables.read_carriers(spark, source),
+        tables.read_airports(spark, source),
+        target,
+        overwrite,
+    )
+
+
+def store_enriched(
+    flights: DataFrame, carriers: DataFrame, airports: DataFrame, target: str, overwrite: bool = False
+) -> ImportResult:
+    """Enriches raw flights and stores them at ``target`` (all-or-nothing); counts the stored rows."""
+    store.write_parquet_atomic(enrich_flights(flights, carriers, airports), target, overwrite=overwrite)
+    return ImportResult(target=target, row_count=read_enriched(flights.sparkSession, target).count())
+
+
+def flight_import_csv(
+    spark: SparkSession,
+    flights_csv: str,
+    carriers_csv: str,
+    airports_csv: str,
+    target: str,
+    overwrite: bool = False,
+) -> ImportResult:
+    """The import job over delivered CSV files (raw flights and the two lookups)."""
+    if store.path_exists(spark, target) and not overwrite:
+        raise store.TargetExistsError(f"{target} already exists; pass overwrite=True to replace it")
+    return store_enriched(
+        csv_files.read_flights_csv(spark, flights_csv),
+        csv_files.read_lookup_csv(spark, carriers_csv),
+        csv_files.read_lookup_csv(spark, airports_csv),
+        target,
+        overwrite,
     )
-    store.write_parquet_atomic(enriched, target, overwrite=overwrite)
-    return ImportResult(target=target, row_count=read_enriched(spark, target).count())
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
