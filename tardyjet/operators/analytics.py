@@ -403,3 +403,22 @@ def delay_cube(flights: DataFrame) -> DataFrame:
     return cube.select(
         mask.alias("Mask"), CARRIER, ORIGIN, DEST, "Flights", ratio("LatenessSum", "LatenessN").alias("MeanLateness")
     )
+
+
+def busiest_carrier_days(flights: DataFrame, n: int = 3) -> DataFrame:
+    """For each carrier, the n days with most flown flights and that day's share of its year.
+
+    Flights are counted per (carrier, day) first; the ranking window then sees at most
+    one row per day and carrier. Ties go to the earlier day.
+    """
+    flown = _flown(flights).filter(F.col(CARRIER).isNotNull())
+    days = flown.groupBy(CARRIER, "FL_DATE").agg(F.count(F.lit(1)).alias("Flights"))
+    carrier = Window.partitionBy(CARRIER)
+    ranked = days.select(
+        CARRIER,
+        "FL_DATE",
+        "Flights",
+        (F.col("Flights") / F.sum("Flights").over(carrier)).alias("ShareOfCarrier"),
+        F.row_number().over(carrier.orderBy(F.desc("Flights"), F.asc("FL_DATE"))).cast("int").alias("Rank"),
+    )
+    return ranked.filter(F.col("Rank") <= n)
