@@ -27,7 +27,7 @@ def _lookups(spark: SparkSession, folder: str):
     return tables.read_carriers(spark, folder), tables.read_airports(spark, folder)
 
 
-# --- the reference job's own operators -------------------------------------------------
+# --- import and punctuality reports -----------------------------------------------------
 
 
 def flights_normalize(spark: SparkSession, folder: str) -> DataFrame:

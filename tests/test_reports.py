@@ -38,28 +38,28 @@ def test_ten_flight_scenario(spark):
     # Made-up enriched flights: four carriers, one cancelled flight, one airport named for another city.
     import datetime as dt
 
-    d = dt.datetime(2018, 1, 1)
-    names = {19805: "Mackey", 19806: "Munz", 19807: "Cochise", 19808: "ExpressJet"}
-    ports = {11298: "Dallas", 12758: "Kahului A", 12892: "Los Angeles", 13830: "Kahului", 13930: "Chicago",
-             13303: "Phoenix", 12478: "New York", 11278: "Washington"}
+    d = dt.datetime(2026, 1, 5)
+    names = {501: "Alder", 502: "Birch", 503: "Cedar", 504: "Dogwood"}
+    ports = {7001: "Dallas", 7002: "Kahului A", 7003: "Los Angeles", 7004: "Kahului", 7005: "Chicago",
+             7006: "Phoenix", 7007: "New York", 7008: "Washington"}
     raw = [
-        (19805, 11298, 12758, 30, 41, False), (19805, 12758, 11298, None, None, True),
-        (19806, 12892, 13830, 32, 72, False), (19806, 13830, 12892, -4, -8, False),
-        (19806, 13930, 13303, -6, -14, False), (19807, 13303, 13930, 26, 3, False),
-        (19807, 12478, 13303, 113, 119, False), (19807, 11278, 13303, 0, 4, False),
-        (19808, 13303, 11278, -9, -18, False), (19808, 13830, 12892, -14, -18, False),
+        (501, 7001, 7002, 30, 41, False), (501, 7002, 7001, None, None, True),
+        (502, 7003, 7004, 32, 72, False), (502, 7004, 7003, -4, -8, False),
+        (502, 7005, 7006, -6, -14, False), (503, 7006, 7005, 26, 3, False),
+        (503, 7007, 7006, 113, 119, False), (503, 7008, 7006, 0, 4, False),
+        (504, 7006, 7008, -9, -18, False), (504, 7004, 7003, -14, -18, False),
     ]
     rows = [(d, a, names[a], 1, o, ports[o], t, ports[t], "x", dep, arr, c) for a, o, t, dep, arr, c in raw]
     flights = _flights(spark, rows)
     rates = {r.AirlineDesc: r.DeparturesWithDelayPerc for r in metrics.delay_rate_by_airline(flights).collect()}
-    assert rates == {"ExpressJet": 0.0, "Munz": pytest.approx(1 / 3), "Cochise": pytest.approx(2 / 3), "Mackey": 1.0}
+    assert rates == {"Dogwood": 0.0, "Birch": pytest.approx(1 / 3), "Cedar": pytest.approx(2 / 3), "Alder": 1.0}
     to_phoenix = {r.AirlineDesc: r.FlightsCount for r in metrics.flights_to_city_by_airline(flights, "Phoenix").collect()}
-    assert to_phoenix == {"Cochise": 2, "Munz": 1}
+    assert to_phoenix == {"Cedar": 2, "Birch": 1}
     assert metrics.flights_to_city_by_airline(flights, "New York").count() == 0
     worst = rankings.worst_airline_airport_pairs(flights, 1).first()
-    assert (worst.AirlineDesc, worst.DestAirportDesc, worst.AvgDelayTime) == ("Munz", "Kahului", 72.0)
+    assert (worst.AirlineDesc, worst.DestAirportDesc, worst.AvgDelayTime) == ("Birch", "Kahului", 72.0)
     top = rankings.top_punctual_airlines(flights, 1).first()
-    assert top.AirlineDesc == "ExpressJet" and top.Rank == 1
+    assert top.AirlineDesc == "Dogwood" and top.Rank == 1
     assert metrics.exclude_cancelled(flights).count() == 9
 
 
