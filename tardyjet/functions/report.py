@@ -15,7 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPLIT = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
-_EXACT_LIMIT = 1e12  # beyond this every double is a multiple of 0.01 apart; no tie check needed
+# The exact correction needs 200 * x well inside 2**53; larger values (far beyond any
+# share or delay in minutes) keep the plain estimate.
+_EXACT_LIMIT = 1e12
 
 
 def _twice_hundred_at_least(a: Column, m: Column) -> Column:
@@ -51,6 +53,12 @@ def name_text(name: str | Column) -> Column:
     return F.coalesce(c, F.lit("null"))
 
 
+# Report line formats (fixed, so reports read the same everywhere):
+#   punctual airlines:  "<AirlineDesc>: <share * 100, two decimals>% delays"
+#   airlines to a city: "<AirlineDesc>: <count> flights"
+#   worst pairs:        "<AirlineDesc> to <DestAirportDesc>: <mean, two decimals> min (avg)"
+
+
 def punctual_line(airline: str | Column, share: str | Column) -> Column:
     """``<AirlineDesc>: <share*100>% delays``."""
     s = F.col(share) if isinstance(share, str) else share

@@ -19,9 +19,9 @@ WORST_PAIRS = "worst_pairs"
 
 # Headings printed above each report, in report order.
 HEADINGS = {
-    PUNCTUAL: "The top {k} airlines with the least delay are:",
-    TO_CITY: "The top {k} airlines that fly to {city} are:",
-    WORST_PAIRS: "The top {k} airlines/airports combinations by delay time:",
+    PUNCTUAL: "Most punctual airlines (top {k}, lowest share of late departures):",
+    TO_CITY: "Airlines with the most flights to {city} (top {k}):",
+    WORST_PAIRS: "Airline and destination pairs with the highest mean arrival delay (top {k}):",
 }
 
 
