@@ -7,10 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Largest lookup, in rows, that is shipped whole to every task. Lookups are code to
 # name tables (a few thousand rows); beyond this the join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
+# ... and at most this many bytes (text counted by its length).
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,21 +38,37 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "tardyjet", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hints ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame):
+    """Rough in-memory size of a row: text and binary by their length, other values 8 bytes."""
+    total = F.lit(0).cast("long")
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            total = total + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long") + F.lit(8)
+        else:
+            total = total + F.lit(8)
+    return total
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hints ``df`` for broadcast only after checking it holds at most ``max_rows`` rows
+    and about ``max_bytes`` bytes.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
     table turns out to be large; in that case the DataFrame is returned unhinted and
     Catalyst plans a shuffle join (adaptive execution may still broadcast it later).
     """
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), max_rows, max_bytes)
     small = _SIZE_CHECKS.get(key)
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        head = df.limit(max_rows + 1)
+        rows, size = head.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+        small = rows <= max_rows and (size or 0) <= max_bytes
         _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
 
 
 # Outcome of earlier size checks by plan. The outcome only picks the join strategy,
 # never the result, so a stale entry cannot change what a query returns.
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}

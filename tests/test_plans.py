@@ -41,3 +41,21 @@ def test_stored_table_filters_reach_the_scan(spark, sf001, tmp_path):
     jobs.flight_import(spark, sf001, target)
     plan = _plan(jobs.run_report(spark, target))
     assert "PushedFilters: [Not(EqualNullSafe(IsCancelled,true))" in plan
+
+
+def test_broadcast_only_below_the_size_bound(spark):
+    from tardyjet.session import bounded_broadcast
+
+    big = spark.range(10).selectExpr("id AS k", "repeat('x', 100) AS v")
+    other = spark.range(1000).selectExpr("id AS k")
+    small_plan = _plan(other.join(bounded_broadcast(big, max_rows=20), "k"))
+    assert "BroadcastHashJoin" in small_plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_rows = _plan(other.join(bounded_broadcast(big, max_rows=5), "k"))
+        by_bytes = _plan(other.join(bounded_broadcast(big, max_rows=20, max_bytes=500), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in by_rows and "BroadcastHashJoin" not in by_bytes
