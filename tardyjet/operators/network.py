@@ -32,6 +32,18 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else df
 
 
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    """A round's result: cached for the next round, and every ``CHECKPOINT_EVERY`` rounds
+    also checkpointed reliably so lineage stays short. A lost cached block is rebuilt
+    from the last checkpoint."""
+    return df.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else df.persist()
+
+
+def _release(df: DataFrame | None) -> None:
+    if df is not None:
+        df.unpersist()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``Airport, Component, Size``: direction ignored, Component = smallest code in the group.
 
@@ -42,18 +54,26 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     undirected = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = undirected.distinct().checkpoint(eager=True)
     labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    previous = None
     for round_no in range(1, max_rounds + 1):
         offered = undirected.join(labels, undirected.src == labels.node).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        ).checkpoint(eager=True)
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
-            labels = updated.select("node", "label")
-            break
+        updated = _keep(
+            labels.join(best, "node", "left").select(
+                "node",
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+            ),
+            round_no,
+        )
+        changed = updated.agg(F.max(F.col("changed").cast("int"))).first()[0]
+        _release(previous)
+        previous = updated
         labels = updated.select("node", "label")
+        if not changed:
+            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("Size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("Airport"), F.col("label").alias("Component"), "Size"
@@ -85,7 +105,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     ).checkpoint(eager=True)
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     teleport = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    previous = None
+    for round_no in range(1, max_rounds + 1):
         base = teleport + damping * dangling / n
         passed = (
             shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -93,10 +114,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
             .agg(F.sum(F.col("share") * F.col("rank")).alias("incoming"))
         )
         new_rank = F.lit(base) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))
-        updated = ranks.join(passed, "node", "left").select(
-            "node", "has_out", new_rank.alias("rank"), (F.abs(new_rank - F.col("rank")) / new_rank).alias("delta")
-        ).checkpoint(eager=True)
+        updated = _keep(
+            ranks.join(passed, "node", "left").select(
+                "node", "has_out", new_rank.alias("rank"), (F.abs(new_rank - F.col("rank")) / new_rank).alias("delta")
+            ),
+            round_no,
+        )
         stats = updated.agg(F.max("delta"), F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        _release(previous)
+        previous = updated
         ranks = updated.drop("delta")
         dangling = stats[1] or 0.0
         if stats[0] < tol:
