@@ -151,11 +151,11 @@ def hop_distances(edges: DataFrame, start, max_rounds: int = 10_000) -> DataFram
     frontier = reached
     for hops in range(1, max_rounds + 1):
         step = frontier.join(pairs, frontier.node == pairs.src).select(F.col("dst").alias("node")).distinct()
-        new = step.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops)).checkpoint(eager=True)
-        if new.limit(1).count() == 0:
+        new = step.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops)).persist()
+        if new.count() == 0:
+            new.unpersist()
             break
-        reached = reached.unionByName(new)
-        reached = _cut(reached, hops)
+        reached = _cut(reached.unionByName(new), hops)
         frontier = new
     return reached.select(F.col("node").alias("Airport"), F.col("hops").cast("int").alias("Hops"))
 
