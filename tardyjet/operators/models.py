@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardyjet.functions.measures import arrival_lateness, is_flown_flag
+from tardyjet.operators.grouping import ratio
 
 SPLIT_DATE = "2026-10-01"
 CODES = ["OP_CARRIER_AIRLINE_ID", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"]
@@ -164,8 +165,8 @@ def airline_profile_clusters(flights: DataFrame, k: int = 4, min_flights: int =
         .groupBy("OP_CARRIER_AIRLINE_ID")
         .agg(
             F.count(F.lit(1)).alias("Flights"),
-            (F.count(F.when(flag, 1)) / F.count(flag)).alias("CancellationRate"),
-            (F.count(F.when(flown & (F.col("DepartureDelay") > 0), 1)) / F.count(F.when(flown, 1))).alias("LateShare"),
+            ratio(F.count(F.when(flag, 1)), F.count(flag)).alias("CancellationRate"),
+            ratio(F.count(F.when(flown & (F.col("DepartureDelay") > 0), 1)), F.count(F.when(flown, 1))).alias("LateShare"),
             F.avg(lateness).alias("MeanLateness"),
         )
         .filter(
