@@ -130,3 +130,14 @@ def test_landing_import_stores_valid_rows_and_quarantine(spark, sf001, scratch):
     with pytest.raises(store.TargetExistsError):
         stores.landing_csv_import(spark, lines, tables.read_carriers(spark, sf001), tables.read_airports(spark, sf001),
                                   os.path.join(scratch, "t"), os.path.join(scratch, "q"))
+
+
+def test_command_line_imports_then_prints_reports(spark, scratch, capsys):
+    from tardyjet.__main__ import main
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    target = os.path.join(scratch, "cli")
+    assert main([folder, target, "--k", "2"]) == 0
+    out = capsys.readouterr().out
+    assert f"Imported {spark.read.parquet(target).count()} rows" in out
+    assert out.count("% delays") == 2 and out.count(" flights") >= 1 and out.count("min (avg)") == 2
