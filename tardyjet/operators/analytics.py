@@ -422,3 +422,25 @@ def busiest_carrier_days(flights: DataFrame, n: int = 3) -> DataFrame:
         F.row_number().over(carrier.orderBy(F.desc("Flights"), F.asc("FL_DATE"))).cast("int").alias("Rank"),
     )
     return ranked.filter(F.col("Rank") <= n)
+
+
+def busiest_origin_days(flights: DataFrame, n: int = 3) -> DataFrame:
+    """For each origin airport, the n days with most departures (cancelled included) and
+    the share of that day's departures known to be cancelled. Ties go to the earlier day.
+
+    Rows are counted per (origin, day) first, so the hub's share of all rows never meets
+    the ranking window as flight rows.
+    """
+    rows = flights.filter(F.col(ORIGIN).isNotNull())
+    days = rows.groupBy(ORIGIN, "FL_DATE").agg(
+        F.count(F.lit(1)).alias("Departures"), _count_if(F.col("IsCancelled")).alias("Cancelled")
+    )
+    w = Window.partitionBy(ORIGIN).orderBy(F.desc("Departures"), F.asc("FL_DATE"))
+    ranked = days.select(
+        ORIGIN,
+        "FL_DATE",
+        "Departures",
+        (F.col("Cancelled") / F.col("Departures")).alias("CancelledShare"),
+        F.row_number().over(w).cast("int").alias("Rank"),
+    )
+    return ranked.filter(F.col("Rank") <= n)

@@ -380,3 +380,4 @@ def airline_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     return landing.csv_scan_inferred(tables.read_landing_lines(spark, folder))
 busiest_carrier_days = _analytics("busiest_carrier_days")
+busiest_origin_days = _analytics("busiest_origin_days")

@@ -48,6 +48,7 @@ SCHEMAS = {
     "month_over_month_delay": "OP_CARRIER_AIRLINE_ID bigint, Month date, Flights bigint, LateShare double, PrevLateShare double, Change double",
     "monthly_rollup": "Level string, Month date, OP_CARRIER_AIRLINE_ID bigint, ORIGIN_AIRPORT_ID bigint, Flights bigint, Cancelled bigint, LateDepartures bigint",
     "busiest_carrier_days": "OP_CARRIER_AIRLINE_ID bigint, FL_DATE timestamp_ntz, Flights bigint, ShareOfCarrier double, Rank int",
+    "busiest_origin_days": "ORIGIN_AIRPORT_ID bigint, FL_DATE timestamp_ntz, Departures bigint, CancelledShare double, Rank int",
     "delay_cube": "Mask string, OP_CARRIER_AIRLINE_ID bigint, ORIGIN_AIRPORT_ID bigint, DEST_AIRPORT_ID bigint, Flights bigint, MeanLateness double",
     "unknown_lookup_codes": "Role string, Code bigint, Flights bigint",
     "duplicate_lookup_codes": "Lookup string, code bigint, Rows bigint, Descriptions array<string>",
