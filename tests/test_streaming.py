@@ -84,3 +84,41 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, job):
     else:
         expected = fq.flight_revision_merge(spark, sf001)
     assert_same_rows(got, rows_of_spark(expected))
+
+
+def test_daily_counts_close_each_day_once_and_count_late_rows(spark):
+    # Made-up landings: day 1 has two timely rows; later a row for day 20 lands after day 1
+    # has closed (45 days of lateness), then a late row for day 1 arrives.
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    schema = (
+        "fl_date timestamp_ntz, op_carrier_airline_id bigint, op_carrier_fl_num int, origin_airport_id bigint, "
+        "dest_airport_id bigint, dest_city_name string, dep_delay double, arr_delay double, cancelled double, "
+        "source_file string, loaded_at timestamp"
+    )
+    day1, day20 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 20)
+    utc = dt.timezone.utc
+
+    def row(day, cancelled, loaded):
+        return (day, 1, 1, 10, 11, "X, Y", 1.0, 1.0, cancelled, "f.csv", loaded)
+
+    batches = [
+        [row(day1, 0.0, dt.datetime(2026, 1, 5, tzinfo=utc)), row(day1, 1.0, dt.datetime(2026, 1, 6, tzinfo=utc))],
+        [row(day20, 0.0, dt.datetime(2026, 2, 20, tzinfo=utc))],
+        [row(day1, 0.0, dt.datetime(2026, 3, 1, tzinfo=utc))],
+    ]
+    table, closed, checkpoint = (os.path.join(work, p) for p in ("table", "closed", "checkpoint"))
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(work, f"part{i}"))
+        src = [f for f in os.listdir(os.path.join(work, f"part{i}")) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(work, f"part{i}", src), os.path.join(landing, f"flight_records-{i}.parquet"))
+        streams.streaming_daily_counts(streams.read_flight_stream(spark, landing), table, closed, checkpoint)
+        if i == 0:
+            assert not os.path.exists(closed) or spark.read.parquet(closed).count() == 0
+    final = {r.FL_DATE: (r.Flights, r.Cancelled, r.DroppedLate) for r in spark.read.parquet(table).collect()}
+    assert final == {day1: (2, 1, 1), day20: (1, 0, 0)}
+    closed_days = [r.FL_DATE for r in spark.read.parquet(closed).collect()]
+    assert closed_days == [day1]
