@@ -141,3 +141,20 @@ def test_command_line_imports_then_prints_reports(spark, scratch, capsys):
     out = capsys.readouterr().out
     assert f"Imported {spark.read.parquet(target).count()} rows" in out
     assert out.count("% delays") == 2 and out.count(" flights") >= 1 and out.count("min (avg)") == 2
+
+
+def test_merge_rewrites_only_the_months_it_touches(spark, sf001, scratch):
+    path = os.path.join(scratch, "current")
+    flights = tables.read_flights(spark, sf001)
+    stores.flight_revision_merge(spark, flights, path)
+
+    def files(month):
+        folder = os.path.join(path, f"flight_month={month}")
+        return sorted(os.listdir(folder))
+
+    january, march = files("2026-01-01"), files("2026-03-01")
+    later = flights.filter(F.month("fl_date") == 3).limit(5).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 400 DAYS"))
+    revision = spark.createDataFrame(later.collect(), later.schema)
+    merged = stores.flight_revision_merge(spark, revision, path)
+    assert files("2026-01-01") == january and files("2026-03-01") != march
+    assert merged.count() == stores.merge_revisions(flights.limit(0), flights.unionByName(revision)).count()
