@@ -48,22 +48,22 @@ def near_duplicates(
     prefixes = (
         texts.mapInArrow(_prefixes(words, percent, _frequencies(digests)), _PREFIX_SCHEMA)
         .join(distinct_sets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select("doc_id", "size", "outline", F.posexplode("prefix").alias("position", "gram"))
+        .select("doc_id", "size", F.posexplode("prefix").alias("position", "gram"))
     )
     met = stored(_shared_grams(prefixes), "ngram-prefixes")
 
-    to_first = _passing(
-        met.where("doc_id <> first_id").select(
-            *(F.col(c).alias(f"{c}_a") for c in _MEETING),
-            *(F.col(f"first.{c}").alias(f"{c}_b") for c in _MEETING),
-        ),
-        percent,
+    outlines = digests.where("n_shingles > 0").select("doc_id", "n_shingles", "outline")
+
+    to_first = met.where("doc_id <> first_id").select(
+        *(F.col(c).alias(f"{c}_a") for c in _MEETING),
+        *(F.col(f"first.{c}").alias(f"{c}_b") for c in _MEETING),
     )
-    tried = stored(to_first, "ngram-pairs")
+    tried = stored(_alike_in_outline(_passing(to_first, percent), outlines, percent), "ngram-pairs")
     links = stored(_verified(texts, tried, words, percent), "ngram-links")
 
     known = connected_components(links)
-    rest = stored(_across_components(met, known, percent).join(tried, ["a", "b"], "left_anti"), "ngram-pairs")
+    apart = _across_components(met, known, percent).join(tried, ["a", "b"], "left_anti")
+    rest = stored(_alike_in_outline(apart, outlines, percent), "ngram-pairs")
     if not rest.isEmpty():
         more = _verified(texts, rest, words, percent)
         known = connected_components(links.unionByName(more))
@@ -99,23 +99,24 @@ def drop_near_duplicates(
     return docs.where(~maybe).unionByName(docs.where(maybe).join(dropped.select(F.col("doc_id").alias("_dropped")), doc_id == F.col("_dropped"), "left_anti"))
 
 
-_DIGEST_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, row int, hits array<int>"
-_PREFIX_SCHEMA = "doc_id long, size long, outline long, prefix array<long>"
-_MEETING = ["doc_id", "size", "outline", "position"]
+_DIGEST_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, outline binary, row int, hits array<int>"
+_PREFIX_SCHEMA = "doc_id long, size long, prefix array<long>"
+_MEETING = ["doc_id", "size", "position"]
 
 
 def _digests(words: int):
-    """Set size and a 128-bit digest per text; then, per task, how often each slot was hit."""
+    """Set size, digest and outline per text; then, per task, how often each slot was hit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
         for batch in batches:
-            sizes, a, b = [], [], []
+            sizes, a, b, outlines = [], [], [], []
             held: list[np.ndarray] = []
             for grams in shingle_sets(batch.column(1), words):
                 sizes.append(len(grams))
                 a.append(np.add.reduce(grams))
                 b.append(np.bitwise_xor.reduce(mix(grams)) if len(grams) else np.uint64(0))
+                outlines.append(_outline(grams))
                 held.append(grams)
                 if len(held) == 512:
                     _count(hits, held)
@@ -128,6 +129,7 @@ def _digests(words: int):
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(a, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(b, dtype=np.uint64).view(np.int64)),
+                    pa.array(outlines, pa.binary()),
                     pa.nulls(n, pa.int32()),
                     pa.nulls(n, pa.list_(pa.int32())),
                 ],
@@ -138,13 +140,13 @@ def _digests(words: int):
         none = pa.nulls(len(used), pa.int64())
         yield _batch(
             _DIGEST_NAMES,
-            [none, none, none, none, pa.array(used.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+            [none, none, none, none, pa.nulls(len(used), pa.binary()), pa.array(used.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
         )
 
     return run
 
 
-_DIGEST_NAMES = ["doc_id", "n_shingles", "set_a", "set_b", "row", "hits"]
+_DIGEST_NAMES = ["doc_id", "n_shingles", "set_a", "set_b", "outline", "row", "hits"]
 
 
 def _batch(names: list[str], columns: list[pa.Array]) -> pa.RecordBatch:
@@ -180,22 +182,20 @@ def _prefixes(words: int, percent: int, hits: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, outlines, prefixes = [], [], []
+            sizes, prefixes = [], []
             for grams in shingle_sets(batch.column(1), words):
                 n = len(grams)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 order = np.lexsort((grams, hits[_slot(grams)]))[:keep]
                 sizes.append(n)
-                outlines.append(_outline(grams))
                 prefixes.append(grams[order])
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, dtype=np.uint64)
             yield _batch(
-                ["doc_id", "size", "outline", "prefix"],
+                ["doc_id", "size", "prefix"],
                 [
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
-                    pa.array(np.array(outlines, dtype=np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64))),
                 ],
             )
@@ -203,13 +203,9 @@ def _prefixes(words: int, percent: int, hits: np.ndarray):
     return run
 
 
-_NIBBLES = np.arange(0, 64, 4, dtype=np.uint64)
-
-
-def _outline(grams: np.ndarray) -> np.uint64:
-    """How many n-grams fall into each of 16 ranges, modulo 16, four bits each."""
-    counts = np.bincount((grams & np.uint64(15)).astype(np.int64), minlength=16) & 15
-    return np.bitwise_or.reduce(counts.astype(np.uint64) << _NIBBLES)
+def _outline(grams: np.ndarray) -> bytes:
+    """How many n-grams fall into each of 64 classes, modulo 256: one byte each."""
+    return np.bincount((grams & np.uint64(63)).astype(np.int64), minlength=64).astype(np.uint8).tobytes()
 
 
 def _shared_grams(prefixes: DataFrame) -> DataFrame:
@@ -220,7 +216,7 @@ def _shared_grams(prefixes: DataFrame) -> DataFrame:
 
 
 def _passing(meetings: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` that the length, positional and suffix filters let through.
+    """Distinct pairs ``a < b`` that the length and positional filters let through.
 
     The positional filter counts on the n-gram being the first that a pair shares. Later ones
     may fail it, but a similar pair passes at its first.
@@ -229,21 +225,30 @@ def _passing(meetings: DataFrame, percent: int) -> DataFrame:
     similar_length = 100 * F.least(a, b) >= percent * F.greatest(a, b)
     still_possible = F.least(a - F.col("position_a"), b - F.col("position_b"))
     reachable = (100 + percent) * still_possible >= percent * (a + b)
-    apart = F.lit(0).cast("long")
-    for shift in range(0, 64, 4):
-        gap = F.abs(
-            F.shiftrightunsigned("outline_a", shift).bitwiseAND(F.lit(15))
-            - F.shiftrightunsigned("outline_b", shift).bitwiseAND(F.lit(15))
-        )
-        apart = apart + F.least(gap, 16 - gap)
-    close_outline = (100 + percent) * apart <= (100 - percent) * (a + b)
     return (
-        meetings.where(similar_length & reachable & close_outline)
+        meetings.where(similar_length & reachable)
         .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
         .distinct()
     )
 
 
+def _alike_in_outline(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter: n-grams split into fixed classes differ at least by their numbers.
+
+    The outlines take 64 bytes a text, so most pairs go before any whole set is shuffled.
+    """
+
+    @F.arrow_udf("long")
+    def gap(a: pa.Array, b: pa.Array) -> pa.Array:
+        one, two = (np.frombuffer(b"".join(x.to_pylist()), dtype=np.uint8).reshape(-1, 64) for x in (a, b))
+        return pa.array(np.minimum(one - two, two - one).sum(axis=1, dtype=np.int64))
+
+    a, b = (outlines.select(*(F.col(c).alias(f"{c}_{x}") for c in outlines.columns)) for x in "ab")
+    both = pairs.join(a, F.col("a") == F.col("doc_id_a")).join(b, F.col("b") == F.col("doc_id_b"))
+    total = F.col("n_shingles_a") + F.col("n_shingles_b")
+    return both.where((100 + percent) * gap("outline_a", "outline_b") <= (100 - percent) * total).select("a", "b").distinct()
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough. Only texts of some pair are hashed."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
