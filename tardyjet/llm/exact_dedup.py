@@ -42,7 +42,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         docs.select(F.col(id_column).alias("doc_id"), text_digest(F.col(text_column)).alias("text_sha256")),
         "text-digests",
     )
-    marked = _mark_repeated(prints, prints)
+    marked = mark_repeated(prints, prints, "text_sha256")
     alone = marked.where("not repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
@@ -62,7 +62,7 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     rows share the largest id, one of them stays.
     """
     rows = docs.select(F.struct("*").alias("doc"), text_digest(F.col(text_column)).alias("text_sha256"))
-    marked = _mark_repeated(rows, rows.select("text_sha256"))
+    marked = mark_repeated(rows, rows, "text_sha256")
     # only rows that may have a copy are grouped, one per task and text after the first step
     chosen = (
         marked.where("repeated")
@@ -72,17 +72,17 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     return marked.where("not repeated").select("doc.*").unionByName(chosen.select("doc.*"))
 
 
-def _slots(slots: int) -> list[Column]:
-    return [slot_of(F.concat(F.lit(salt), F.col("text_sha256")), slots) + 1 for salt in ("a", "b")]
+def _slots(digest: str, slots: int) -> list[Column]:
+    return [slot_of(F.concat(F.lit(salt), F.col(digest)), slots) + 1 for salt in ("a", "b")]
 
 
-def _mark_repeated(rows: DataFrame, prints: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
-    """Adds ``repeated``: false if no other row has the same ``text_sha256``, else true.
+def mark_repeated(rows: DataFrame, prints: DataFrame, digest: str, slots: int = FILTER_SLOTS) -> DataFrame:
+    """Adds ``repeated`` to ``rows``: false if no other row of ``prints`` has the same ``digest``.
 
     Rarely it is true for a row without a copy.
     """
     hit_twice = (
-        prints.select(F.explode(F.array(*_slots(slots))).alias("slot"))
+        prints.select(F.explode(F.array(*_slots(digest, slots))).alias("slot"))
         .groupBy("slot")
         .agg(F.count(F.lit(1)).alias("hits"))
         .where("hits > 1")
@@ -95,7 +95,7 @@ def _mark_repeated(rows: DataFrame, prints: DataFrame, slots: int = FILTER_SLOTS
     )
     marked = rows
     found = []
-    for name, slot in zip("ab", _slots(slots), strict=True):
+    for name, slot in zip("ab", _slots(digest, slots), strict=True):
         # at most slots / 8 bytes, so this may always be broadcast
         part = F.broadcast(bitmaps.select(F.col("bucket").alias(f"bucket_{name}"), F.col("bits").alias(f"bits_{name}")))
         marked = marked.withColumn(f"slot_{name}", slot)

@@ -13,6 +13,8 @@ from tardyjet.llm.language_id import fit_language_id, language_of
 from tardyjet.llm.ngram_join import near_duplicates
 from tardyjet.llm.packing import pack_documents
 from tardyjet.llm.toxicity import fit_toxicity, toxicity_score
+from tardyjet.llm.warc import assemble_captures, read_records, write_captures
+from tardyjet.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +59,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to web archives, reads them back and tells what each page became."""
+    path = new_work_dir(spark, "warc-archives")
+    write_captures(_table(spark, folder, "pages"), path)
+    about = F.col("metadata")[0]["fields"]
+    return assemble_captures(read_records(spark, path)).select(
+        about["page-id"].cast("long").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        about["refers-to-page-id"].cast("long").alias("refers_to"),
+        F.col("response.target_uri").alias("url"),
+    )
