@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tardyjet.llm.exact_dedup import exact_duplicates
 from tardyjet.llm.language_id import fit_language_id, language_of
+from tardyjet.llm.metric_search import top_inner_products
 from tardyjet.llm.ngram_join import near_duplicates
 from tardyjet.llm.packing import pack_documents
 from tardyjet.llm.toxicity import fit_toxicity, toxicity_score
@@ -74,3 +75,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         about["refers-to-page-id"].cast("long").alias("refers_to"),
         F.col("response.target_uri").alias("url"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches, among all embeddings, of every 20th one, on a scale of 64 steps a unit."""
+    value = F.col("embedding").cast("array<double>")
+    unusable = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = (
+        _table(spark, folder, "embeddings")
+        .where(F.col("embedding").isNotNull() & ~unusable)
+        .select("vec_id", F.transform(value, lambda x: F.floor(x * 64)).alias("vector"))
+    )
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
