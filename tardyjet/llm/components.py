@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +55,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("root"))
     moved = edges.join(smallest, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
     return moved.unionByName(smallest.select("high", F.col("root").alias("low"))).distinct()
+
+
+def components_within(members: DataFrame, similar: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """``(node, component)`` of nodes that share a key and are ``similar``.
+
+    ``members`` has ``key`` and ``node``; ``similar`` returns those of the pairs ``(a, b)`` that are
+    to be linked. Each key first pairs its nodes with its smallest one. After that only nodes that
+    are still apart are paired, so a large group of like nodes never meets all with all.
+    """
+    first = members.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(members.join(first, "key").select("key", "node", "first"), purpose)
+    tried = stored(shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), purpose)
+    links = stored(similar(tried), purpose)
+    known = connected_components(links, purpose)
+    placed = shared.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = placed.join(mixed.select("key"), "key", "left_semi")
+    left, right = (open_.select("key", F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    apart = left.join(right, "key").where("of_a <> of_b and a < b").select("a", "b").distinct()
+    rest = stored(apart.join(tried, ["a", "b"], "left_anti"), purpose)
+    if rest.isEmpty():
+        return known
+    return connected_components(links.unionByName(similar(rest)), purpose)

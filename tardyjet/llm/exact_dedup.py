@@ -76,16 +76,18 @@ def _slots(digest: str, slots: int) -> list[Column]:
     return [slot_of(F.concat(F.lit(salt), F.col(digest)), slots) + 1 for salt in ("a", "b")]
 
 
-def mark_repeated(rows: DataFrame, prints: DataFrame, digest: str, slots: int = FILTER_SLOTS) -> DataFrame:
-    """Adds ``repeated`` to ``rows``: false if no other row of ``prints`` has the same ``digest``.
+def mark_repeated(
+    rows: DataFrame, prints: DataFrame, digest: str, slots: int = FILTER_SLOTS, times: int = 2
+) -> DataFrame:
+    """Adds ``repeated`` to ``rows``: false if fewer than ``times`` rows of ``prints`` have its ``digest``.
 
-    Rarely it is true for a row without a copy.
+    Rarely it is true for another row.
     """
     hit_twice = (
         prints.select(F.explode(F.array(*_slots(digest, slots))).alias("slot"))
         .groupBy("slot")
         .agg(F.count(F.lit(1)).alias("hits"))
-        .where("hits > 1")
+        .where(F.col("hits") >= times)
     )
     bitmaps = stored(
         hit_twice.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tardyjet.llm.exact_dedup import exact_duplicates
 from tardyjet.llm.language_id import fit_language_id, language_of
+from tardyjet.llm.line_dedup import repeated_lines
 from tardyjet.llm.metric_search import top_inner_products
 from tardyjet.llm.ngram_join import near_duplicates
 from tardyjet.llm.packing import pack_documents
@@ -87,3 +88,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         .select("vec_id", F.transform(value, lambda x: F.floor(x * 64)).alias("vector"))
     )
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document, and whether it stays when repeated lines go."""
+    return repeated_lines(_table(spark, folder, "documents"))
