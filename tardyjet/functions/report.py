@@ -15,9 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPLIT = 134217729.0  # 2**27 + 1, splits a double into two 26-bit halves
-# The exact correction needs 200 * x well inside 2**53; larger values (far beyond any
-# share or delay in minutes) keep the plain estimate.
-_EXACT_LIMIT = 1e12
 
 
 def _twice_hundred_at_least(a: Column, m: Column) -> Column:
@@ -39,7 +36,7 @@ def two_decimals(value: str | Column) -> Column:
     below = ~_twice_hundred_at_least(a, guess * 2 - 1)
     above = _twice_hundred_at_least(a, guess * 2 + 1)
     exact = F.when(below, guess - 1).when(above, guess + 1).otherwise(guess)
-    hundredths = F.when(a < F.lit(_EXACT_LIMIT), exact).otherwise(guess).cast("decimal(38,0)")
+    hundredths = exact.cast("decimal(38,0)")
     units = F.floor(hundredths / 100).cast("decimal(38,0)")
     cents = (hundredths - units * 100).cast("int")
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,11 +151,12 @@ def cancellation_model(flights: DataFrame, model_path: str | None = None) -> Dat
     )
 
 
-def airline_profile_clusters(flights: DataFrame, k: int = 4, min_flights: int = 30, seed: int = 11) -> DataFrame:
+def airline_profile_clusters(flights: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """Carriers grouped by delay profile with k-means on standardised scorecard measures.
 
     Profiles are late-departure share, cancellation rate and mean arrival lateness per
-    carrier code (carriers with at least ``min_flights`` rows and all three measures).
+    carrier code. A carrier that lacks a measure, because none of its flights flew, is placed
+    by the mean of the others; the measure itself stays null in the result.
     """
     flag = F.col("IsCancelled")
     flown = is_flown_flag("IsCancelled")
@@ -169,17 +170,12 @@ def airline_profile_clusters(flights: DataFrame, k: int = 4, min_flights: int =
             ratio(F.count(F.when(flown & (F.col("DepartureDelay") > 0), 1)), F.count(F.when(flown, 1))).alias("LateShare"),
             F.avg(lateness).alias("MeanLateness"),
         )
-        .filter(
-            (F.col("Flights") >= min_flights)
-            & F.col("LateShare").isNotNull()
-            & F.col("CancellationRate").isNotNull()
-            & F.col("MeanLateness").isNotNull()
-        )
     )
     measures = ["LateShare", "CancellationRate", "MeanLateness"]
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=measures, outputCol="raw"),
+            Imputer(inputCols=measures, outputCols=[f"{m}Filled" for m in measures]),
+            VectorAssembler(inputCols=[f"{m}Filled" for m in measures], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster"),
         ]

@@ -11,6 +11,8 @@ executor only costs the rounds since the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _release(df: DataFrame | None) -> None:
         df.unpersist()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``Airport, Component, Size``: direction ignored, Component = smallest code in the group.
 
     Minimum-label propagation: every node repeatedly takes the smallest label among
@@ -55,7 +57,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     undirected = undirected.distinct().checkpoint(eager=True)
     labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint(eager=True)
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = undirected.join(labels, undirected.src == labels.node).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
@@ -80,7 +82,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """Weighted PageRank ``Airport, Rank`` with ranks summing to 1.
 
     Each node passes ``damping`` of its rank to its successors in proportion to edge
@@ -106,7 +108,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     teleport = (1.0 - damping) / n
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         base = teleport + damping * dangling / n
         passed = (
             shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -137,7 +139,7 @@ def busiest_origin(flights: DataFrame, origin: str = "origin_airport_id"):
     return top[0][origin] if top else None
 
 
-def hop_distances(edges: DataFrame, start, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, start) -> DataFrame:
     """``Airport, Hops``: fewest directed edges from ``start`` to every reachable node.
 
     Breadth-first search: each round expands the newest frontier by one edge and keeps
@@ -149,7 +151,7 @@ def hop_distances(edges: DataFrame, start, max_rounds: int = 10_000) -> DataFram
     if pairs.filter((F.col("src") == F.lit(start)) | (F.col("dst") == F.lit(start))).limit(1).count() == 0:
         return reached.limit(0).select(F.col("node").alias("Airport"), F.col("hops").alias("Hops"))
     frontier = reached
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         step = frontier.join(pairs, frontier.node == pairs.src).select(F.col("dst").alias("node")).distinct()
         new = step.join(reached, "node", "left_anti").withColumn("hops", F.lit(hops)).persist()
         if new.count() == 0:

@@ -1,6 +1,6 @@
 """Approximate and sampled aggregates over flights.
 
-All use Spark's mergeable aggregates (HyperLogLog++ for distinct counts, the
+All use Spark's mergeable aggregates (HyperLogLog sketches for distinct counts, the
 Greenwald-Khanna summary for percentiles), so each task builds a small sketch and only
 sketches are shuffled, however many rows one carrier or airport holds.
 """
@@ -17,21 +17,25 @@ ORIGIN = "ORIGIN_AIRPORT_ID"
 DEST = "DEST_AIRPORT_ID"
 
 
-def approx_distinct_routes(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct (origin, destination) pairs per carrier (relative SD ``rsd``)."""
+def _distinct(first: str, second: str, log_size: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(first, second), log_size)).cast("double")
+
+
+def approx_distinct_routes(flights: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct (origin, destination) pairs per carrier; exact for small groups, within 2% else."""
     rows = flights.filter(F.col(CARRIER).isNotNull() & F.col(ORIGIN).isNotNull() & F.col(DEST).isNotNull())
     return rows.groupBy(CARRIER).agg(
-        F.approx_count_distinct(F.struct(ORIGIN, DEST), rsd).cast("double").alias("ApproxRoutes")
+        _distinct(ORIGIN, DEST, log_size).alias("ApproxRoutes")
     )
 
 
-def approx_distinct_flight_numbers(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_flight_numbers(flights: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct (carrier, flight number) pairs departing each origin."""
     rows = flights.filter(
         F.col(ORIGIN).isNotNull() & F.col(CARRIER).isNotNull() & F.col("OP_CARRIER_FL_NUM").isNotNull()
     )
     return rows.groupBy(ORIGIN).agg(
-        F.approx_count_distinct(F.struct(CARRIER, "OP_CARRIER_FL_NUM"), rsd).cast("double").alias("ApproxFlightNumbers")
+        _distinct(CARRIER, "OP_CARRIER_FL_NUM", log_size).alias("ApproxFlightNumbers")
     )
 
 

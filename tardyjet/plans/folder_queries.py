@@ -107,9 +107,8 @@ def flight_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def punctuality_report(spark: SparkSession, folder: str, k: int = 3, city: str = "New York") -> DataFrame:
-    """Imports into a fresh store, then reports from the stored table."""
-    result = jobs.flight_import(spark, folder, new_work_dir(spark, "enriched"))
-    return jobs.run_report(spark, result.target, k=k, city=city)
+    """Imports into a fresh store, then prints and returns the reports on the stored table."""
+    return jobs.import_and_report(spark, folder, new_work_dir(spark, "enriched"), k=k, city=city, show=True)
 
 
 def import_and_report_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +299,7 @@ def streaming_daily_counts(spark: SparkSession, folder: str, lateness_days: int
 def streaming_dedup(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _stream_dirs(spark, "stream-dedup")
     streams.streaming_dedup(streams.read_flight_stream(spark, folder), sink, checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("landed_on")
 
 
 def streaming_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:

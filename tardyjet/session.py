@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Largest lookup, in rows, that is shipped whole to every task. Lookups are code to
 # name tables (a few thousand rows); beyond this the join falls back to a shuffle join.
@@ -39,11 +39,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def _row_bytes(df: DataFrame):
-    """Rough in-memory size of a row: text and binary by their length, other values 8 bytes."""
+    """Rough in-memory size of a row: text, binary and nested values by their length, other values 8 bytes."""
     total = F.lit(0).cast("long")
     for field in df.schema.fields:
         if isinstance(field.dataType, (StringType, BinaryType)):
             total = total + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long") + F.lit(8)
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            total = total + F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0)).cast("long")
         else:
             total = total + F.lit(8)
     return total
@@ -59,16 +61,6 @@ def bounded_broadcast(
     table turns out to be large; in that case the DataFrame is returned unhinted and
     Catalyst plans a shuffle join (adaptive execution may still broadcast it later).
     """
-    key = (df.semanticHash(), max_rows, max_bytes)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        head = df.limit(max_rows + 1)
-        rows, size = head.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
-        small = rows <= max_rows and (size or 0) <= max_bytes
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
-# Outcome of earlier size checks by plan. The outcome only picks the join strategy,
-# never the result, so a stale entry cannot change what a query returns.
-_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
+    head = df.limit(max_rows + 1)
+    rows, size = head.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df

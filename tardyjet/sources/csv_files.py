@@ -30,7 +30,7 @@ RAW_FLIGHT_TYPES = {
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or folder with a header row, every column as text (no inference pass)."""
-    return spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
 
 
 def _typed(col: str, kind: str):

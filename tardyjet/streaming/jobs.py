@@ -31,11 +31,11 @@ def read_flight_stream(
 
     The schema is taken from the files already there.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = f"{folder}/{pattern}"  # matches single files and folders of part files alike
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(writer, until_done: bool) -> StreamingQuery:
@@ -69,17 +69,25 @@ def streaming_flight_enrichment(
 
 
 def streaming_dedup(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day", until_done: bool = True
+    stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True
 ) -> StreamingQuery:
     """Passes each distinct raw row on once, dropping later identical arrivals.
 
-    Exact repeats carry the same ``loaded_at``, so it is part of the key and the
-    watermark on it lets the state forget rows older than ``delay``: state stays bounded
-    by the rows landed within that delay instead of growing with all history.
+    Rows may land in any order. ``sink`` is partitioned by landing day (``landed_on``); exact
+    repeats carry the same ``loaded_at``, so each batch is compared only with the days it
+    touches. A replayed batch finds its rows already there and adds nothing.
     """
-    deduped = stream.withWatermark("loaded_at", delay).dropDuplicates(RAW_COLUMNS)
-    writer = deduped.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), until_done)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates(RAW_COLUMNS).withColumn("landed_on", F.to_date("loaded_at"))
+        if store.path_exists(spark, sink):
+            known = spark.read.schema(rows.schema).parquet(sink)
+            known = known.join(F.broadcast(rows.select("landed_on").distinct()), "landed_on", "left_semi")
+            rows = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in RAW_COLUMNS], "left_anti")
+        rows.write.mode("append").partitionBy("landed_on").parquet(sink)
+
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_new), until_done)
 
 
 # --- upserted tables ------------------------------------------------------------------------

@@ -1,17 +1,9 @@
-import math
-import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flight_records", "carrier_lookup", "airport_lookup", "landing_lines"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
+from table_rows import data_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,43 +24,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")
-
-
-def _norm(v, digits=9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits)
-    if isinstance(v, list):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def duck_rows(folder: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
-    res = con.execute(sql).fetchall()
-    return [tuple(_norm(_plain(v)) for v in r) for r in res]
-
-
-def _plain(v):
-    import datetime
-
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    return v
-
-
-def assert_same_rows(got, expected):
-    g, e = Counter(got), Counter(expected)
-    missing = list((e - g).elements())[:5]
-    extra = list((g - e).elements())[:5]
-    assert not missing and not extra, f"missing={missing} extra={extra} (got {len(got)}, expected {len(expected)})"

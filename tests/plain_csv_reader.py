@@ -57,9 +57,7 @@ def value(raw):
     t = raw.strip(" ")
     if len(t) >= 2 and t.startswith('"') and t.endswith('"'):
         t = t[1:-1].replace('""', '"')
-    elif t == "":
-        return None
-    return t
+    return t or None
 
 
 def _int(v, bits):

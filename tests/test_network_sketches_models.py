@@ -7,7 +7,7 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from conftest import duck_rows
+from table_rows import duck_rows
 from tardyjet.operators import network
 from tardyjet.plans import folder_queries as fq
 from tardyjet.sources import tables

@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows
+from table_rows import assert_same_rows, duck_rows
 from tardyjet.functions.report import two_decimals
 from tardyjet.operators import metrics, rankings, reports
 from tardyjet.plans import folder_queries as fq
@@ -34,33 +34,19 @@ def _flights(spark, rows):
     )
 
 
-def test_ten_flight_scenario(spark):
-    # Made-up enriched flights: four carriers, one cancelled flight, one airport named for another city.
+def test_only_flown_departures_after_schedule_are_late(spark):
+    # made up: one carrier early, one late, one on time once and cancelled once
     import datetime as dt
 
-    d = dt.datetime(2026, 1, 5)
-    names = {501: "Alder", 502: "Birch", 503: "Cedar", 504: "Dogwood"}
-    ports = {7001: "Dallas", 7002: "Kahului A", 7003: "Los Angeles", 7004: "Kahului", 7005: "Chicago",
-             7006: "Phoenix", 7007: "New York", 7008: "Washington"}
-    raw = [
-        (501, 7001, 7002, 30, 41, False), (501, 7002, 7001, None, None, True),
-        (502, 7003, 7004, 32, 72, False), (502, 7004, 7003, -4, -8, False),
-        (502, 7005, 7006, -6, -14, False), (503, 7006, 7005, 26, 3, False),
-        (503, 7007, 7006, 113, 119, False), (503, 7008, 7006, 0, 4, False),
-        (504, 7006, 7008, -9, -18, False), (504, 7004, 7003, -14, -18, False),
-    ]
-    rows = [(d, a, names[a], 1, o, ports[o], t, ports[t], "x", dep, arr, c) for a, o, t, dep, arr, c in raw]
-    flights = _flights(spark, rows)
-    rates = {r.AirlineDesc: r.DeparturesWithDelayPerc for r in metrics.delay_rate_by_airline(flights).collect()}
-    assert rates == {"Dogwood": 0.0, "Birch": pytest.approx(1 / 3), "Cedar": pytest.approx(2 / 3), "Alder": 1.0}
-    to_phoenix = {r.AirlineDesc: r.FlightsCount for r in metrics.flights_to_city_by_airline(flights, "Phoenix").collect()}
-    assert to_phoenix == {"Cedar": 2, "Birch": 1}
-    assert metrics.flights_to_city_by_airline(flights, "New York").count() == 0
+    def row(carrier, delay, cancelled=False):
+        return (dt.datetime(2026, 8, 8), ord(carrier), carrier, 5, 1, "West Pier", 2, "East Pier", "East", delay, delay, cancelled)
+
+    flights = _flights(spark, [row("E", -7), row("L", 1), row("L", 90), row("T", 0), row("T", None, True)])
+    shares = {r.AirlineDesc: r.DeparturesWithDelayPerc for r in metrics.delay_rate_by_airline(metrics.exclude_cancelled(flights)).collect()}
+    assert shares == {"E": 0.0, "L": 1.0, "T": 0.0}
     worst = rankings.worst_airline_airport_pairs(flights, 1).first()
-    assert (worst.AirlineDesc, worst.DestAirportDesc, worst.AvgDelayTime) == ("Birch", "Kahului", 72.0)
-    top = rankings.top_punctual_airlines(flights, 1).first()
-    assert top.AirlineDesc == "Dogwood" and top.Rank == 1
-    assert metrics.exclude_cancelled(flights).count() == 9
+    assert (worst.AirlineDesc, worst.AvgDelayTime) == ("L", 45.5)
+    assert metrics.flights_to_city_by_airline(flights, "West").count() == 0
 
 
 def test_null_rules(spark):

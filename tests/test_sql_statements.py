@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_rows, rows_of_spark
+from table_rows import assert_same_rows, data_dir, duck_rows, rows_of_spark
 from tardyjet.plans import folder_queries
 from tardyjet.plans.sql_text import query_sql, queries_with_sql
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from table_rows import assert_same_rows, rows_of_spark
 from tardyjet.operators.reports import punctuality_report
 from tardyjet.plans import folder_queries as fq
 from tardyjet.plans import jobs, stores

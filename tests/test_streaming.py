@@ -6,7 +6,9 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck_rows, rows_of_spark
+from table_rows import assert_same_rows, duck_rows, rows_of_spark
+from pyspark.sql import functions as F
+
 from tardyjet.plans import folder_queries as fq
 from tardyjet.plans import stores
 from tardyjet.sources import tables
@@ -76,7 +78,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, job):
     pq.write_table(table.slice(half), os.path.join(landing, "flight_records-2.parquet"))
     run()
     run()
-    got = rows_of_spark(stores.read_current(spark, sink) if job == "upsert" else spark.read.parquet(sink))
+    got = rows_of_spark(stores.read_current(spark, sink) if job == "upsert" else spark.read.parquet(sink).drop("landed_on"))
     if job == "enrichment":
         expected = fq.flight_enrichment(spark, sf001)
     elif job == "dedup":
@@ -122,3 +124,12 @@ def test_daily_counts_close_each_day_once_and_count_late_rows(spark):
     assert final == {day1: (2, 1, 1), day20: (1, 0, 0)}
     closed_days = [r.FL_DATE for r in spark.read.parquet(closed).collect()]
     assert closed_days == [day1]
+
+
+def test_dedup_keeps_rows_that_land_out_of_order_in_a_folder_of_files(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001}/flight_records.parquet").repartition(3)
+    rows.orderBy(F.desc("loaded_at")).write.parquet(str(tmp_path / "flight_records.parquet"))
+    sink = str(tmp_path / "sink")
+    stream = streams.read_flight_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    streams.streaming_dedup(stream, sink, str(tmp_path / "progress"))
+    assert spark.read.parquet(sink).count() == rows.distinct().count()
