@@ -70,11 +70,11 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> D
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> DataFrame:
     """``docs`` with every line removed from ``text`` that :func:`repeated_lines` doesn't keep."""
-    gone = repeated_lines(docs, percent, min_chars).where("not kept").groupBy(F.col("doc_id").alias("_doc"))
-    gone = gone.agg(F.collect_set("line_no").alias("_gone"))
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.coalesce(F.array_contains("_gone", i), F.lit(False)))
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-    return joined.withColumn("text", F.array_join(left, "\n")).select(*docs.columns)
+    gone = repeated_lines(docs, percent, min_chars).where("not kept")
+    gone = gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    left = F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
+    return joined.withColumn("doc", F.col("doc").withField("text", F.array_join(left, "\n"))).select("doc.*")
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def drop_near_duplicates(
 
     doc_id = F.col(id_column).cast("long")
     maybe = suspect(slot_of(F.coalesce(doc_id, F.lit(0)), _ID_SLOTS))
-    return docs.where(~maybe).unionByName(docs.where(maybe).join(dropped.select(F.col("doc_id").alias("_dropped")), doc_id == F.col("_dropped"), "left_anti"))
+    gone = dropped.select(F.col("doc_id").alias("gone_id"))
+    return docs.where(~maybe).unionByName(docs.where(maybe).join(gone, doc_id == gone["gone_id"], "left_anti"))
 
 
 _DIGEST_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, outline binary, row int, hits array<int>"
