@@ -92,7 +92,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = chosen.select(F.col("node").alias("leaf_id"), "node", F.lit(0).cast("long").alias("back"))
     for i, jump in enumerate(jumps[:-1]):
         steps = jump.where("up is not null").select("node", "up")
-        path = path.unionByName(path.join(steps, "node").select("leaf_id", F.col("up").alias("node"), (F.col("back") + 2**i).alias("back")))
+        further = path.join(steps, "node").select("leaf_id", F.col("up").alias("node"), (F.col("back") + 2**i).alias("back"))
+        path = stored(path.unionByName(further), "reply-paths")  # or the plan would double with each step
     turns = (
         path.join(nodes.select(F.col("message_id").alias("node"), "role", "text"), "node")
         .groupBy("leaf_id")
