@@ -14,6 +14,7 @@ from tardyjet.llm.line_dedup import repeated_lines
 from tardyjet.llm.metric_search import top_inner_products
 from tardyjet.llm.ngram_join import near_duplicates
 from tardyjet.llm.packing import pack_documents
+from tardyjet.llm.piece_sampling import sampled_segmentations
 from tardyjet.llm.toxicity import fit_toxicity, toxicity_score
 from tardyjet.llm.warc import assemble_captures, read_records, write_captures
 from tardyjet.session import new_work_dir
@@ -93,3 +94,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every document, and whether it stays when repeated lines go."""
     return repeated_lines(_table(spark, folder, "documents"))
+
+
+def sampled_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Four distinct segmentations of every document into vocabulary pieces."""
+    return sampled_segmentations(_table(spark, folder, "documents"))
