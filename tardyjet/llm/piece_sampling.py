@@ -11,9 +11,9 @@ import heapq
 import math
 import os
 import random
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 _SPACE = "▁"
 _NEVER_A_PIECE = "\ud800"  # occurs in no valid text
 _BYTE_WEIGHT = -20.0
+# The beginnings of words whose pieces are remembered.
+REMEMBERED = 300_000
 
 
 class Pieces:
@@ -42,28 +44,34 @@ class Pieces:
                 piece = model.id_to_piece(i)
                 self.known[piece] = i, -math.log(2 - model.get_score(i))
                 self.written[i] = piece.replace(_SPACE, " ").encode()
+        self.remembered: dict[str, list[tuple[int, tuple[int, ...], float]]] = {}
         self.longest = max(map(len, self.known))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(self.written[i] for i in ids).decode()[1:]
 
     def _steps(self, text: str, at: int) -> list[tuple[int, tuple[int, ...], float]]:
-        """Where each piece that starts here ends, its ids and its weight; unknown characters become bytes."""
-        found = []
-        for end in range(at + 1, min(at + self.longest, len(text)) + 1):
-            if piece := self.known.get(text[at:end]):
-                found.append((end, (piece[0],), piece[1]))
-        if text[at] not in self.known:
-            data = (_SPACE if text[at] == _NEVER_A_PIECE else text[at]).encode()
-            found.append((at + 1, tuple(self.byte_ids[b] for b in data), _BYTE_WEIGHT))
-        return found
+        """The length, ids and weight of each piece that starts here; unknown characters become bytes."""
+        end = at + self.longest
+        if text[at : at + 2] != _SPACE * 2:  # only runs of blanks go on over a blank
+            end = text.find(_SPACE, at + 1, end) % (end + 1)
+        ahead = text[at:end]
+        if ahead not in self.remembered:
+            if len(self.remembered) >= REMEMBERED:
+                self.remembered.clear()
+            found = [(n, (piece[0],), piece[1]) for n in range(1, len(ahead) + 1) if (piece := self.known.get(ahead[:n]))]
+            if ahead[0] not in self.known:
+                data = (_SPACE if ahead[0] == _NEVER_A_PIECE else ahead[0]).encode()
+                found.append((1, tuple(self.byte_ids[b] for b in data), _BYTE_WEIGHT))
+            self.remembered[ahead] = found
+        return self.remembered[ahead]
 
     def sample(self, text: str, k: int, noise: random.Random) -> list[tuple[list[int], float, float]]:
         """Up to ``k`` distinct segmentations: ids, log probability and inclusion score."""
         text = (_SPACE + text.replace(_SPACE, _NEVER_A_PIECE).replace(" ", _SPACE)) if text else ""
-        total = np.zeros(len(text) + 1)  # log weight of all ways to go on from each place
+        total = array("d", bytes(8 * len(text) + 8))  # log weight of all ways to go on from each place
         for at in range(len(text) - 1, -1, -1):
-            ways = [weight + total[end] for end, _, weight in self._steps(text, at)]
+            ways = [weight + total[at + n] for n, _, weight in self._steps(text, at)]
             best = max(ways)
             total[at] = best + math.log(sum(math.exp(w - best) for w in ways))
         found, pushed = [], 0
@@ -73,7 +81,7 @@ class Pieces:
             if at == len(text):
                 found.append((path, chance, -value))
                 continue
-            steps = [(end, ids, chance + weight + total[end] - total[at]) for end, ids, weight in self._steps(text, at)]
+            steps = [(at + n, ids, chance + weight + total[at + n] - total[at]) for n, ids, weight in self._steps(text, at)]
             drawn = [c + _gumbel(noise) for _, _, c in steps]
             for (end, ids, c), own in zip(steps, _with_maximum(drawn, -value), strict=True):
                 pushed += 1
