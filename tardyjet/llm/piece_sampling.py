@@ -3,6 +3,10 @@
 All ways to cut a text form a lattice. An A-star search over it, whose bounds are perturbed by Gumbel
 noise, meets whole segmentations in the order of their perturbed scores. The first few of them are a
 sample without replacement.
+
+The search keeps sets of segmentations instead of single steps. Once a segmentation is found, the
+others are divided by the step at which they leave it. The best perturbed score of each of these sets
+is drawn at once, and only the set with the highest one is followed to its end.
 """
 
 from __future__ import annotations
@@ -11,9 +15,14 @@ import heapq
 import math
 import os
 import random
+import re
 from array import array
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +30,68 @@ from pyspark.sql import functions as F
 _SPACE = "▁"
 _NEVER_A_PIECE = "\ud800"  # occurs in no valid text
 _BYTE_WEIGHT = -20.0
-# The beginnings of words whose pieces are remembered.
+# A word with the blanks before it. No piece goes on over the end of one.
+_WORDS = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
+# Words of up to this many characters are remembered, as are their endings: so many of them.
+SHORT_WORD = 48
 REMEMBERED = 300_000
+# Ids that are gathered before they are passed on.
+BATCH_IDS = 1 << 20
+
+# A step is a piece taken at some place: its length, ids, log probability there, and the log
+# probability of taking another one instead.
+_length, _ids, _chance, _other = map(itemgetter, range(4))
+
+
+# A node of the lattice: log weight of all ways to go on, cumulated shares of the steps, and the steps.
+Node = tuple[float, list[float], list[tuple]]
+
+
+def _node(found: list[tuple[int, tuple[int, ...], float]], totals: list[float]) -> Node:
+    """``found`` holds the length, ids and weight of each piece, ``totals`` what follows it; likely steps come first."""
+    if len(found) == 1:
+        return found[0][2] + totals[0], [1.0], [(found[0][0], found[0][1], 0.0, -math.inf)]
+    ways = sorted(((weight + total, n, ids) for (n, ids, weight), total in zip(found, totals, strict=True)), reverse=True)
+    best = ways[0][0]
+    sizes = [math.exp(w[0] - best) for w in ways]
+    whole, rest = sum(sizes), sum(sizes[1:])
+    total, log_whole = best + math.log(whole), math.log(whole)
+    steps = [
+        (n, ids, way - total, (math.log(others) if (others := whole - size if i else rest) > 0 else -math.inf) - log_whole)
+        for i, ((way, n, ids), size) in enumerate(zip(ways, sizes, strict=True))
+    ]
+    return total, [x / whole for x in accumulate(sizes)], steps
+
+
+class _LongWord(Sequence):
+    """The nodes of a long word, made when they are asked for; only their totals are kept."""
+
+    def __init__(self, text: str, pieces: Pieces):
+        self.text, self.pieces = text, pieces
+        self.totals = array("d", bytes(8 * len(text) + 8))
+        for at in range(len(text) - 1, -1, -1):
+            self.totals[at] = self[at][0]
+
+    def __len__(self) -> int:
+        return len(self.text)
+
+    def __getitem__(self, at: int) -> Node:
+        found = self.pieces.starting(self.text, at)
+        return _node(found, [self.totals[at + f[0]] for f in found])
 
 
 class Pieces:
     """A vocabulary of pieces: ids and log weights.
 
     Merge vocabularies rank their pieces instead of giving probabilities; a piece of rank r weighs 1 / (r + 2).
+    Pieces that hold a blank after another character are not used.
     """
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
-        self.known: dict[str, tuple[int, float]] = {}
+        self.known: dict[str, tuple[int, float] | None] = {}  # None: only the beginning of a piece
         self.written: dict[int, bytes] = {}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.written |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
@@ -44,75 +100,117 @@ class Pieces:
                 piece = model.id_to_piece(i)
                 self.known[piece] = i, -math.log(2 - model.get_score(i))
                 self.written[i] = piece.replace(_SPACE, " ").encode()
-        self.remembered: dict[str, list[tuple[int, tuple[int, ...], float]]] = {}
-        self.longest = max(map(len, self.known))
+        for piece in list(self.known):
+            for end in range(1, len(piece)):
+                self.known.setdefault(piece[:end], None)
+        self.words: dict[str, Sequence[Node]] = {}
+        self.endings: dict[str, Node] = {}
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(self.written[i] for i in ids).decode()[1:]
 
-    def _steps(self, text: str, at: int) -> list[tuple[int, tuple[int, ...], float]]:
+    def starting(self, text: str, at: int) -> list[tuple[int, tuple[int, ...], float]]:
         """The length, ids and weight of each piece that starts here; unknown characters become bytes."""
-        end = at + self.longest
-        if text[at : at + 2] != _SPACE * 2:  # only runs of blanks go on over a blank
-            end = text.find(_SPACE, at + 1, end) % (end + 1)
-        ahead = text[at:end]
-        if ahead not in self.remembered:
-            if len(self.remembered) >= REMEMBERED:
-                self.remembered.clear()
-            found = [(n, (piece[0],), piece[1]) for n in range(1, len(ahead) + 1) if (piece := self.known.get(ahead[:n]))]
-            if ahead[0] not in self.known:
-                data = (_SPACE if ahead[0] == _NEVER_A_PIECE else ahead[0]).encode()
-                found.append((1, tuple(self.byte_ids[b] for b in data), _BYTE_WEIGHT))
-            self.remembered[ahead] = found
-        return self.remembered[ahead]
-
-    def sample(self, text: str, k: int, noise: random.Random) -> list[tuple[list[int], float, float]]:
+        found, known = [], self.known
+        for end in range(at + 1, len(text) + 1):
+            piece = known.get(text[at:end], False)
+            if piece:
+                found.append((end - at, (piece[0],), piece[1]))
+            elif piece is False:
+                break
+        if not known.get(text[at]):
+            data = (_SPACE if text[at] == _NEVER_A_PIECE else text[at]).encode()
+            found.append((1, tuple(self.byte_ids[b] for b in data), _BYTE_WEIGHT))
+        return found
+
+    def _word(self, text: str) -> Sequence[Node]:
+        if text in self.words:
+            return self.words[text]
+        if len(text) > SHORT_WORD:
+            return _LongWord(text, self)
+        if len(self.endings) >= REMEMBERED:
+            self.words.clear()
+            self.endings.clear()
+        nodes: list[Node] = [(0.0, [], [])] * (len(text) + 1)
+        for at in range(len(text) - 1, -1, -1):
+            ending = text[at:]
+            if ending not in self.endings:
+                found = self.starting(text, at)
+                self.endings[ending] = _node(found, [nodes[at + f[0]][0] for f in found])
+            nodes[at] = self.endings[ending]
+        nodes.pop()
+        self.words[text] = nodes
+        return nodes
+
+    def sample(self, text: str, k: int, noise: random.Random) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` distinct segmentations: ids, log probability and inclusion score."""
         text = (_SPACE + text.replace(_SPACE, _NEVER_A_PIECE).replace(" ", _SPACE)) if text else ""
-        total = array("d", bytes(8 * len(text) + 8))  # log weight of all ways to go on from each place
-        for at in range(len(text) - 1, -1, -1):
-            ways = [weight + total[at + n] for n, _, weight in self._steps(text, at)]
-            best = max(ways)
-            total[at] = best + math.log(sum(math.exp(w - best) for w in ways))
-        found, pushed = [], 0
-        queue = [(-_gumbel(noise), 0, 0, 0.0, None)]
-        while queue and len(found) <= k:
-            value, _, at, chance, path = heapq.heappop(queue)
-            if at == len(text):
-                found.append((path, chance, -value))
-                continue
-            steps = [(at + n, ids, chance + weight + total[at + n] - total[at]) for n, ids, weight in self._steps(text, at)]
-            drawn = [c + _gumbel(noise) for _, _, c in steps]
-            for (end, ids, c), own in zip(steps, _with_maximum(drawn, -value), strict=True):
+        words = [self._word(w) for w in _WORDS.findall(text)]
+        draws = np.random.default_rng(noise.getrandbits(64))
+        # sets of segmentations: the best score in each, and the one they leave, where, and by which steps they don't
+        queue: list[tuple[float, int, list, int, tuple]] = []
+        best, path, begun, pushed, found = -math.log(draws.exponential()), _walk(words, 0, 0, noise), 0, 0, []
+        while True:
+            chances = np.fromiter(map(_chance, path), np.float64, len(path))
+            before = np.cumsum(chances) - chances
+            found.append((path, float(chances.sum()), best))
+            sizes = before[begun:] + np.fromiter(map(_other, path[begun:]), np.float64, len(path) - begun)
+            bounds = _best_below(best, sizes, draws)
+            # no more than k further sets are ever followed
+            for i in np.argsort(-bounds, kind="stable")[: k + 1].tolist():
+                if bounds[i] > -math.inf:
+                    pushed += 1
+                    heapq.heappush(queue, (-float(bounds[i]), pushed, path, begun + i, (path[begun + i],)))
+            if not queue or len(found) == k:
+                break
+            bound, _, left, at, taken = heapq.heappop(queue)
+            best = -bound
+            word, place = _place(words, sum(map(_length, left[:at])))
+            rest = [s for s in words[word][place][2] if all(s[1] != t[1] for t in taken)]
+            step = noise.choices(rest, [math.exp(s[2] - rest[0][2]) for s in rest])[0] if len(rest) > 1 else rest[0]
+            if len(rest) > 1:
+                share = sum(math.exp(s[2]) for s in rest if s is not step)
+                size = sum(map(_chance, left[:at])) + (math.log(share) if share else -math.inf)
                 pushed += 1
-                heapq.heappush(queue, (-own, pushed, end, float(c), (ids, path)))
-        threshold = found[k][2] if len(found) > k else -math.inf
-        return [(_ids_of(path), c, -math.expm1(-math.exp(min(c - threshold, 700)))) for path, c, _ in found[:k]]
+                again = float(_best_below(best, np.array([size]), draws)[0])
+                heapq.heappush(queue, (-again, pushed, left, at, (*taken, step)))
+            path, begun = [*left[:at], step, *_walk(words, word, place + step[0], noise)], at + 1
+        threshold = -queue[0][0] if queue else -math.inf
+        return [(_ids_of(path), c, -math.expm1(-math.exp(min(c - threshold, 700)))) for path, c, _ in found]
 
 
-def _gumbel(noise: random.Random) -> float:
-    return -math.log(-math.log(noise.random() or 0.5))
+def _walk(words: list[Sequence[Node]], word: int, place: int, noise: random.Random) -> list[tuple]:
+    """Steps drawn by their probabilities from a place within a word to the end of the text."""
+    path, draw = [], noise.random
+    for nodes in words[word:]:
+        end = len(nodes)
+        while place < end:
+            _, shares, steps = nodes[place]
+            step = steps[0]
+            if len(steps) > 1 and (drawn := draw()) >= shares[0]:
+                step = steps[min(bisect_right(shares, drawn), len(steps) - 1)]
+            path.append(step)
+            place += step[0]
+        place = 0
+    return path
 
 
-def _with_maximum(drawn: list[float], maximum: float) -> list[float]:
-    """The same draws, given that the largest of them is ``maximum``."""
-    top = max(drawn)
-    moved = []
-    for x in drawn:
-        if x == top:
-            moved.append(maximum)
-        else:
-            v = maximum - x + math.log(-math.expm1(x - top))
-            moved.append(maximum - max(0.0, v) - math.log1p(math.exp(-abs(v))))
-    return moved
+def _place(words: list[Sequence[Node]], at: int) -> tuple[int, int]:
+    """The word that holds the character ``at`` of the text, and the place in it."""
+    for i, nodes in enumerate(words):
+        if at < len(nodes):
+            return i, at
+        at -= len(nodes)
+    raise IndexError("behind the last word")
 
 
-def _ids_of(path: tuple | None) -> list[int]:
-    parts = []
-    while path:
-        parts.append(path[0])
-        path = path[1]
-    return [i for part in reversed(parts) for i in part]
+def _best_below(limit: float, sizes: np.ndarray, draws: np.random.Generator) -> np.ndarray:
+    """The highest perturbed score in each set of this log probability, given that none exceeds ``limit``."""
+    return -np.logaddexp(-limit, np.log(draws.exponential(size=len(sizes))) - sizes)
+
+
+def _ids_of(path: list[tuple]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(map(_ids, path)), np.int32)
 
 
 def sampled_segmentations(
@@ -131,14 +229,27 @@ def sampled_segmentations(
     """
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
+    names = ["doc_id", "sample", "ids", "log_probability", "inclusion"]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        doc_ids, numbers, ids, chances, scores = zip(*rows, strict=True)
+        starts = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+        lists = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(ids), pa.int32()))
+        columns = [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), lists, pa.array(chances, pa.float64()), pa.array(scores, pa.float64())]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
-        schema = pa.schema([("doc_id", pa.int64()), ("sample", pa.int32()), ("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("inclusion", pa.float64())])
+        pieces, rows, size = Pieces(model_file), [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 drawn = pieces.sample(text.as_py() or "", k, random.Random(f"{seed}:{doc_id}"))
-                rows = [dict(zip(schema.names, (doc_id, n, *x), strict=True)) for n, x in enumerate(drawn, 1)]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows += [(doc_id, n, *x) for n, x in enumerate(drawn, 1)]
+                size += sum(len(x[0]) for x in drawn)
+                if size >= BATCH_IDS:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     return texts.mapInArrow(run, "doc_id long, sample int, ids array<int>, log_probability double, inclusion double")
