@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardyjet.operators.enrich import enrich_flights
+from tardyjet.operators.enrich import ENRICHED_COLUMNS, enrich_flights
 from tardyjet.operators.reports import format_report, punctuality_report
 from tardyjet.sources import csv_files, store, tables
 
@@ -35,7 +35,7 @@ def flight_import(spark: SparkSession, source: str, target: str, overwrite: bool
     files' footers, without reading their data. Fails before reading anything if
     ``target`` exists and ``overwrite`` is false.
     """
-    if store.path_exists(spark, target) and not overwrite:
+    if store.table_exists(spark, target) and not overwrite:
         raise store.TargetExistsError(f"{target} already exists; pass overwrite=True to replace it")
     return store_enriched(
         tables.read_flights(spark, source),
@@ -63,7 +63,7 @@ def flight_import_csv(
     overwrite: bool = False,
 ) -> ImportResult:
     """The import job over delivered CSV files (raw flights and the two lookups)."""
-    if store.path_exists(spark, target) and not overwrite:
+    if store.table_exists(spark, target) and not overwrite:
         raise store.TargetExistsError(f"{target} already exists; pass overwrite=True to replace it")
     return store_enriched(
         csv_files.read_flights_csv(spark, flights_csv),
@@ -75,8 +75,8 @@ def flight_import_csv(
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    """The stored enriched flights."""
-    return spark.read.parquet(path)
+    """The stored enriched flights, with the columns of ``ENRICHED_COLUMNS``; a missing one is an error."""
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def run_report(spark: SparkSession, enriched_path: str, k: int = 3, city: str = "New York") -> DataFrame:

@@ -1,14 +1,19 @@
 """Parquet stores with all-or-nothing replacement.
 
 A store is written to a staging folder next to its target and only moved into place
-once the Spark job has committed, so readers never see a half-written table and a job
-stopped part way leaves the previous table as it was. Paths go through the Hadoop
-FileSystem of the session, so the same code works on local disks, HDFS and object
-stores.
+once the Spark job has committed, so readers never see a half-written table. The table
+it replaces is first moved aside. A job stopped between the two moves leaves it there,
+and the next job on that store puts it back (``table_exists``, ``restore_partitions``).
+One job at a time may write a store.
+
+Paths go through the Hadoop FileSystem of the session. Folders must be renamed in one
+step, as on local disks and HDFS; on plain object stores a rename copies file by file,
+and a reader may meet a part of the new table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +34,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _retired(target: str, kind: str) -> str:
+    """A new place next to ``target`` for what is being replaced; later ones sort last."""
+    return f"{target.rstrip('/')}.{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def _left_aside(spark: SparkSession, target: str, kind: str) -> list[str]:
+    """What stopped jobs moved aside and never put back or removed, newest first."""
+    fs, jtarget = _fs(spark, target.rstrip("/"))
+    if jtarget.getParent() is None or not fs.exists(jtarget.getParent()):
+        return []
+    beside = [status.getPath() for status in fs.listStatus(jtarget.getParent())]
+    return sorted((str(p) for p in beside if p.getName().startswith(f"{jtarget.getName()}.{kind}-")), reverse=True)
+
+
+def table_exists(spark: SparkSession, target: str) -> bool:
+    """Whether a table is stored at ``target``, after putting back one that a stopped job left aside."""
+    if path_exists(spark, target):
+        return True
+    aside = _left_aside(spark, target, "retired")
+    if aside:
+        _rename(spark, aside[0], target)
+    return bool(aside)
+
+
+def restore_partitions(spark: SparkSession, target: str) -> None:
+    """Puts back the partitions of ``target`` that a stopped :func:`replace_partitions` left aside."""
+    for aside in _left_aside(spark, target, "partitions-retired"):
+        fs, jaside = _fs(spark, aside)
+        for status in fs.listStatus(jaside):
+            name = status.getPath().getName()
+            if not path_exists(spark, f"{target.rstrip('/')}/{name}"):
+                _rename(spark, f"{aside}/{name}", f"{target.rstrip('/')}/{name}")
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
@@ -62,7 +101,7 @@ def write_parquet_atomic(
     only by it.
     """
     spark = df.sparkSession
-    if path_exists(spark, target) and not overwrite:
+    if table_exists(spark, target) and not overwrite:
         raise TargetExistsError(f"{target} already exists; pass overwrite=True to replace it")
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
@@ -75,7 +114,7 @@ def write_parquet_atomic(
         raise
     retired = None
     if path_exists(spark, target):
-        retired = f"{target.rstrip('/')}.retired-{uuid.uuid4().hex[:12]}"
+        retired = _retired(target, "retired")
         _rename(spark, target, retired)
     _rename(spark, staging, target)
     if retired is not None:
@@ -115,25 +154,20 @@ def append_parquet(df: DataFrame, path: str) -> None:
 def replace_partitions(spark: SparkSession, staging: str, target: str) -> None:
     """Swaps every ``column=value`` folder of a finished staging write into ``target``.
 
-    A partition already in the target is moved aside, the new one moved in, and the old
-    one removed, so each partition is replaced whole; partitions the staging write does
-    not hold are left alone.
+    A partition already in the target is moved aside, next to the table, and removed once
+    the new one is in its place, so each partition is replaced whole; partitions the staging
+    write does not hold are left alone.
     """
     fs, jstaging = _fs(spark, staging)
-    _, jtarget = _fs(spark, target)
-    fs.mkdirs(jtarget)
-    jvm = spark.sparkContext._jvm
+    fs.mkdirs(_fs(spark, target)[1])
+    aside = _retired(target, "partitions-retired")
+    fs.mkdirs(_fs(spark, aside)[1])
     for status in fs.listStatus(jstaging):
         name = status.getPath().getName()
         if not status.isDirectory() or name.startswith("_") or name.startswith("."):
             continue
-        dst = jvm.org.apache.hadoop.fs.Path(jtarget, name)
-        retired = None
-        if fs.exists(dst):
-            retired = jvm.org.apache.hadoop.fs.Path(jtarget, f"_retired-{uuid.uuid4().hex[:12]}-{name}")
-            if not fs.rename(dst, retired):
-                raise OSError(f"could not move {dst} aside")
-        if not fs.rename(status.getPath(), dst):
-            raise OSError(f"could not move {status.getPath()} to {dst}")
-        if retired is not None:
-            fs.delete(retired, True)
+        place = f"{target.rstrip('/')}/{name}"
+        if path_exists(spark, place):
+            _rename(spark, place, f"{aside}/{name}")
+        _rename(spark, f"{staging}/{name}", place)
+    _delete(spark, aside)

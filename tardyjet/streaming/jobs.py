@@ -98,7 +98,7 @@ def _upsert_by_key(table: str, keys: list[str]) -> Callable[[DataFrame, int], No
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if store.path_exists(spark, table):
+        if store.table_exists(spark, table):
             current = spark.read.parquet(table)
             kept = current.join(batch.select(*keys), [current[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
             merged = kept.unionByName(batch)

@@ -158,3 +158,51 @@ def test_merge_rewrites_only_the_months_it_touches(spark, sf001, scratch):
     merged = stores.flight_revision_merge(spark, revision, path)
     assert files("2026-01-01") == january and files("2026-03-01") != march
     assert merged.count() == stores.merge_revisions(flights.limit(0), flights.unionByName(revision)).count()
+
+
+def _stop_at_move(monkeypatch, number):
+    """Makes the given move of a folder fail, as if the job had been stopped there."""
+    moves, rename = [], store._rename
+
+    def stopping(spark, src, dst):
+        moves.append(dst)
+        if len(moves) == number:
+            raise KeyboardInterrupt
+        rename(spark, src, dst)
+
+    monkeypatch.setattr(store, "_rename", stopping)
+
+
+@pytest.mark.parametrize("move", [1, 2])
+def test_stopped_overwrite_keeps_the_previous_table(spark, scratch, monkeypatch, move):
+    target = os.path.join(scratch, "numbers")
+    store.write_parquet_atomic(spark.range(3), target)
+    with monkeypatch.context() as stopped:
+        _stop_at_move(stopped, move)
+        with pytest.raises(KeyboardInterrupt):
+            store.write_parquet_atomic(spark.range(5), target, overwrite=True)
+    with pytest.raises(store.TargetExistsError):
+        store.write_parquet_atomic(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+    store.write_parquet_atomic(spark.range(5), target, overwrite=True)
+    assert spark.read.parquet(target).count() == 5
+
+
+@pytest.mark.parametrize("move", [1, 2, 3, 4])
+def test_merge_stopped_between_moves_ends_the_same_when_run_again(spark, scratch, monkeypatch, move):
+    def flights(delay):
+        days = "timestamp_ntz'2024-01-05' + make_dt_interval(cast(id % 2 as int) * 40)"
+        return spark.range(6).selectExpr(
+            f"{days} as fl_date", "1L as op_carrier_airline_id", "cast(id as int) as op_carrier_fl_num", "2L as origin_airport_id",
+            "3L as dest_airport_id", "'Faro' as dest_city_name", f"{delay}D as dep_delay", "0D as arr_delay", "0D as cancelled",
+            f"'f{delay}' as source_file", f"timestamp'2024-03-01' + make_dt_interval({delay}) as loaded_at",
+        )
+
+    path = os.path.join(scratch, "current")
+    stores.merge_into_current(spark, flights(1), path)
+    with monkeypatch.context() as stopped:
+        _stop_at_move(stopped, move)
+        with pytest.raises(KeyboardInterrupt):
+            stores.merge_into_current(spark, flights(2), path)
+    merged = stores.flight_revision_merge(spark, flights(2), path)
+    assert_same_rows(rows_of_spark(merged), rows_of_spark(flights(2)))
