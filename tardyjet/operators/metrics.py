@@ -42,13 +42,19 @@ def _names(key: str, lookup: DataFrame | None, name: str):
     return ([(key, lookup, name)], [key]) if lookup is not None else ([], [key, name])
 
 
+def _is_summed(flights: DataFrame) -> bool:
+    return "LatenessSum" in flights.columns
+
+
 def flown_pair_parts(flights: DataFrame) -> DataFrame:
     """Flown flights summed per (carrier, destination) code, and per name when present.
 
-    The three punctuality reports all derive from these additive parts, so a report
-    job built from them scans and shuffles the flights once (Spark reuses the identical
-    exchange) and the rest works on one row per carrier and destination.
+    The three punctuality reports all derive from these additive parts. A table that
+    already holds them is returned as it is: a job can store the parts once and pass them
+    to every report in place of the flights.
     """
+    if _is_summed(flights):
+        return flights
     keys = [CARRIER, DEST] + [c for c in ("AirlineDesc", "DestAirportDesc") if c in flights.columns]
     lateness = arrival_lateness("ArrivalDelay")
     return exclude_cancelled(flights).groupBy(*keys).agg(
@@ -63,9 +69,11 @@ def flown_pair_parts(flights: DataFrame) -> DataFrame:
 def airline_delay_shares(flights: DataFrame, carriers: DataFrame | None = None) -> DataFrame:
     """Per (carrier code, AirlineDesc): flown ``Flights``, ``Late`` departures and their share."""
     names, keys = _names(CARRIER, carriers, "AirlineDesc")
-    parts = named_parts(
-        flown_pair_parts(flights), keys, {"Flights": F.sum("Flights"), "Late": F.sum("Late")}, names
-    )
+    if _is_summed(flights):
+        parts = named_parts(flights, keys, {"Flights": F.sum("Flights"), "Late": F.sum("Late")}, names)
+    else:
+        sums = {"Flights": F.count(F.lit(1)), "Late": F.sum(late_departure("DepartureDelay"))}
+        parts = named_parts(exclude_cancelled(flights), keys, sums, names)
     return parts.withColumn("DeparturesWithDelayPerc", ratio("Late", "Flights"))
 
 

@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours until no label changes. Rounds grow with the graph's
     diameter, which is small for route networks.
     """
-    undirected = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = edges.select("src", "dst").checkpoint(eager=True)
+    undirected = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = undirected.distinct().checkpoint(eager=True)
     labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint(eager=True)
     previous = None
@@ -93,6 +94,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> Data
     aggregation over the edges plus one small job that reads the round's largest change
     and the rank held by nodes without outgoing edges.
     """
+    edges = edges.checkpoint(eager=True)
     nodes = _nodes(edges).checkpoint(eager=True)
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
@@ -170,6 +172,7 @@ def two_leg_reach(edges: DataFrame) -> DataFrame:
     edge carries at most one row per word of its target's neighbour set rather than one
     row per pair of neighbours.
     """
+    edges = edges.select("src", "dst").checkpoint(eager=True)
     word = F.floor(F.col("dst") / 64)
     bit = F.expr("shiftleft(cast(1 as bigint), cast(pmod(dst, 64) as int))")
     direct_bits = edges.groupBy("src", word.alias("word")).agg(F.bit_or(bit).alias("mask"))

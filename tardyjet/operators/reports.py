@@ -32,6 +32,7 @@ def report_lines(
     airports: DataFrame | None = None,
 ) -> DataFrame:
     """Every row of the three rankings as a text line: ``Report, Line``."""
+    flights = metrics.flown_pair_parts(flights).checkpoint(eager=True)  # read once for all three
     punctual = metrics.airline_delay_shares(flights, carriers).select(
         F.lit(PUNCTUAL).alias("Report"), punctual_line("AirlineDesc", "DeparturesWithDelayPerc").alias("Line")
     )
@@ -54,6 +55,7 @@ def punctuality_report(
 ) -> DataFrame:
     """Top k of each report as ``Report, Rank, Line``: most punctual airlines, most
     flights to ``city``, and worst airline/destination pairs by mean arrival lateness."""
+    flights = metrics.flown_pair_parts(flights).checkpoint(eager=True)  # read once for all three
     punctual = rankings.top_punctual_airlines(flights, k, carriers).select(
         F.lit(PUNCTUAL).alias("Report"), "Rank", punctual_line("AirlineDesc", "DeparturesWithDelayPerc").alias("Line")
     )

@@ -63,7 +63,7 @@ def heavy_hitter_routes(flights: DataFrame, support: float = 0.005) -> DataFrame
     bound); only the total crosses to the driver, as one number.
     """
     rows = flights.filter(F.col(ORIGIN).isNotNull() & F.col(DEST).isNotNull())
-    routes = rows.groupBy(ORIGIN, DEST).agg(F.count(F.lit(1)).alias("ApproxFlights"))
+    routes = rows.groupBy(ORIGIN, DEST).agg(F.count(F.lit(1)).alias("ApproxFlights")).checkpoint(eager=True)
     total = routes.agg(F.sum("ApproxFlights")).first()[0] or 0
     return routes.filter(F.col("ApproxFlights") >= F.lit(support * total))
 

@@ -5,6 +5,7 @@ import contextlib
 import io
 import re
 
+from tardyjet.operators import metrics
 from tardyjet.plans import folder_queries as fq
 
 
@@ -39,8 +40,15 @@ def test_stored_table_filters_reach_the_scan(spark, sf001, tmp_path):
 
     target = str(tmp_path / "enriched")
     jobs.flight_import(spark, sf001, target)
-    plan = _plan(jobs.run_report(spark, target))
+    plan = _plan(metrics.flown_pair_parts(jobs.read_enriched(spark, target)))
     assert "PushedFilters: [Not(EqualNullSafe(IsCancelled,true))" in plan
+    # the reports share those sums instead of reading the table again
+    assert "Scan parquet" not in _plan(jobs.run_report(spark, target))
+
+
+def test_delay_rate_shuffles_once(spark, sf001):
+    plan = _plan(fq.delay_rate_by_airline(spark, sf001))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
 
 
 def test_broadcast_only_below_the_size_bound(spark):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from table_rows import assert_same_rows, duck_rows
 from tardyjet.functions.report import two_decimals
-from tardyjet.operators import metrics, rankings, reports
+from tardyjet.operators import metrics, quality, rankings, reports
 from tardyjet.plans import folder_queries as fq
+from tardyjet.sources import tables
 
 
 def _half_up(x):
@@ -97,3 +98,13 @@ def test_report_lines_match_python_formatting(spark, sf001):
         for a, p, m in pairs
     ]
     assert_same_rows([r.Line for r in got if r.Report == "worst_pairs"], expected_pairs)
+
+
+def test_validation_splits_flights_into_failing_and_passing(spark, sf001):
+    flights, carriers, airports = tables.read_flights(spark, sf001), tables.read_carriers(spark, sf001), tables.read_airports(spark, sf001)
+    failing = quality.flight_record_validation(flights, carriers, airports).drop("Reasons")
+    passing = quality.passing_flights(flights, carriers, airports)
+    assert passing.count() > 0 and failing.count() > 0
+    both = passing.unionByName(failing)
+    raw = flights.select(*both.columns)
+    assert both.exceptAll(raw).isEmpty() and raw.exceptAll(both).isEmpty()
