@@ -1,8 +1,8 @@
 """Repeated and nearly repeated lines across documents.
 
-Lines are compared by their letters only. Each distinct line gets a 96-bit SimHash of its words,
-cut into three blocks of 32 bits. Lines that differ in at most two bits agree in a whole block, so
-blocks are what lines are joined on; an edit distance then decides.
+Lines are compared by their letters only. Each distinct line is sampled: of all its runs of 12 bytes, those
+with the smallest hashes are kept. Lines that share such a run at about the same place, and are of about the
+same length, are compared by their edit distance.
 """
 
 from __future__ import annotations
@@ -14,16 +14,21 @@ from tardyjet.llm.components import components_within
 from tardyjet.llm.exact_dedup import mark_repeated
 from tardyjet.llm.storage import stored
 
-_BLOCKS = 3
-# Votes are summed four at a time, in 16 bits each of one long.
-_VOTES = 0x0001000100010001
+# Runs kept of each line. With 24 of them, two lines that differ in every tenth letter still share some.
+_SAMPLES = 24
+# Length of the runs, and the least and greatest number of bytes of the lines that they are taken from. The
+# ranges overlap by more than the lengths of like lines differ.
+_RUNS = ((8, 8, 48), (12, 40, None))
+# The low bits of a sampled run's number hold its place in the line.
+_PLACE_BITS = 20
 
 
 def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> DataFrame:
     """``(doc_id, line_no, kept, keep_doc_id, keep_line_no)``, one row per line of ``docs``.
 
-    Two lines are linked if they are the same but for case, digits, punctuation and blanks, or if they share a
-    SimHash block and their edit distance is at most ``100 - percent`` per cent of the longer one.
+    Two lines are linked if they are the same but for case, digits, punctuation and blanks, or if their edit
+    distance is at most ``100 - percent`` per cent of the longer one. The latter are found by sampled runs of
+    letters, which at 90 per cent miss few pairs; a lower ``percent`` misses more.
     Of each connected group the first line stays, by document id and line number. Lines of fewer
     than ``min_chars`` characters always stay.
 
@@ -31,19 +36,25 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> D
     that repeat an id are one document. Other columns are ignored.
     """
     lines = _lines(docs)
-    long_enough = (F.length("line") >= min_chars) & F.col("doc_id").isNotNull()
+    long_enough = (F.col("size") >= min_chars) & F.col("doc_id").isNotNull()
     places = stored(
-        lines.select("doc_id", "line_no", F.when(long_enough, F.sha1(F.col("line").cast("binary"))).alias("digest")), "line-places"
+        lines.select("doc_id", "line_no", "size", F.when(long_enough, F.sha1(F.col("line").cast("binary"))).alias("digest")), "line-places"
     )
-    place = F.struct("doc_id", "line_no")
+    place = F.struct("doc_id", "line_no", "size")
     firsts = stored(
         places.where("digest is not null").groupBy("digest").agg(F.min(place).alias("node")), "first-lines"
     )
-    blocks = F.array(*(F.struct(F.lit(i).alias("block"), F.col(f"print_{i}").alias("bits")) for i in range(_BLOCKS)))
-    prints = _fingerprints(lines.where(long_enough)).select(place.alias("node"), blocks.alias("blocks"))
-    members = prints.join(firsts, "node", "left_semi").select("node", F.explode("blocks").alias("key"))
+    # as an element of an array the line is worked out once, and not for each of its runs
+    keys = F.transform(F.array(F.col("line").cast("binary")), _sampled_runs)[0]
+    samples = lines.where(long_enough).select(place.alias("node"), keys.alias("keys"))
+    members = stored(samples.join(firsts, "node", "left_semi").select("node", F.explode("keys").alias("key")), "line-samples")
+
+    def allowed(a: Column, b: Column) -> Column:
+        return F.floor(F.greatest(a, b) * (100 - percent) / 100).cast("int")
 
     def similar(pairs: DataFrame) -> DataFrame:
+        sizes = F.col("a.size"), F.col("b.size")
+        pairs = stored(pairs.where(F.abs(sizes[0] - sizes[1]) <= allowed(*sizes)), "line-pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         name = F.concat_ws(":", "node.doc_id", "node.line_no")
         texts = lines.where(long_enough).select(place.alias("node"), "line").withColumn("name", name)
@@ -51,11 +62,8 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> D
         texts = mark_repeated(texts, ends.select(name.alias("name")), "name", times=1).where("repeated")
         texts = stored(texts.join(ends, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")), "line-texts")
         a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
-        longest = F.greatest(F.length("text_a"), F.length("text_b"))
-        allowed = F.floor(longest * (100 - percent) / 100).cast("int")
-        both = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed)
-        near = both.where(F.abs(F.length("text_a") - F.length("text_b")) <= F.col("allowed"))
-        return near.where("levenshtein(text_a, text_b, allowed) between 0 and allowed").select("a", "b")
+        both = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed(*sizes))
+        return both.where("levenshtein(text_a, text_b, allowed) between 0 and allowed").select("a", "b")
 
     groups = components_within(members, similar, "line-groups")
     keep = firsts.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("keep"))
@@ -78,29 +86,33 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line")).select(
-        "doc_id", "line_no", F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}]+", " ")).alias("line")
-    )
+    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
+    letters = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}]+", " "))
+    return lines.select("doc_id", "line_no", letters.alias("line")).withColumn("size", F.length("line"))
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """Adds up, for each bit, the words whose hash has it set; the majority decides.
+def _sampled_runs(data: Column) -> Column:
+    """Keys that like lines share: a sampled run of bytes, about how long the line is and about where the run is.
 
-    Lines of more than 32,767 words may have the fingerprint 0.
+    Lengths and places are rounded to steps that begin elsewhere for each run, so a small difference
+    parts few of the runs that two lines share.
     """
-    words = lines.select("doc_id", "line_no", F.explode(F.split("line", " ")).alias("word")).select(
-        "doc_id", "line_no", F.xxhash64("word").alias("h0"), F.xxhash64("word", F.lit(1)).alias("h1")
-    )
-    votes = [
-        F.try_sum(F.shiftrightunsigned(source, shift).bitwiseAND(F.lit(_VOTES))).alias(f"{source}_{shift}")
-        for source, shifts in (("h0", 16), ("h1", 8))
-        for shift in range(shifts)
-    ]
-    voted = words.groupBy("doc_id", "line_no").agg(F.count(F.lit(1)).alias("words"), *votes)
-    bits: list[Column] = [
-        F.coalesce(F.shiftrightunsigned(name, 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("words"), F.lit(False)).cast("long")
-        for name in voted.columns[3:]
-        for lane in range(4)
-    ]
-    prints = [sum((F.shiftleft(bit, i) for i, bit in enumerate(bits[32 * n : 32 * n + 32])), F.lit(0).cast("long")) for n in range(_BLOCKS)]
-    return voted.select("doc_id", "line_no", *(p.alias(f"print_{n}") for n, p in enumerate(prints)))
+    size = F.octet_length(data)
+    low = (1 << _PLACE_BITS) - 1
+
+    def key(run: Column) -> Column:
+        value = F.shiftright(run, _PLACE_BITS)
+        shift, offset = (F.shiftright(value, bits).bitwiseAND(F.lit(1023)) / 1024 for bits in (0, 10))
+        length = F.floor(2 * F.log2(size) + shift)
+        step = F.pow(F.lit(2.0), (length - shift) / 2) / 6
+        return F.xxhash64(value, length, F.floor(run.bitwiseAND(F.lit(low)) / step + offset))
+
+    keys = []
+    for width, least, most in _RUNS:
+        runs = F.transform(
+            F.sequence(F.lit(1), size - width + 1),
+            lambda i, width=width: F.xxhash64(F.substring(data, i, F.lit(width))).bitwiseAND(F.lit(~low)).bitwiseOR(i.bitwiseAND(F.lit(low)).cast("long")),
+        )
+        fits = (size >= least) & (size <= most if most else F.lit(True))
+        keys.append(F.when(fits, F.transform(F.slice(F.sort_array(runs), 1, _SAMPLES), key)).otherwise(F.array().cast("array<bigint>")))
+    return F.array_distinct(F.concat(*keys))

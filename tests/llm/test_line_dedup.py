@@ -53,6 +53,46 @@ def test_changed_lines_are_found_by_their_blocks(spark):
     assert len(gone) >= 30
 
 
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _changed(rng, line, edits):
+    letters = list(line)
+    for _ in range(edits):
+        i = rng.randrange(len(letters))
+        letters[i : i + 1] = rng.choice([["q"], ["q", letters[i]], []])
+    return "".join(letters)
+
+
+def test_changed_lines_of_ordinary_length_are_found(spark):
+    # made-up lines of 8 to 30 words; one word is replaced, or letters anywhere up to a tenth of the line
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(500)]
+    rows, near = [], set()
+    for i in range(400):
+        line = rng.choices(words, k=rng.randint(8, 30))
+        text = " ".join(line)
+        if i % 2:
+            line[rng.randrange(len(line))] = rng.choice(words)
+            other = " ".join(line)
+        else:
+            other = _changed(rng, text, len(text) // 10)
+        rows += [(i, text), (1000 + i, other)]
+        a, b = (" ".join(x.split()) for x in (text, other))
+        if _distance(a, b) <= max(len(a), len(b)) // 10:
+            near.add((1000 + i, i))
+    gone = {(r.doc_id, r.keep_doc_id) for r in repeated_lines(_table(spark, rows)).collect() if not r.kept}
+    assert len(near) > 300
+    assert gone <= near
+    assert len(gone) >= 0.98 * len(near), (len(gone), len(near))
+
+
 def test_no_rows(spark):
     assert repeated_lines(_table(spark, [])).count() == 0
     assert drop_repeated_lines(_table(spark, [])).count() == 0
