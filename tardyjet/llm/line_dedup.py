@@ -1,6 +1,6 @@
 """Repeated and nearly repeated lines across documents.
 
-Lines are compared by their letters only. Each distinct line is sampled: of all its runs of 12 bytes, those
+Lines are compared by their letters only, if they have any. Each distinct line is sampled: of all its runs of 12 bytes, those
 with the smallest hashes are kept. Lines that share such a run at about the same place, and are of about the
 same length, are compared by their edit distance.
 """
@@ -30,15 +30,17 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> D
     distance is at most ``100 - percent`` per cent of the longer one. The latter are found by sampled runs of
     letters, which at 90 per cent miss few pairs; a lower ``percent`` misses more.
     Of each connected group the first line stays, by document id and line number. Lines of fewer
-    than ``min_chars`` characters always stay.
+    than ``min_chars`` letters and blanks are only linked with the same line, and so are lines without a
+    letter, whose digits and punctuation count. Blank lines always stay.
 
     A null text has no lines. Lines without a document id stay and are linked with nothing. Rows
     that repeat an id are one document. Other columns are ignored.
     """
     lines = _lines(docs)
+    comparable = (F.col("line") != "") & F.col("doc_id").isNotNull()
     long_enough = (F.col("size") >= min_chars) & F.col("doc_id").isNotNull()
     places = stored(
-        lines.select("doc_id", "line_no", "size", F.when(long_enough, F.sha1(F.col("line").cast("binary"))).alias("digest")), "line-places"
+        lines.select("doc_id", "line_no", "size", F.when(comparable, F.sha1(F.col("line").cast("binary"))).alias("digest")), "line-places"
     )
     place = F.struct("doc_id", "line_no", "size")
     firsts = stored(
@@ -88,7 +90,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20)
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
     letters = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}]+", " "))
-    return lines.select("doc_id", "line_no", letters.alias("line")).withColumn("size", F.length("line"))
+    # a line without letters stands for itself
+    line = F.when(letters != "", letters).otherwise(F.regexp_replace("line", r"^\s+|\s+$", ""))
+    return lines.select("doc_id", "line_no", line.alias("line"), F.length(letters).alias("size"))
 
 
 def _sampled_runs(data: Column) -> Column:

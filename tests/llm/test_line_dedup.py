@@ -25,7 +25,7 @@ def test_first_line_of_each_group_stays(spark):
     found = repeated_lines(_table(spark, ROWS)).collect()
     assert len(found) == sum(len(t.split("\n")) for _, t in ROWS if t is not None)
     gone = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in found if not r.kept}
-    assert gone == {(2, 0): (1, 1), (3, 0): (1, 1), (6, 1): (6, 0)}
+    assert gone == {(2, 0): (1, 1), (2, 2): (1, 2), (3, 0): (1, 1), (6, 1): (6, 0)}
     assert all((r.keep_doc_id, r.keep_line_no) == (r.doc_id, r.line_no) for r in found if r.kept)
 
 
@@ -35,7 +35,7 @@ def test_texts_without_repeated_lines(spark):
     assert left.columns == docs.columns
     assert {r.doc_id: r.text for r in left.collect()} == {
         1: ROWS[0][1],
-        2: "second text says something else entirely\nshort",
+        2: "second text says something else entirely",
         3: "\nthird text is about mountains and rivers",
         4: None,
         5: "",
@@ -44,6 +44,14 @@ def test_texts_without_repeated_lines(spark):
     }
 
 
+def test_short_equal_lines_go(spark):
+    # made-up texts
+    texts = ["All rights reserved.\n\n版权所有\n12.50\n-----", "ALL RIGHTS RESERVED\n \n版权所有。\n12.51\n-----", "all rights deserved"]
+    found = repeated_lines(_table(spark, list(enumerate(texts)))).collect()
+    gone = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in found if not r.kept}
+    assert gone == {(1, 0): (0, 0), (1, 2): (0, 2), (1, 4): (0, 4)}
+
+
 def test_changed_lines_are_found_by_their_blocks(spark):
     rng = random.Random(1)
     lines = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(150)) for _ in range(60)]
