@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tardyjet.llm.exact_dedup import exact_duplicates
 from tardyjet.llm.language_id import fit_language_id, language_of
+from tardyjet.llm.licence_scan import MENTIONS, NOTICES, Template, scan_licences
 from tardyjet.llm.line_dedup import repeated_lines
 from tardyjet.llm.metric_search import top_inner_products
 from tardyjet.llm.ngram_join import near_duplicates
@@ -99,3 +100,30 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Four distinct segmentations of every document into vocabulary pieces."""
     return sampled_segmentations(_table(spark, folder, "documents"))
+
+
+def licences_of(docs: DataFrame) -> DataFrame:
+    """Per document: its words, plain mentions of licences, and the labels of all licences found."""
+    # a mention may share its label with a notice, so mentions are marked while they are looked for
+    mentions = tuple(Template(f"mention:{t.label}", t.wording, t.key_phrases) for t in MENTIONS)
+    mentioned = F.filter("found", lambda x: x["label"].startswith("mention:"))
+
+    def joined(entries: Column) -> Column:
+        names = F.transform(entries, lambda x: F.regexp_replace(x["label"], "^mention:", ""))
+        return F.array_join(F.array_sort(F.array_distinct(names)), ",")
+
+    return scan_licences(docs, mentions + NOTICES).select(
+        "doc_id",
+        "n_words",
+        F.aggregate(mentioned, F.lit(0).cast("long"), lambda n, x: n + x["places"]).alias("n_base"),
+        F.array_min(mentioned["first_word"]).alias("first_word"),
+        F.array_max(mentioned["last_word"]).alias("last_word"),
+        joined(mentioned).alias("base_labels"),
+        joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licences_of(_table(spark, folder, "documents"))
