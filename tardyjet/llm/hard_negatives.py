@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +100,15 @@ def hard_negatives(
 
     def blocks_of(rows: DataFrame, size: int, total: int, purpose: str) -> DataFrame:
         ordered = rows.repartitionByRange(max(1, total // (4 * size)), "place", "vec_id").sortWithinPartitions("place", "vec_id")
-        return stored(ordered.select("vec_id", "label", "vector").mapInArrow(_cut(size, width), _BLOCK_DDL), purpose)
+        in_part = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        ordered = stored(ordered.select("vec_id", "label", "vector", F.spark_partition_id().alias("part"), in_part.alias("at")), "negatives-order")
+        # blocks run on across the parts, whatever their number
+        earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+        offsets = offsets.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+        block = F.floor((F.col("offset") + F.col("at")) / size).alias("block")
+        numbered = ordered.join(F.broadcast(offsets), "part").select(block, "vec_id", "label", "vector")  # one offset per part
+        return stored(numbered.groupBy("block").applyInArrow(lambda rows: _block_of(rows, width), _BLOCK_DDL), purpose)
 
     blocks = blocks_of(placed, BLOCK_ROWS, count, "negatives-blocks")
     groups = blocks_of(placed.where("is_anchor"), ANCHOR_ROWS, anchors, "negatives-anchors")
@@ -147,36 +154,21 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def _cut(size: int, width: int):
-    """Cuts the rows of a task, as they come, into blocks of ``size``."""
-
-    def block_of(number: int, rows: pa.Table) -> pa.RecordBatch:
-        ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-        vectors = _matrix(rows["vector"].combine_chunks(), width)
-        row = {
-            "block": (TaskContext.get().partitionId() << 32) + number,
-            "ids": ids.tobytes(),
-            "labels": labels.tobytes(),
-            "vectors": vectors.tobytes(),
-            "low": vectors.min(axis=0).tolist(),
-            "high": vectors.max(axis=0).tolist(),
-            "label_low": int(labels.min()),
-            "label_high": int(labels.max()),
-        }
-        return pa.RecordBatch.from_pylist([row])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, number = None, 0
-        for batch in batches:
-            part = pa.Table.from_batches([batch])
-            held = part if held is None else pa.concat_tables([held, part])
-            while len(held) >= size:
-                yield block_of(number, held[:size])
-                held, number = held[size:], number + 1
-        if held is not None and len(held):
-            yield block_of(number, held)
-
-    return run
+def _block_of(rows: pa.Table, width: int) -> pa.Table:
+    """The rows of a block as one row, with the bounds of their values."""
+    ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
+    vectors = _matrix(rows["vector"].combine_chunks(), width)
+    row = {
+        "block": rows["block"][0].as_py(),
+        "ids": ids.tobytes(),
+        "labels": labels.tobytes(),
+        "vectors": vectors.tobytes(),
+        "low": vectors.min(axis=0).tolist(),
+        "high": vectors.max(axis=0).tolist(),
+        "label_low": int(labels.min()),
+        "label_high": int(labels.max()),
+    }
+    return pa.Table.from_pylist([row])
 
 
 class _Search:
