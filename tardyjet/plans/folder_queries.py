@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables.
 
-Each function takes a session and the folder holding ``flight_records``,
+Each function takes a session and the folder holding ``flight_records``, ``flight_schedule``,
 ``carrier_lookup``, ``airport_lookup`` and ``landing_lines`` and returns a lazy
 DataFrame (jobs that must store something first do so, then return what they stored).
 They are thin: the work lives in ``tardyjet.operators``.
@@ -12,8 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardyjet.functions.measures import is_flown
-from tardyjet.operators import analytics, enrich, metrics, models, network, quality, rankings, reports, sketches
-from tardyjet.plans import jobs, stores
+from tardyjet.operators import (
+    analytics,
+    corrections,
+    enrich,
+    metrics,
+    models,
+    network,
+    quality,
+    rankings,
+    reports,
+    schedule,
+    sketches,
+)
+from tardyjet.plans import jobs, matched_buckets, stores
 from tardyjet.session import new_work_dir
 from tardyjet.sources import landing, tables
 from tardyjet.streaming import jobs as streams
@@ -210,6 +222,44 @@ def flight_record_validation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.flight_record_validation(tables.read_flights(spark, folder), carriers, airports)
 
 
+# --- schedule and corrections -----------------------------------------------------------------
+
+
+def _schedule_and_flights(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tables.read_schedule(spark, folder), tables.read_flights(spark, folder)
+
+
+def schedule_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule.schedule_reconciliation(*_schedule_and_flights(spark, folder))
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule.missed_connections(*_schedule_and_flights(spark, folder))
+
+
+def route_service_periods(spark: SparkSession, folder: str, max_gap_days: int = 30) -> DataFrame:
+    return schedule.route_service_periods(tables.read_flights(spark, folder), max_gap_days)
+
+
+def published_figures_restatement(spark: SparkSession, folder: str, grace_days: int = 14) -> DataFrame:
+    return corrections.published_figures_restatement(tables.read_flights(spark, folder), grace_days)
+
+
+def _flights_with_plans(spark: SparkSession, folder: str) -> DataFrame:
+    planned, flights = _schedule_and_flights(spark, folder)
+    return matched_buckets.flights_with_plans(spark, flights, planned, new_work_dir(spark, "flights-with-plans"))
+
+
+def departure_hour_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores flights and schedule in matching buckets, then reports by planned departure hour."""
+    return schedule.departure_hour_punctuality(_flights_with_plans(spark, folder))
+
+
+def delay_per_mile_by_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores flights and schedule in matching buckets, then reports lateness per mile."""
+    return schedule.delay_per_mile_by_airline(_flights_with_plans(spark, folder))
+
+
 # --- delivered files and stores ------------------------------------------------------------
 
 

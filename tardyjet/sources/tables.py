@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 FLIGHT_RECORDS = "flight_records"
+FLIGHT_SCHEDULE = "flight_schedule"
 CARRIER_LOOKUP = "carrier_lookup"
 AIRPORT_LOOKUP = "airport_lookup"
 LANDING_LINES = "landing_lines"
@@ -29,6 +30,11 @@ def read_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FLIGHT_RECORDS)
 
 
+def read_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Published plan: one row per planned flight, some listed more than once."""
+    return read_table(spark, folder, FLIGHT_SCHEDULE)
+
+
 def read_carriers(spark: SparkSession, folder: str) -> DataFrame:
     """Carrier lookup: ``code bigint, description string``."""
     return read_table(spark, folder, CARRIER_LOOKUP)

@@ -4,7 +4,7 @@ import math
 import os
 from collections import Counter
 
-TABLES = ["flight_records", "carrier_lookup", "airport_lookup", "landing_lines"]
+TABLES = ["flight_records", "flight_schedule", "carrier_lookup", "airport_lookup", "landing_lines"]
 
 
 def data_dir(scale: str) -> str:
