@@ -25,7 +25,7 @@ from tardyjet.operators import (
     schedule,
     sketches,
 )
-from tardyjet.plans import jobs, matched_buckets, stores
+from tardyjet.plans import daily_mart, jobs, matched_buckets, stores, version_history
 from tardyjet.session import new_work_dir
 from tardyjet.sources import landing, tables
 from tardyjet.streaming import jobs as streams
@@ -311,6 +311,20 @@ def flight_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
     return stores.flight_revision_merge(spark, tables.read_flights(spark, folder), new_work_dir(spark, "current"))
 
 
+def daily_punctuality_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings a fresh daily mart up to date with every delivery, some files at a time, and returns it."""
+    path = new_work_dir(spark, "daily-mart")
+    daily_mart.load_waiting_deliveries(spark, tables.read_flights(spark, folder), path)
+    return daily_mart.read_daily_mart(spark, path)
+
+
+def flight_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores every version of each delivered flight in a fresh history and returns it."""
+    path = new_work_dir(spark, "version-history")
+    version_history.extend_version_history(spark, tables.read_flights(spark, folder), path)
+    return version_history.read_version_history(spark, path)
+
+
 def lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Takes fresh lookup snapshots from the folder into a new snapshot folder."""
     return stores.lookup_refresh(spark, folder, new_work_dir(spark, "lookups"))

@@ -112,6 +112,11 @@ def write_parquet_atomic(
     except BaseException:
         _delete(spark, staging)
         raise
+    swap_in(spark, staging, target)
+
+
+def swap_in(spark: SparkSession, staging: str, target: str) -> None:
+    """Puts a finished staging folder in the place of ``target``, which goes once the new one is there."""
     retired = None
     if path_exists(spark, target):
         retired = _retired(target, "retired")
