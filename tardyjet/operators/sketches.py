@@ -7,6 +7,8 @@ sketches are shuffled, however many rows one carrier or airport holds.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,3 +88,34 @@ def sampled_delay_rate(flights: DataFrame, fraction: float = 0.1, seed: int = 7)
         share.alias("EstimatedShare"),
         F.sqrt(share * (1 - share) / F.col("SampledFlights")).alias("StdError"),
     )
+
+
+def airline_route_overlap_sketch(normalized: DataFrame, min_similarity: float = 0.05, tolerance: float = 0.02) -> DataFrame:
+    """Pairs of carriers that fly similar sets of directed routes: ``AirlineA < AirlineB, ApproxJaccard``.
+
+    Similarity is the number of routes that both fly over the number that either flies. Reported values are
+    within ``tolerance`` of it, and exact for carriers with fewer routes than a sketch holds.
+
+    Each carrier's routes are condensed twice. MinHash values, the smallest hash in each of many bins, find
+    the pairs: carriers meet only where they agree in one, which two that are as similar as ``min_similarity``
+    miss about once in ten million pairs. Theta sketches then measure the pairs that met.
+    """
+    route = ["ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"]
+    flown = F.col("OP_CARRIER_AIRLINE_ID").isNotNull() & (F.col(route[0]) != F.col(route[1]))
+    routes = normalized.where(flown).select(F.col("OP_CARRIER_AIRLINE_ID").alias("airline"), F.xxhash64(*route).alias("route")).distinct()
+
+    rounds, bins = 8, math.ceil(4 / (min_similarity + tolerance))
+    hashes = routes.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds)))).withColumn("hash", F.xxhash64("round", "route"))
+    band = ["round", F.pmod("hash", F.lit(bins)).alias("bin")]
+    least = hashes.groupBy("airline", *band).agg(F.min("hash").alias("least"))
+    left, right = (least.select("round", "bin", "least", F.col("airline").alias(name)) for name in ("AirlineA", "AirlineB"))
+    pairs = left.join(right, ["round", "bin", "least"]).where("AirlineA < AirlineB").select("AirlineA", "AirlineB").distinct()
+
+    # six standard deviations of the estimate stay within the tolerance
+    size = math.ceil(math.log2((6 * 0.5 / tolerance) ** 2))
+    sketches = routes.groupBy("airline").agg(F.theta_sketch_agg("route", size).alias("sketch"))
+    for name in ("AirlineA", "AirlineB"):
+        pairs = pairs.join(sketches.select(F.col("airline").alias(name), F.col("sketch").alias(f"of{name}")), name)
+    both = F.theta_sketch_estimate(F.theta_intersection("ofAirlineA", "ofAirlineB"))
+    either = F.theta_sketch_estimate(F.theta_union("ofAirlineA", "ofAirlineB", size))
+    return pairs.select("AirlineA", "AirlineB", (both / either).alias("ApproxJaccard")).where(F.col("ApproxJaccard") >= min_similarity)

@@ -413,6 +413,10 @@ def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_delay_percentiles(_normalized(spark, folder))
 
 
+def airline_route_overlap_sketch(spark: SparkSession, folder: str, min_similarity: float = 0.05) -> DataFrame:
+    return sketches.airline_route_overlap_sketch(_normalized(spark, folder), min_similarity)
+
+
 def heavy_hitter_routes(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitter_routes(_normalized(spark, folder))
 
