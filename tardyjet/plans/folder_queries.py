@@ -29,6 +29,7 @@ from tardyjet.plans import daily_mart, jobs, matched_buckets, stores, version_hi
 from tardyjet.session import new_work_dir
 from tardyjet.sources import landing, tables
 from tardyjet.streaming import jobs as streams
+from tardyjet.streaming import missing_flights
 
 
 def _normalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +373,14 @@ def streaming_revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return stores.read_current(spark, table)
 
 
+def streaming_missing_flights(spark: SparkSession, folder: str, lateness_days: int = 45) -> DataFrame:
+    """Watches schedule and records until both have come and returns the flights reported as missing."""
+    table, checkpoint = _stream_dirs(spark, "stream-missing")
+    planned = streams.read_flight_stream(spark, folder, "flight_schedule*.parquet")
+    missing_flights.streaming_missing_flights(planned, streams.read_flight_stream(spark, folder), table, checkpoint, lateness_days)
+    return missing_flights.read_missing_flights(spark, table)
+
+
 # --- route network ---------------------------------------------------------------------------
 
 

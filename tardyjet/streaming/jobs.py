@@ -38,7 +38,7 @@ def read_flight_stream(
     return reader.parquet(path)
 
 
-def _run(writer, until_done: bool) -> StreamingQuery:
+def run_stream(writer, until_done: bool) -> StreamingQuery:
     if until_done:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -65,7 +65,7 @@ def streaming_flight_enrichment(
     """
     enriched = enrich_flights(stream, carriers, airports)
     writer = enriched.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), until_done)
+    return run_stream(writer.outputMode("append"), until_done)
 
 
 def streaming_dedup(
@@ -87,7 +87,7 @@ def streaming_dedup(
             rows = rows.join(known, [rows[c].eqNullSafe(known[c]) for c in RAW_COLUMNS], "left_anti")
         rows.write.mode("append").partitionBy("landed_on").parquet(sink)
 
-    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_new), until_done)
+    return run_stream(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_new), until_done)
 
 
 # --- upserted tables ------------------------------------------------------------------------
@@ -128,7 +128,7 @@ def streaming_airline_delay_rate(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert_by_key(table, ["OP_CARRIER_AIRLINE_ID"]))
     )
-    return _run(writer, until_done)
+    return run_stream(writer, until_done)
 
 
 def daily_counts_stream(stream: DataFrame, lateness_days: int = 45) -> DataFrame:
@@ -187,7 +187,7 @@ def streaming_daily_counts(
         store.append_parquet(closed, closed_table)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer, until_done)
+    return run_stream(writer, until_done)
 
 
 def streaming_revision_upsert(stream: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
@@ -202,4 +202,4 @@ def streaming_revision_upsert(stream: DataFrame, table: str, checkpoint: str, un
         merge_into_current(batch.sparkSession, batch, table)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer, until_done)
+    return run_stream(writer, until_done)
