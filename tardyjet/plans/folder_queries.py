@@ -119,6 +119,11 @@ def flight_import(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_enriched(spark, result.target)
 
 
+def stored_flights_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports into a fresh store, then reloads the stored flights for analysis."""
+    return jobs.read_enriched(spark, jobs.flight_import(spark, folder, new_work_dir(spark, "enriched")).target)
+
+
 def punctuality_report(spark: SparkSession, folder: str, k: int = 3, city: str = "New York") -> DataFrame:
     """Imports into a fresh store, then prints and returns the reports on the stored table."""
     return jobs.import_and_report(spark, folder, new_work_dir(spark, "enriched"), k=k, city=city, show=True)

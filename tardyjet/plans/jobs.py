@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardyjet.operators.enrich import ENRICHED_COLUMNS, enrich_flights
+from tardyjet.operators.enrich import enrich_flights
 from tardyjet.operators.reports import format_report, punctuality_report
+from tardyjet.plans.stores import ENRICHED_SCHEMA
 from tardyjet.sources import csv_files, store, tables
 
 
@@ -75,8 +76,17 @@ def flight_import_csv(
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    """The stored enriched flights, with the columns of ``ENRICHED_COLUMNS``; a missing one is an error."""
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    """The stored enriched flights, bound by name to the declared columns and types.
+
+    Names match whatever their case or place, and other stored columns are left out. A declared column
+    that the stored table lacks is an error that names it.
+    """
+    stored = spark.read.parquet(path)
+    names = {name.lower(): name for name in stored.columns}
+    missing = [f.name for f in ENRICHED_SCHEMA if f.name.lower() not in names]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return stored.select(*[F.col(names[f.name.lower()]).cast(f.dataType).alias(f.name) for f in ENRICHED_SCHEMA])
 
 
 def run_report(spark: SparkSession, enriched_path: str, k: int = 3, city: str = "New York") -> DataFrame:

@@ -33,6 +33,16 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV file or folder with a header row, each column typed from its values in a pass of its own.
+
+    The unnamed last column that a comma at the end of every line makes is left out.
+    """
+    df = spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(path)
+    last = f"_c{len(df.columns) - 1}"
+    return df.drop(last) if df.columns[-1] == last else df
+
+
 def _typed(col: str, kind: str):
     c = F.trim(F.col(col))
     if kind == "timestamp_ntz":

@@ -52,3 +52,14 @@ def test_import_keeps_unknown_codes_and_reports_follow_the_stored_rows(spark, wr
     assert "Ninth Wave: NW to Port Moss, QQ: Pier: 8.00 min (avg)" in lines
     with pytest.raises(Exception, match="exists"):
         jobs.flight_import_csv(spark, flights, carriers, airports, target)
+
+
+def test_lookups_and_flights_read_with_inferred_types(spark, tmp_path):
+    # Made-up files as they are delivered.
+    (tmp_path / "lookup.csv").write_text('Code,Description\n"19930","Alaska ""AS"", Inc."\n"20000",\n')
+    (tmp_path / "flights.csv").write_text('"FL_DATE","OP_CARRIER_FL_NUM","DEP_DELAY",\n2026-01-02,"7",1.50,\n2026-01-03,"8",,\n')
+    lookup = csv_files.read_csv_inferred(spark, str(tmp_path / "lookup.csv"))
+    assert lookup.dtypes == [("Code", "int"), ("Description", "string")]
+    assert [tuple(r) for r in lookup.collect()] == [(19930, 'Alaska "AS", Inc.'), (20000, None)]
+    flights = csv_files.read_csv_inferred(spark, str(tmp_path / "flights.csv"))
+    assert flights.dtypes == [("FL_DATE", "date"), ("OP_CARRIER_FL_NUM", "int"), ("DEP_DELAY", "double")]

@@ -65,6 +65,17 @@ SCHEMAS = {
     "approx_distinct_routes": "OP_CARRIER_AIRLINE_ID bigint, ApproxRoutes double",
     "approx_distinct_flight_numbers": "ORIGIN_AIRPORT_ID bigint, ApproxFlightNumbers double",
     "approx_delay_percentiles": "OP_CARRIER_AIRLINE_ID bigint, N bigint, P50 int, P90 int, P99 int",
+    "stored_flights_reload": ENRICHED,
+    "schedule_reconciliation": "fl_date timestamp_ntz, op_carrier_airline_id bigint, op_carrier_fl_num int, origin_airport_id bigint, dest_airport_id bigint, Status string, Records bigint",
+    "missed_connections": "OP_CARRIER_AIRLINE_ID bigint, AIRPORT_ID bigint, Connections bigint, Missed bigint, MissedShare double",
+    "route_service_periods": "OP_CARRIER_AIRLINE_ID bigint, ORIGIN_AIRPORT_ID bigint, DEST_AIRPORT_ID bigint, Period int, FirstDate date, LastDate date, FlownDays bigint, Flights bigint",
+    "published_figures_restatement": "Month date, OP_CARRIER_AIRLINE_ID bigint, PublishedFlights bigint, PublishedLateShare double, RevisedFlights bigint, RevisedLateShare double, Change double",
+    "departure_hour_punctuality": "ORIGIN_AIRPORT_ID bigint, Hour int, Flights bigint, LateShare double, MeanLateness double",
+    "delay_per_mile_by_airline": "OP_CARRIER_AIRLINE_ID bigint, Flights bigint, Miles double, LatenessMinutes bigint, DelayPerMile double",
+    "daily_punctuality_mart": "FL_DATE timestamp_ntz, OP_CARRIER_AIRLINE_ID bigint, Flights bigint, Cancelled bigint, LateDepartures bigint, LatenessMinutes bigint",
+    "flight_version_history": "fl_date timestamp_ntz, op_carrier_airline_id bigint, op_carrier_fl_num int, origin_airport_id bigint, Version int, dest_airport_id bigint, dest_city_name string, dep_delay double, arr_delay double, cancelled double, ValidFrom timestamp, ValidTo timestamp",
+    "streaming_missing_flights": "fl_date timestamp_ntz, op_carrier_airline_id bigint, op_carrier_fl_num int, origin_airport_id bigint, dest_airport_id bigint, DueBy timestamp",
+    "airline_route_overlap_sketch": "AirlineA bigint, AirlineB bigint, ApproxJaccard double",
     "heavy_hitter_routes": "ORIGIN_AIRPORT_ID bigint, DEST_AIRPORT_ID bigint, ApproxFlights bigint",
 }
 

@@ -206,3 +206,17 @@ def test_merge_stopped_between_moves_ends_the_same_when_run_again(spark, scratch
             stores.merge_into_current(spark, flights(2), path)
     merged = stores.flight_revision_merge(spark, flights(2), path)
     assert_same_rows(rows_of_spark(merged), rows_of_spark(flights(2)))
+
+
+def test_reload_binds_stored_columns_by_name(spark, scratch):
+    # Made-up stored tables: other order, case and types, and one column too many or too few.
+    enriched = fq.flight_enrichment(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    shuffled = enriched.select(*reversed(enriched.columns)).withColumnRenamed("AirlineDesc", "airlinedesc")
+    shuffled = shuffled.withColumns({"ArrivalDelay": F.col("ArrivalDelay").cast("long"), "extra": F.lit(1)})
+    shuffled.write.parquet(f"{scratch}/shuffled")
+    reloaded = jobs.read_enriched(spark, f"{scratch}/shuffled")
+    assert reloaded.dtypes == enriched.dtypes
+    assert_same_rows(rows_of_spark(reloaded), rows_of_spark(enriched))
+    enriched.drop("DestAirportDesc").write.parquet(f"{scratch}/short")
+    with pytest.raises(ValueError, match="DestAirportDesc"):
+        jobs.read_enriched(spark, f"{scratch}/short")
