@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardyjet.llm.exact_dedup import drop_exact_duplicates
-from tardyjet.llm.language_id import UNKNOWN, fit_language_id, language_of
+from tardyjet.llm.language_id import UNKNOWN, fit_language_id, has_letter, language_of
 from tardyjet.llm.ngram_join import drop_near_duplicates
 from tardyjet.llm.packing import pack_documents
 from tardyjet.llm.storage import stored
@@ -19,28 +19,41 @@ from tardyjet.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language is found: those without text or without a letter."""
-    found = language_of(F.col("text"), fit_language_id(docs))
-    return docs.where(found.getField("lang") != UNKNOWN)
+    """Drops documents that are in no language: those without text or without a letter.
+
+    The languages are learned from ``lang`` where it is given. If no document has one, letters decide alone.
+    """
+    model = fit_language_id(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    return docs.where(language_of(F.col("text"), model).getField("lang") != UNKNOWN)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not."""
+    """Drops documents that are more likely toxic than not; without labels all stay, as do null texts."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one of all documents whose texts are equal but for the case of A-Z; null counts as empty."""
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80 % of its five-word shingles."""
+    """Keeps one document of each group that shares 80 % of its five-word shingles.
+
+    Documents without words are in no group and stay.
+    """
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs)
+    """The documents' tokens in training sequences, a row per piece with its place and its token ids.
+
+    A document without text is its closing token alone.
+    """
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
