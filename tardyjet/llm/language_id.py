@@ -8,7 +8,6 @@ matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ UNKNOWN = "und"
 # Texts are described this many at a time, which bounds the dense matrix of their n-grams.
 _ROWS = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
 # A-Z become a-z; digits, punctuation and blanks all become one blank.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint32)
 
@@ -100,7 +98,7 @@ def classify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarr
         scores.append(margins[np.arange(len(best)), best] / margins.sum(axis=1))
     scores = np.concatenate(scores) if scores else np.zeros(0)
     for i, text in enumerate(texts):
-        if not text.is_valid or not _LETTER.search(text.as_py()):
+        if not text.is_valid or not any(map(str.isalpha, text.as_py())):
             names[i], scores[i] = UNKNOWN, 0.0
     return names, scores
 
@@ -152,6 +150,11 @@ def _packed_spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays(arrays, names=["id", "language", "spectrum"])
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang``, the likeliest language, and ``score``, from 0 to 1.
 

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from tardyjet.session import new_work_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Writes ``df`` as Parquet below the cluster's shared folder and reads it back.
+def stored(df: DataFrame, purpose: str, options: dict | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet, with Parquet ``options``, below the cluster's shared folder and reads it back.
 
     What follows no longer depends on the work that led to ``df``: a lost executor costs no
     recomputation, and several readers share one result. The folder belongs to the job's run
     and can be removed once the job's own result has been written.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,19 +7,23 @@ scoring tasks is a short list.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tardyjet.llm.storage import stored
 from tardyjet.llm.word_hashing import distinct, mix, word_hashes
 
 FEATURE_BITS = 20
 # Words also count by their first bytes, so that inflected forms share what is learned.
 STEM_BYTES = 5
+# Stored features are written and read in groups of about this size.
+_BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -64,19 +68,17 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
             yield slots[start:end]
 
 
-def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings = FtrlSettings()) -> ToxicityModel:
-    """One weight per feature, learned example by example in a fixed shuffled order."""
+def fit_ftrl(examples: Iterable[tuple[np.ndarray, float]], settings: FtrlSettings = FtrlSettings()) -> ToxicityModel:
+    """One weight per feature, learned from one example after the other: its features and its label."""
     n, z = (np.zeros((1 << FEATURE_BITS) + 1) for _ in range(2))
     bias = 1 << FEATURE_BITS
-    shuffled = np.random.default_rng(0)
-    for _ in range(settings.epochs):
-        for i in shuffled.permutation(len(examples)):
-            used = np.append(examples[i], bias)
-            weights = _weights(n[used], z[used], settings)
-            error = _sigmoid(weights.sum()) - labels[i]
-            step = (np.sqrt(n[used] + error * error) - np.sqrt(n[used])) / settings.alpha
-            z[used] += error - step * weights
-            n[used] += error * error
+    for features, label in examples:
+        used = np.append(features, bias)
+        weights = _weights(n[used], z[used], settings)
+        error = _sigmoid(weights.sum()) - label
+        step = (np.sqrt(n[used] + error * error) - np.sqrt(n[used])) / settings.alpha
+        z[used] += error - step * weights
+        n[used] += error * error
     weights = _weights(n, z, settings)
     kept = np.flatnonzero(weights[:bias])
     return ToxicityModel(kept.astype(np.int32), weights[kept], float(weights[bias]))
@@ -116,9 +118,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learns from labelled texts: ``labels`` has an id and a label of 0 or 1.
 
-    At most ``max_examples`` labelled rows are used, picked by a hash of their id, so one task
-    can learn from them in order. Labels that are null, or whose document is missing or has no
-    text, are left out. Without any example every text counts as clean.
+    At most ``max_examples`` labelled rows are used, picked by a hash of their id. Their features are
+    stored in the order of that hash, and one task reads them once per epoch, some at a time, so its
+    memory depends neither on their number nor on their length. Labels that are null, or whose document
+    is missing or has no text, are left out. Without any example every text counts as clean.
     """
     picked = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
@@ -128,12 +131,13 @@ def fit_toxicity(
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
     examples = texts.join(F.broadcast(picked), "id").select("id", "label", "text")
-    found = (
-        examples.mapInArrow(_example_features, "id long, label double, features array<int>")
-        .groupBy(F.lit(1).alias("all"))
-        .applyInArrow(lambda table: _fit_table(table, settings), "feature int, weight double")
-        .toArrow()
-    )
+    features = examples.mapInArrow(_example_features, "id long, label double, features array<int>")
+    in_order = features.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "label").select("label", "features")
+    seen = stored(in_order, "toxicity-examples", {"parquet.block.size": _BLOCK_BYTES})
+    epochs = seen
+    for _ in range(settings.epochs - 1):
+        epochs = epochs.unionAll(seen)
+    found = epochs.coalesce(1).mapInArrow(_learn(settings), "feature int, weight double").toArrow()
     features, weights = found["feature"].to_numpy(), found["weight"].to_numpy()
     if not len(features):
         return ToxicityModel(features, weights, -35.0)
@@ -147,16 +151,17 @@ def _example_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays(arrays, names=["id", "label", "features"])
 
 
-def _fit_table(table: pa.Table, settings: FtrlSettings) -> pa.Table:
-    table = table.sort_by([("id", "ascending"), ("label", "ascending")])
-    examples = [x.values.to_numpy() for x in table["features"]]
-    model = fit_ftrl(examples, table["label"].to_numpy(), settings)
-    return pa.table(
-        {
-            "feature": pa.array(np.append(-1, model.features), pa.int32()),  # the bias comes first
-            "weight": pa.array(np.append(model.bias, model.weights), pa.float64()),
-        }
-    )
+def _learn(settings: FtrlSettings):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = ((x.values.to_numpy(), y.as_py()) for batch in batches for y, x in zip(*batch.columns, strict=True))
+        first = next(examples, None)
+        if first is not None:
+            model = fit_ftrl(chain([first], examples), settings)
+            features = pa.array(np.append(-1, model.features), pa.int32())  # the bias comes first
+            weights = pa.array(np.append(model.bias, model.weights), pa.float64())
+            yield pa.RecordBatch.from_arrays([features, weights], names=["feature", "weight"])
+
+    return run
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:

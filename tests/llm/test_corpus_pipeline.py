@@ -37,3 +37,17 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     assert run(spark, str(tmp_path)).count() == 0
     assert [name for name, _ in corpus_pipeline.STAGES][-1] == "packing"
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
+    # made up: null, letterless, repeated and very long texts, and columns that stages use too
+    rows = [(i, _text(i), None, None, None) for i in range(30)] + [(30, None, None, None, None), (31, "½ 7 !", None, None, None)]
+    rows += [(7, _text(7), None, None, None), (32, "kara lo " * 200_000, None, None, None)]
+    _write(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr("*", "1 as id", "'x' as language", "2 as rank")
+    docs.write.parquet(f"{tmp_path}/more/documents.parquet")
+    spark.read.parquet(f"{tmp_path}/labels.parquet").write.parquet(f"{tmp_path}/more/labels.parquet")
+    for folder in (tmp_path, tmp_path / "more"):
+        pieces = run(spark, str(folder))
+        assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {*range(30), 32}
+        assert pieces.where("size(ids) <> length").count() == 0

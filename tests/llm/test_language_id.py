@@ -29,12 +29,12 @@ def test_tells_unseen_texts_apart(spark):
 
 
 def test_odd_rows(spark):
-    rows = _rows(40, 3) + [(None, "ka lo", "aa"), (50, None, "aa"), (51, "", "bb"), (52, "12 - 3!", None), (53, "lo" * 1_500_000, None), (0, "ka", "aa")]
+    rows = _rows(40, 3) + [(None, "ka lo", "aa"), (50, None, "aa"), (51, "", "bb"), (52, "12 - 3!", None), (54, "½ ² ① _", None), (53, "lo" * 1_500_000, None), (0, "ka", "aa")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 as id", "2 as language", "3 as rank")
     found = docs.select("doc_id", "text", language_of(F.col("text"), fit_language_id(docs)).alias("found")).collect()
     assert len(found) == len(rows)
     unknown = {r.doc_id for r in found if r.found.lang == UNKNOWN}
-    assert unknown == {50, 51, 52}
+    assert unknown == {50, 51, 52, 54}
     assert all(r.found.score == 0 for r in found if r.found.lang == UNKNOWN)
 
 
