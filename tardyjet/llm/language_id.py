@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardyjet.llm.storage import release_memory, releasing
+
 LENGTHS = (1, 2, 3)
 SPECTRUM_BITS = 14
 UNKNOWN = "und"
@@ -133,7 +135,7 @@ def fit_language_id(
         labelled.join(F.broadcast(picked), ["id", "language"])
         .where("text is not null")
         .select("id", "language", "text")
-        .mapInArrow(_packed_spectra, "id long, language string, spectrum binary")
+        .mapInArrow(releasing(_packed_spectra), "id long, language string, spectrum binary")
         .toArrow()
         .sort_by([("language", "ascending"), ("id", "ascending")])
     )
@@ -165,6 +167,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = classify(texts, model)
+        release_memory()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], names=["lang", "score"])
 
     return predict(text.cast("string"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tardyjet.llm.components import connected_components
-from tardyjet.llm.storage import has_bit, membership_bits, slot_of, stored
+from tardyjet.llm.storage import has_bit, membership_bits, releasing, slot_of, stored
 from tardyjet.llm.word_hashing import mix, shingle_sets
 
 # N-gram frequencies are counted in this many hashed slots: a table of fixed size that only
@@ -41,12 +41,12 @@ def near_duplicates(
     document. Rows without an id get a null component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    digests = stored(texts.mapInArrow(_digests(words), _DIGEST_SCHEMA), "ngram-digests")
+    digests = stored(texts.mapInArrow(releasing(_digests(words)), _DIGEST_SCHEMA), "ngram-digests")
     sets = digests.where("row is null").select("doc_id", "n_shingles", "set_a", "set_b")
 
     distinct_sets = sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     prefixes = (
-        texts.mapInArrow(_prefixes(words, percent, _frequencies(digests)), _PREFIX_SCHEMA)
+        texts.mapInArrow(releasing(_prefixes(words, percent, _frequencies(digests))), _PREFIX_SCHEMA)
         .join(distinct_sets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .select("doc_id", "size", F.posexplode("prefix").alias("position", "gram"))
     )
@@ -255,7 +255,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     bits = membership_bits(ends, "doc_id", _ID_SLOTS)
     sets = texts.withColumn("slot", slot_of(F.col("doc_id"), _ID_SLOTS)).mapInArrow(
-        _whole_sets(words, bits), "doc_id long, grams array<long>"
+        releasing(_whole_sets(words, bits)), "doc_id long, grams array<long>"
     )
     both = (
         pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,25 @@ def stored(df: DataFrame, purpose: str, options: dict | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Gives back what Arrow keeps of freed memory.
+
+    Spark's Python workers stay between tasks and share the executor's memory with it; after texts have
+    passed through, each would otherwise hold on to over 100 MB.
+    """
+    pa.default_memory_pool().release_unused()
+
+
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """A function over a task's batches that gives its memory back at the end."""
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return wrapped
+
+
 def slot_of(value: Column, slots: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(slots))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tardyjet.llm.storage import stored
+from tardyjet.llm.storage import release_memory, releasing, stored
 from tardyjet.llm.word_hashing import distinct, mix, word_hashes
 
 FEATURE_BITS = 20
@@ -131,13 +131,13 @@ def fit_toxicity(
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text is not null")
     examples = texts.join(F.broadcast(picked), "id").select("id", "label", "text")
-    features = examples.mapInArrow(_example_features, "id long, label double, features array<int>")
+    features = examples.mapInArrow(releasing(_example_features), "id long, label double, features array<int>")
     in_order = features.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "label").select("label", "features")
     seen = stored(in_order, "toxicity-examples", {"parquet.block.size": _BLOCK_BYTES})
     epochs = seen
     for _ in range(settings.epochs - 1):
         epochs = epochs.unionAll(seen)
-    found = epochs.coalesce(1).mapInArrow(_learn(settings), "feature int, weight double").toArrow()
+    found = epochs.coalesce(1).mapInArrow(releasing(_learn(settings)), "feature int, weight double").toArrow()
     features, weights = found["feature"].to_numpy(), found["weight"].to_numpy()
     if not len(features):
         return ToxicityModel(features, weights, -35.0)
@@ -169,6 +169,8 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(score_texts(texts, model))
+        scores = pa.array(score_texts(texts, model))
+        release_memory()
+        return scores
 
     return score(text.cast("string"))
