@@ -8,6 +8,7 @@ dominance reduction and then by best fit, and the plan is applied to all pieces
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,11 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tardyjet.llm.storage import stored
+from tardyjet.llm.storage import releasing, stored
 
 # The words whose ids each Python worker remembers.
 CACHED_WORDS = 300_000
 
+# Pieces that leave a task together, which bounds the memory that their token ids take.
+BATCH_PIECES = 2_000
+
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"
 
@@ -51,7 +55,7 @@ def pack_documents(
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
     pieces = stored(
         docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).mapInArrow(
-            _pieces(folder, capacity, end_id, with_ids), schema + ", ids array<int>" * with_ids
+            releasing(_pieces(folder, capacity, end_id, with_ids)), schema + ", ids array<int>" * with_ids
         ),
         "token-pieces",
     )
@@ -66,7 +70,7 @@ def pack_documents(
     ranked = pieces.join(counted, ["task", "length"]).withColumn("place", F.col("place") + F.col("before"))
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "place"] + ["ids"] * with_ids
     return ranked.select(*names).mapInArrow(
-        _placed(plan),
+        releasing(_placed(plan)),
         "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long" + ", ids array<int>" * with_ids,
     )
 
@@ -101,21 +105,16 @@ def _encoder(folder: str):
     """
     if folder not in _ENCODERS:
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         coding = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        _ENCODERS[folder] = (
-            coding.encode_ordinary,
-            _WordIds(coding.encode_ordinary),
-            Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")),
-        )
-    encode, words, full = _ENCODERS[folder]
+        _ENCODERS[folder] = coding.encode_ordinary, _WordIds(coding.encode_ordinary)
+    encode, words = _ENCODERS[folder]
 
     def ids_of(text: str) -> bytes:
         if _SPECIAL in text:
-            return _as_bytes(full.encode(text, add_special_tokens=False).ids)
+            return _as_bytes(_full_tokenizer(folder).encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")
         if rest and not first[-1:].isspace():
             try:
@@ -127,6 +126,14 @@ def _encoder(folder: str):
     return ids_of
 
 
+@functools.cache
+def _full_tokenizer(folder: str):
+    """The tokenizer that knows special tokens; few texts name one, so it is loaded when the first does."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def _pieces(folder: str, capacity: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, end = _encoder(folder), _as_bytes([end_id])
@@ -146,7 +153,7 @@ def _pieces(folder: str, capacity: int, end_id: int, with_ids: bool):
                     rows.append(row + (np.frombuffer(part, dtype="<i4"),) * with_ids)
                     seen[length] += 1
                     start, stop, piece = stop, stop + capacity, piece + 1
-                if len(rows) >= 20_000:
+                if len(rows) >= BATCH_PIECES:
                     yield _piece_batch(rows, names)
                     rows = []
             yield _piece_batch(rows, names)
