@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tardyjet.llm.storage import releasing, stored
 
 # The words whose ids each Python worker remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 # Pieces that leave a task together, which bounds the memory that their token ids take.
 BATCH_PIECES = 2_000
