@@ -39,7 +39,7 @@ def lookup_role(lookup: DataFrame, key: str, name: str) -> DataFrame:
 
 def attach_name(df: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
     """Left-joins one lookup role onto ``df`` by ``key``; every input row is kept."""
-    return df.join(bounded_broadcast(lookup_role(lookup, key, name)), on=key, how="left")
+    return df.join(bounded_broadcast(lookup_role(lookup, key, name), part_of=lookup), on=key, how="left")
 
 
 def attach_carrier(df: DataFrame, carriers: DataFrame, key: str = "OP_CARRIER_AIRLINE_ID") -> DataFrame:

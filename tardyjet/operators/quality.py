@@ -47,19 +47,17 @@ def known_codes(lookup: DataFrame, flag: str) -> DataFrame:
 def unknown_lookup_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Non-null codes used by flights but missing from their lookup: ``Role, Code, Flights``.
 
-    Flights are counted per code first; only those per-code counts meet the lookup.
+    The flights are read once and counted per role and code; only these counts meet the lookups.
     """
     lookups = {"carrier": carriers, "airport": airports}
-    parts = []
-    for role, column, lookup_name in _ROLES:
-        used = (
-            flights.filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("Code"))
-            .agg(F.count(F.lit(1)).alias("Flights"))
-        )
-        codes = bounded_broadcast(lookups[lookup_name].select(F.col("code").alias("Code")).distinct())
-        parts.append(used.join(codes, "Code", "left_anti").select(F.lit(role).alias("Role"), "Code", "Flights"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    codes = F.explode(F.array(*[F.struct(F.lit(role).alias("Role"), F.col(column).alias("Code")) for role, column, _ in _ROLES]))
+    used = flights.select(codes.alias("used")).select("used.*").where("Code is not null")
+    counted = used.groupBy("Role", "Code").agg(F.count(F.lit(1)).alias("Flights"))
+    for role, _, lookup_name in _ROLES:
+        lookup = lookups[lookup_name]
+        known = lookup.select(F.lit(role).alias("Role"), F.col("code").alias("Code"))
+        counted = counted.join(bounded_broadcast(known, part_of=lookup), ["Role", "Code"], "left_anti")
+    return counted
 
 
 def duplicate_lookup_codes(carriers: DataFrame, airports: DataFrame) -> DataFrame:
@@ -188,8 +186,8 @@ def late_arriving_rows(flights: DataFrame, grace_days: int = 14) -> DataFrame:
 
 def validation_reasons(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Raw flights with ``Reasons``: the rules each row breaks, in rule order (may be empty)."""
-    carrier_codes = bounded_broadcast(known_codes(carriers, "carrier_known"))
-    airport_codes = bounded_broadcast(known_codes(airports, "airport_known"))
+    carrier_codes = bounded_broadcast(known_codes(carriers, "carrier_known"), part_of=carriers)
+    airport_codes = bounded_broadcast(known_codes(airports, "airport_known"), part_of=airports)
     origin_codes = airport_codes.select(F.col("airport_known_code").alias("o_code"), F.col("airport_known").alias("o_known"))
     dest_codes = airport_codes.select(F.col("airport_known_code").alias("d_code"), F.col("airport_known").alias("d_known"))
     joined = (

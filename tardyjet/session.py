@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +52,25 @@ def _row_bytes(df: DataFrame):
     return total
 
 
+# Measured sizes by DataFrame, for as long as it is in use: a query that joins a lookup in several roles
+# measures it once, and the next query that reads the lookup measures it afresh.
+_SIZES: weakref.WeakKeyDictionary[DataFrame, dict[int, tuple[int, int]]] = weakref.WeakKeyDictionary()
+
+
+def _size(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """Rows and bytes of ``df``, counted over at most ``max_rows + 1`` rows."""
+    known = _SIZES.setdefault(df, {})
+    if max_rows not in known:
+        rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+        known[max_rows] = rows, size or 0
+    return known[max_rows]
+
+
 def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+    part_of: DataFrame | None = None,
 ) -> DataFrame:
     """Hints ``df`` for broadcast only after checking it holds at most ``max_rows`` rows
     and about ``max_bytes`` bytes.
@@ -60,7 +78,8 @@ def bounded_broadcast(
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
     table turns out to be large; in that case the DataFrame is returned unhinted and
     Catalyst plans a shuffle join (adaptive execution may still broadcast it later).
+    If ``df`` is made of rows and columns of another table, name that as ``part_of``: it is
+    measured in place of ``df``, and only once for all its parts.
     """
-    head = df.limit(max_rows + 1)
-    rows, size = head.agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
-    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
+    rows, size = _size(df if part_of is None else part_of, max_rows)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

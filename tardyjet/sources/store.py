@@ -131,16 +131,23 @@ def delete_own(spark: SparkSession, path: str) -> None:
     _delete(spark, path)
 
 
-def move_partitions(spark: SparkSession, staging: str, target: str) -> None:
+def move_partitions(spark: SparkSession, staging: str, target: str, order: list[str] | None = None) -> None:
     """Moves every ``column=value`` folder of a finished staging write into ``target``.
 
     Each move is one rename, so a partition appears in the target whole or not at all.
-    An existing partition of the same name is never overwritten.
+    An existing partition of the same name is never overwritten. ``order`` lists the
+    partitions' values in the order in which they are to appear.
     """
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
+    def place(status) -> int:
+        value = names.unescapePathName(status.getPath().getName().partition("=")[2])
+        return order.index(value) if order and value in order else 0
+
     fs, jstaging = _fs(spark, staging)
     _, jtarget = _fs(spark, target)
     fs.mkdirs(jtarget)
-    for status in fs.listStatus(jstaging):
+    for status in sorted(fs.listStatus(jstaging), key=place):
         name = status.getPath().getName()
         if not status.isDirectory() or name.startswith("_") or name.startswith("."):
             continue
