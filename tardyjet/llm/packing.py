@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardyjet.llm.storage import releasing, stored
+from tardyjet.session import bounded_broadcast
 
 # The words whose ids each Python worker remembers.
 CACHED_WORDS = 100_000
@@ -67,7 +68,8 @@ def pack_documents(
     for length, n in pieces.groupBy("length").count().collect():  # at most `capacity` rows
         counts[length] = n
     plan = plan_packing(counts, capacity)
-    ranked = pieces.join(counted, ["task", "length"]).withColumn("place", F.col("place") + F.col("before"))
+    # a row per task and length: on most corpora few enough that the pieces needn't be shuffled
+    ranked = pieces.join(bounded_broadcast(counted), ["task", "length"]).withColumn("place", F.col("place") + F.col("before"))
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "place"] + ["ids"] * with_ids
     return ranked.select(*names).mapInArrow(
         releasing(_placed(plan)),
