@@ -2,12 +2,13 @@
 
 Vectors are placed so that a larger inner product with a query means a smaller distance. They are
 divided among regions around routing vectors, and each region is an M-tree: pages of entries that
-keep their covering radius and their distance to the page above. A query visits pages from the
-nearest on. The stored distances and the triangle inequality tell which pages and entries can't
-hold a better match, without computing their distance.
+keep their covering radius and their distance to the page above. Queries visit pages in blocks, from
+the nearest page on. The stored distances and the triangle inequality tell which pages and entries
+can't hold a better match for any query of the block. What is left of a page is compared with what is
+left of the block by one matrix product.
 
-A query first searches the region it falls into. Only regions that could still improve its result
-are searched afterwards.
+A query first searches one tree of the region it falls into. Only trees of regions that could still
+improve its result are searched afterwards.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from tardyjet.llm.storage import stored
 
-# Vectors in a region, entries on a page, and queries that are searched together.
-REGION_SIZE = 8192
+# Vectors in a tree, regions at most, entries on a page, and queries that are searched together. The
+# regions' centres are sent to every task; a region that many vectors fall into has several trees.
+TREE_SIZE = 8192
+MAX_REGIONS = 256
 PAGE_SIZE = 128
 QUERY_BLOCK = 1024
 
@@ -80,43 +83,59 @@ class MetricTree:
         page.rows = page.rows[:0]
         return page
 
-    def search(self, query_id: int, query: np.ndarray, k: int, at_least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` that score ``at_least`` so much, the query's own id excluded."""
-        own = float((query**2).sum()) + self.norm_bound
-
-        def distance(rows: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(own - 2 * (self.vectors[rows] @ query), 0))
-
-        def reach(score: float) -> float:
-            return np.inf if score == -np.inf else np.sqrt(max(own - 2 * score, 0)) * (1 + _SLACK) + _SLACK
-
-        ids, scores, limit = np.zeros(0, np.int64), np.zeros(0), reach(at_least)
-        start = float(distance(np.array([self.root.centre]))[0])
-        queue = [(max(start - self.root.radius, 0), 0, start, self.root)]
-        pushed = 1
-        while queue and queue[0][0] <= limit:
-            _, _, to_query, page = heapq.heappop(queue)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, at_least: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query ids, item ids and scores of each query's best ``k`` that score ``at_least`` so much, its own id excluded."""
+        own, at_least = (queries**2).sum(axis=1) + self.norm_bound, at_least.copy()
+        limit = _reach(own, at_least)
+
+        def distances(asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(own[asking, None] - 2 * queries[asking] @ self.vectors[rows].T, 0))
+
+        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        everyone, waiting, pushed = np.arange(len(queries)), 0, 1
+        queue = [(0.0, 0.0, 0, everyone, distances(everyone, np.array([self.root.centre]))[:, 0], self.root)]
+        while queue:
+            *_, asking, away, page = heapq.heappop(queue)
+            near = away - page.radius <= limit[asking]
+            asking, away = asking[near], away[near]
             # |d(query, centre) - d(entry, centre)| bounds d(query, entry) from below
+            radii = np.array([p.radius for p in page.pages]) if page.pages else 0
+            possible = np.abs(away[:, None] - page.to_centre) - radii <= limit[asking, None]
+            entries = np.flatnonzero(possible.any(axis=0))
             if page.pages:
-                radii = np.array([p.radius for p in page.pages])
-                possible = np.flatnonzero(np.abs(to_query - page.to_centre) - radii <= limit)
-                away = distance(np.array([page.pages[i].centre for i in possible], dtype=np.int64))
-                for i, d in zip(possible.tolist(), away.tolist(), strict=True):
-                    if (bound := max(d - page.pages[i].radius, 0)) <= limit:
-                        heapq.heappush(queue, (bound, pushed, d, page.pages[i]))
-                        pushed += 1
+                below = [page.pages[i] for i in entries]
+                for part, d in zip(below, distances(asking, np.array([p.centre for p in below], np.int64)).T, strict=True):
+                    heapq.heappush(queue, (max(float(d.min()) - part.radius, 0), float(d.mean()), pushed, asking, d, part))
+                    pushed += 1
                 continue
-            rows = page.rows[np.abs(to_query - page.to_centre) <= limit]
-            found = self.vectors[rows] @ query
-            good = (found >= at_least) & (self.ids[rows] != query_id)
-            ids, scores = np.append(ids, self.ids[rows[good]]), np.append(scores, found[good])
-            if len(ids) >= k:
-                order = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[order], scores[order]
-                at_least = max(at_least, float(scores[-1]))
-                limit = reach(at_least)
-        order = np.lexsort((ids, -scores))[:k]
-        return ids[order], scores[order]
+            rows = page.rows[entries]
+            found = queries[asking] @ self.vectors[rows].T
+            q, r = np.nonzero(found >= at_least[asking, None])
+            other = self.ids[rows[r]] != query_ids[asking[q]]
+            q, r = q[other], r[other]
+            best.append((asking[q], self.ids[rows[r]], found[q, r]))
+            waiting += len(q)
+            if waiting > k * len(queries):
+                best, waiting = [_best_of(best, k, at_least)], 0
+                limit = _reach(own, at_least)
+        asked, ids, scores = _best_of(best, k, at_least)
+        return query_ids[asked], ids, scores
+
+
+def _reach(own: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The distance within which an item scores at least so much."""
+    return np.sqrt(np.maximum(own - 2 * scores, 0)) * (1 + _SLACK) + _SLACK
+
+
+def _best_of(parts: list[tuple[np.ndarray, ...]], k: int, at_least: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best ``k`` matches of each query; ``at_least`` rises to the last of them."""
+    asked, ids, scores = (np.concatenate(c) for c in zip(*parts, strict=True))
+    order = np.lexsort((ids, -scores, asked))
+    asked, ids, scores = asked[order], ids[order], scores[order]
+    rank = np.arange(len(asked)) - np.searchsorted(asked, asked)
+    last = rank == k - 1
+    at_least[asked[last]] = np.maximum(at_least[asked[last]], scores[last])
+    return asked[rank < k], ids[rank < k], scores[rank < k]
 
 
 def top_inner_products(items: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -138,59 +157,74 @@ def top_inner_products(items: DataFrame, queries: DataFrame, k: int = 20) -> Dat
         return items.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(width, queries.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0], 1)
 
-    regions = -(-count // REGION_SIZE)
+    regions = min(-(-count // TREE_SIZE), MAX_REGIONS)
     routing = _matrix(items.orderBy(F.xxhash64("vec_id"), "vec_id").limit(regions).select("vector").toArrow()["vector"], width)
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("region int, away double")
     def nearest(vectors: pa.Array) -> pa.Array:
-        return pa.array(_gaps(_matrix(vectors, width), routing, norm_bound).argmin(axis=1).astype(np.int32))
-
-    placed = items.withColumn("region", nearest("vector"))
-    # a region that many vectors fall into is divided among several trees
-    crowd = placed.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / (2 * REGION_SIZE)).alias("parts"))
+        gaps = _gaps(_matrix(vectors, width), routing, norm_bound)
+        region = gaps.argmin(axis=1)
+        away = np.sqrt(np.maximum(gaps[np.arange(len(gaps)), region], 0))
+        return pa.StructArray.from_arrays([pa.array(region, pa.int32()), pa.array(away, pa.float64())], names=["region", "away"])
+
+    placed = items.withColumn("near", nearest("vector")).select("vec_id", "vector", "near.region", "near.away")
+    crowd = stored(
+        placed.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / (2 * TREE_SIZE)).alias("parts"), F.max("away").alias("radius")),
+        "search-regions",
+    )
     trees = stored(
-        placed.join(F.broadcast(crowd), "region")
+        placed.drop("away")
+        .join(F.broadcast(crowd), "region")
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
         .groupBy("region", "part")
-        .applyInArrow(lambda t: _tree_of(t, width, norm_bound), "tree_id long, centre array<long>, radius double, tree binary"),
+        .applyInArrow(lambda t: _tree_of(t, width, norm_bound), "region int, part long, tree binary"),
         "search-trees",
     )
-    roots = trees.select("tree_id", "centre", "radius").toArrow()
-    tree_ids, centres, radii = roots["tree_id"].to_numpy(), _matrix(roots["centre"], width), roots["radius"].to_numpy()
+    filled = crowd.select("region", "radius").toArrow()  # at most MAX_REGIONS rows
+    names = filled["region"].to_numpy()
+    # rounding may make a radius too small by this much
+    centres, radii = routing[names], filled["radius"].to_numpy() + 1e-7 * np.sqrt(norm_bound)
 
-    @F.arrow_udf("array<long>")
-    def first_tree(vectors: pa.Array) -> pa.Array:
-        near = _query_distances(_matrix(vectors, width), centres, norm_bound).argmin(axis=1)
-        return pa.array([[t] for t in tree_ids[near].tolist()], pa.list_(pa.int64()))
+    @F.arrow_udf("int")
+    def own_region(vectors: pa.Array) -> pa.Array:
+        return pa.array(names[_query_distances(_matrix(vectors, width), centres, norm_bound).argmin(axis=1)], pa.int32())
 
-    @F.arrow_udf("array<long>")
-    def other_trees(vectors: pa.Array, least: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<int>")
+    def open_regions(vectors: pa.Array, least: pa.Array) -> pa.Array:
         q = _matrix(vectors, width)
-        away = _query_distances(q, centres, norm_bound)
         least = least.to_numpy(zero_copy_only=False).astype(np.float64)
-        limit = np.sqrt(np.maximum((q**2).sum(axis=1) + norm_bound - 2 * np.nan_to_num(least), 0)) * (1 + _SLACK) + _SLACK
-        open_ = (away - radii <= np.where(np.isnan(least), np.inf, limit)[:, None]) & (
-            np.arange(len(tree_ids)) != away.argmin(axis=1)[:, None]
-        )
-        return pa.array([tree_ids[row].tolist() for row in open_], pa.list_(pa.int64()))
+        limit = _reach((q**2).sum(axis=1) + norm_bound, np.where(np.isnan(least), -np.inf, least))
+        possible = _query_distances(q, centres, norm_bound) - radii <= limit[:, None]
+        return pa.array([names[row].tolist() for row in possible], pa.list_(pa.int32()))
 
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
 
     def searched(asked: DataFrame) -> DataFrame:
         grouped = (
-            asked.select(F.explode("trees").alias("tree_id"), F.struct("vec_id", "vector", "least").alias("query"))
-            .groupBy("tree_id", F.pmod(F.xxhash64("query.vec_id"), F.lit(blocks)).alias("block"))
+            asked.select("region", "part", F.struct("vec_id", "vector", "least").alias("query"))
+            .groupBy("region", "part", F.pmod(F.xxhash64("query.vec_id"), F.lit(blocks)).alias("block"))
             .agg(F.collect_list("query").alias("queries"))
         )
-        return grouped.join(trees.select("tree_id", "tree"), "tree_id").select("tree", "queries").mapInArrow(_search(k, width), kind)
+        return grouped.join(trees, ["region", "part"]).select("tree", "queries").mapInArrow(_search(k, width), kind)
 
-    nothing = F.lit(None).cast("long")
-    first = stored(searched(queries.select("vec_id", "vector", nothing.alias("least"), first_tree("vector").alias("trees"))), "search-first")
+    parts = F.broadcast(crowd.select("region", "parts"))
+    own_part = F.pmod(F.xxhash64("vec_id"), "parts")
+    homes = queries.withColumn("region", own_region("vector")).join(parts, "region").withColumn("part", own_part).drop("parts")
+    homes = stored(homes, "search-queries")
+    first = stored(searched(homes.withColumn("least", F.lit(None).cast("long"))), "search-first")
     reached = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("least"))
-    asked = queries.join(reached, "vec_id", "left").withColumn("trees", other_trees("vector", "least"))
+    home = F.struct("region", "part").alias("home")
+    others = (
+        homes.select("vec_id", "vector", home)
+        .join(reached, "vec_id", "left")
+        .withColumn("region", F.explode(open_regions("vector", "least")))
+        .join(parts, "region")
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .where(F.struct("region", "part") != F.col("home"))
+    )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        first.unionByName(searched(asked))
+        first.unionByName(searched(others))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
@@ -224,30 +258,19 @@ def _query_distances(queries: np.ndarray, centres: np.ndarray, norm_bound: float
 
 def _tree_of(table: pa.Table, width: int, norm_bound: float) -> pa.Table:
     tree = MetricTree(table["vec_id"].to_numpy(), _matrix(table["vector"], width), norm_bound)
-    name = table["region"][0].as_py() << 24 | table["part"][0].as_py()
-    centre = tree.vectors[tree.root.centre].astype(np.int64).tolist()
-    return pa.table(
-        {
-            "tree_id": pa.array([name], pa.int64()),
-            "centre": pa.array([centre], pa.list_(pa.int64())),
-            "radius": pa.array([tree.root.radius]),
-            "tree": pa.array([pickle.dumps(tree)], pa.binary()),
-        }
-    )
+    return table.select(["region", "part"]).slice(0, 1).append_column("tree", pa.array([pickle.dumps(tree)], pa.binary()))
 
 
 def _search(k: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed, asked in zip(batch.column(0), batch.column(1), strict=True):
-                tree = pickle.loads(packed.as_py())
-                asked = asked.values
-                vectors = _matrix(asked.field("vector"), width)
-                rows = [(np.zeros(0, np.int64),) * 3]
-                for query_id, query, least in zip(asked.field("vec_id").to_pylist(), vectors, asked.field("least").to_pylist(), strict=True):
-                    ids, scores = tree.search(query_id, query, k, -np.inf if least is None else least)
-                    rows.append((np.full(len(ids), query_id), ids, scores.astype(np.int64)))
-                columns = [pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)]
+                tree, asked = pickle.loads(packed.as_py()), asked.values
+                least = asked.field("least").to_numpy(zero_copy_only=False).astype(np.float64)
+                query_ids, ids, scores = tree.search(
+                    asked.field("vec_id").to_numpy(), _matrix(asked.field("vector"), width), k, np.where(np.isnan(least), -np.inf, least)
+                )
+                columns = [pa.array(query_ids), pa.array(ids), pa.array(scores.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
     return run

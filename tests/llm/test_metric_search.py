@@ -17,9 +17,10 @@ def _expected(items, queries, k):
     return rows
 
 
-@pytest.mark.parametrize("region_size", [8192, 64])
-def test_matches_all_products(spark, monkeypatch, region_size):
-    monkeypatch.setattr(metric_search, "REGION_SIZE", region_size)
+@pytest.mark.parametrize("tree_size, regions", [(8192, 256), (64, 256), (32, 3)])
+def test_matches_all_products(spark, monkeypatch, tree_size, regions):
+    monkeypatch.setattr(metric_search, "TREE_SIZE", tree_size)
+    monkeypatch.setattr(metric_search, "MAX_REGIONS", regions)
     monkeypatch.setattr(metric_search, "PAGE_SIZE", 16)
     rng = random.Random(5)
     centres = [[rng.randint(-60, 60) for _ in range(12)] for _ in range(8)]
