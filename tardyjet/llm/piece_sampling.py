@@ -7,6 +7,8 @@ sample without replacement.
 The search keeps sets of segmentations instead of single steps. Once a segmentation is found, the
 others are divided by the step at which they leave it. The best perturbed score of each of these sets
 is drawn at once, and only the set with the highest one is followed to its end.
+
+The places of all words met so far form one table of steps, so all words of a text are drawn together.
 """
 
 from __future__ import annotations
@@ -17,67 +19,76 @@ import os
 import random
 import re
 from array import array
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardyjet.llm.storage import releasing
+
 _SPACE = "▁"
 _NEVER_A_PIECE = "\ud800"  # occurs in no valid text
 _BYTE_WEIGHT = -20.0
 # A word with the blanks before it. No piece goes on over the end of one.
 _WORDS = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
-# Words of up to this many characters are remembered, as are their endings: so many of them.
+# Endings of words of up to this many characters are shared among words. Once so many places are
+# remembered, all are forgotten.
 SHORT_WORD = 48
 REMEMBERED = 300_000
-# Ids that are gathered before they are passed on.
+# Characters of the texts whose words are looked up together, and ids that are gathered before they are passed on.
+BATCH_CHARACTERS = 1 << 20
 BATCH_IDS = 1 << 20
-
-# A step is a piece taken at some place: its length, ids, log probability there, and the log
-# probability of taking another one instead.
-_length, _ids, _chance, _other = map(itemgetter, range(4))
-
-
-# A node of the lattice: log weight of all ways to go on, cumulated shares of the steps, and the steps.
-Node = tuple[float, list[float], list[tuple]]
-
-
-def _node(found: list[tuple[int, tuple[int, ...], float]], totals: list[float]) -> Node:
-    """``found`` holds the length, ids and weight of each piece, ``totals`` what follows it; likely steps come first."""
-    if len(found) == 1:
-        return found[0][2] + totals[0], [1.0], [(found[0][0], found[0][1], 0.0, -math.inf)]
-    ways = sorted(((weight + total, n, ids) for (n, ids, weight), total in zip(found, totals, strict=True)), reverse=True)
-    best = ways[0][0]
-    sizes = [math.exp(w[0] - best) for w in ways]
-    whole, rest = sum(sizes), sum(sizes[1:])
-    total, log_whole = best + math.log(whole), math.log(whole)
-    steps = [
-        (n, ids, way - total, (math.log(others) if (others := whole - size if i else rest) > 0 else -math.inf) - log_whole)
-        for i, ((way, n, ids), size) in enumerate(zip(ways, sizes, strict=True))
-    ]
-    return total, [x / whole for x in accumulate(sizes)], steps
-
-
-class _LongWord(Sequence):
-    """The nodes of a long word, made when they are asked for; only their totals are kept."""
-
-    def __init__(self, text: str, pieces: Pieces):
-        self.text, self.pieces = text, pieces
-        self.totals = array("d", bytes(8 * len(text) + 8))
-        for at in range(len(text) - 1, -1, -1):
-            self.totals[at] = self[at][0]
-
-    def __len__(self) -> int:
-        return len(self.text)
-
-    def __getitem__(self, at: int) -> Node:
-        found = self.pieces.starting(self.text, at)
-        return _node(found, [self.totals[at + f[0]] for f in found])
+# Perturbed scores of sets differ from the sets' log probabilities by less than half of this: the draws have 53 bits.
+_NOISE_RANGE = 90.0
+
+
+class _Steps(NamedTuple):
+    """The lattices of all remembered words. A place is where pieces start, a step is one of these pieces."""
+
+    # of each place: its first and last step, the first being the likeliest
+    first: np.ndarray
+    last: np.ndarray
+    # of each step: its place, that number plus the cumulated probability, log probabilities of the step and
+    # of taking another one, the place that it leads to (0 at the end of a word), and the piece
+    place: np.ndarray
+    upto: np.ndarray
+    chance: np.ndarray
+    other: np.ndarray
+    following: np.ndarray
+    piece: np.ndarray
+
+    def walk(self, places: np.ndarray, words: np.ndarray, draws: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """Steps drawn from each place to the end of its word, and the number of the word, in the order of the text."""
+        path, whose = [places[:0]], [words[:0]]
+        while len(places):
+            drawn = places + draws.random(len(places))
+            steps = self.first[places]
+            later = np.flatnonzero(drawn >= self.upto[steps])
+            steps[later] = np.minimum(np.searchsorted(self.upto, drawn[later], side="right"), self.last[places[later]])
+            path.append(steps)
+            whose.append(words)
+            places = self.following[steps]
+            unfinished = np.flatnonzero(places)
+            places, words = places[unfinished], words[unfinished]
+        words = np.concatenate(whose)
+        order = np.argsort(words, kind="stable")
+        return np.concatenate(path)[order], words[order]
+
+
+class _Words(dict):
+    """The places where the parts of each word start; unknown words are added when they are asked for."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> list[int]:
+        self[word] = places = [self.pieces.start_of(part) for part in self.pieces.parts(word)]
+        return places
 
 
 class Pieces:
@@ -100,108 +111,184 @@ class Pieces:
                 piece = model.id_to_piece(i)
                 self.known[piece] = i, -math.log(2 - model.get_score(i))
                 self.written[i] = piece.replace(_SPACE, " ").encode()
+        # neighbours within some piece; between any others every segmentation is cut
+        self.neighbours = {piece[i : i + 2] for piece in self.known for i in range(len(piece) - 1)}
         for piece in list(self.known):
             for end in range(1, len(piece)):
                 self.known.setdefault(piece[:end], None)
-        self.words: dict[str, Sequence[Node]] = {}
-        self.endings: dict[str, Node] = {}
+        # characters that are no piece are spelled as bytes, and are numbered after the pieces
+        self.size = model.get_piece_size()
+        self.spelled: list[tuple[int, ...]] = []
+        self.unknown: dict[str, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = _Words(self)
+        # place 0 is the end of a word; a place is known by the rest of the word
+        self.endings = {"": 0}
+        self.totals = array("d", [0.0])  # log weight of all ways to go on from each place
+        self.counts = array("q", [1])  # steps of each place
+        self.ways, self.following, self.pieces = array("d", [0.0]), array("q", [0]), array("q", [0])
+        self.steps: _Steps | None = None
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(self.written[i] for i in ids).decode()[1:]
 
-    def starting(self, text: str, at: int) -> list[tuple[int, tuple[int, ...], float]]:
-        """The length, ids and weight of each piece that starts here; unknown characters become bytes."""
+    def ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of numbered pieces, with unknown characters spelled out."""
+        unknown = np.flatnonzero(numbers >= self.size)
+        if not len(unknown):
+            return numbers.astype(np.int32)
+        spelled = [self.spelled[n] for n in (numbers[unknown] - self.size).tolist()]
+        sizes = np.ones(len(numbers), np.int64)
+        sizes[unknown] = list(map(len, spelled))
+        ids = np.repeat(numbers, sizes).astype(np.int32)
+        ids[ids >= self.size] = list(chain.from_iterable(spelled))
+        return ids
+
+    def starting(self, text: str, at: int) -> list[tuple[int, int, float]]:
+        """The length, number and weight of each piece that starts here; unknown characters become bytes."""
         found, known = [], self.known
         for end in range(at + 1, len(text) + 1):
             piece = known.get(text[at:end], False)
             if piece:
-                found.append((end - at, (piece[0],), piece[1]))
+                found.append((end - at, *piece))
             elif piece is False:
                 break
-        if not known.get(text[at]):
-            data = (_SPACE if text[at] == _NEVER_A_PIECE else text[at]).encode()
-            found.append((1, tuple(self.byte_ids[b] for b in data), _BYTE_WEIGHT))
+        character = text[at]
+        if not known.get(character):
+            if character not in self.unknown:
+                data = (_SPACE if character == _NEVER_A_PIECE else character).encode()
+                self.unknown[character] = self.size + len(self.spelled)
+                self.spelled.append(tuple(self.byte_ids[b] for b in data))
+            found.append((1, self.unknown[character], _BYTE_WEIGHT))
         return found
 
-    def _word(self, text: str) -> Sequence[Node]:
-        if text in self.words:
-            return self.words[text]
+    def parts(self, word: str) -> list[str]:
+        """The word, cut wherever no piece holds both neighbours."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)] if cuts else [word]
+
+    def start_of(self, text: str) -> int:
+        """The place at the start of ``text``; places that aren't known yet are added from the end on."""
+        endings, totals = self.endings, self.totals
         if len(text) > SHORT_WORD:
-            return _LongWord(text, self)
-        if len(self.endings) >= REMEMBERED:
-            self.words.clear()
-            self.endings.clear()
-        nodes: list[Node] = [(0.0, [], [])] * (len(text) + 1)
-        for at in range(len(text) - 1, -1, -1):
-            ending = text[at:]
-            if ending not in self.endings:
+            places = array("q", [0]) * (len(text) + 1)
+            for at in range(len(text) - 1, -1, -1):
                 found = self.starting(text, at)
-                self.endings[ending] = _node(found, [nodes[at + f[0]][0] for f in found])
-            nodes[at] = self.endings[ending]
-        nodes.pop()
-        self.words[text] = nodes
-        return nodes
+                places[at] = self._add([(w + totals[places[at + n]], places[at + n], piece) for n, piece, w in found])
+            return places[0]
+        new = 0
+        while text[new:] not in endings:
+            new += 1
+        for at in range(new - 1, -1, -1):
+            ways = [(w + totals[to := endings[text[at + n :]]], to, piece) for n, piece, w in self.starting(text, at)]
+            endings[text[at:]] = self._add(ways)
+        return endings[text]
+
+    def _add(self, ways: list[tuple[float, int, int]]) -> int:
+        """A new place, given the weight, the next place and the piece of each step."""
+        if len(ways) == 1:
+            total = ways[0][0]
+        else:
+            ways.sort(reverse=True)
+            best = ways[0][0]
+            total = best + math.log(sum([math.exp(w[0] - best) for w in ways]))
+        self.totals.append(total)
+        self.counts.append(len(ways))
+        for way, to, piece in ways:
+            self.ways.append(way)
+            self.following.append(to)
+            self.pieces.append(piece)
+        return len(self.totals) - 1
+
+    def _table(self) -> _Steps:
+        """The steps of all places, worked out anew if words were added."""
+        if self.steps is None or len(self.steps.first) < len(self.counts):
+            counts, totals, ways, following, pieces = (
+                np.array(c) for c in (self.counts, self.totals, self.ways, self.following, self.pieces)
+            )
+            last = np.cumsum(counts) - 1
+            first = last - counts + 1
+            place = np.repeat(np.arange(len(counts)), counts)
+            chance = ways - totals[place]
+            share = np.exp(chance)
+            # a likely step leaves little for the others, which a difference would lose
+            lesser = share.copy()
+            lesser[first] = 0
+            others = 1 - share
+            others[first] = np.add.reduceat(lesser, first)
+            with np.errstate(divide="ignore"):
+                other = np.log(others)
+            upto = np.cumsum(share)
+            upto = place + np.minimum(upto - (upto[first] - share[first])[place], 1)
+            self.steps = _Steps(first, last, place, upto, chance, other, following, pieces)
+        return self.steps
+
+    def starts(self, text: str) -> np.ndarray:
+        """The places where the parts of the text's words start."""
+        if not text:
+            return np.zeros(0, np.int64)
+        text = _SPACE + text.replace(_SPACE, _NEVER_A_PIECE).replace(" ", _SPACE)
+        return np.array(list(chain.from_iterable(map(self.words.__getitem__, _WORDS.findall(text)))))
 
     def sample(self, text: str, k: int, noise: random.Random) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` distinct segmentations: ids, log probability and inclusion score."""
-        text = (_SPACE + text.replace(_SPACE, _NEVER_A_PIECE).replace(" ", _SPACE)) if text else ""
-        words = [self._word(w) for w in _WORDS.findall(text)]
-        draws = np.random.default_rng(noise.getrandbits(64))
+        return self._drawn(self.starts(text), k, noise)
+
+    def samples(self, texts: list[str], k: int, noises: Iterable[random.Random]) -> Iterator[list[tuple[np.ndarray, float, float]]]:
+        """:meth:`sample` for several texts, whose words are looked up first."""
+        if len(self.totals) >= REMEMBERED:
+            self._forget()
+        starts = [self.starts(text) for text in texts]
+        for places, noise in zip(starts, noises, strict=True):
+            yield self._drawn(places, k, noise)
+
+    def _drawn(self, starts: np.ndarray, k: int, noise: random.Random) -> list[tuple[np.ndarray, float, float]]:
+        steps, draws = self._table(), np.random.default_rng(noise.getrandbits(64))
         # sets of segmentations: the best score in each, and the one they leave, where, and by which steps they don't
-        queue: list[tuple[float, int, list, int, tuple]] = []
-        best, path, begun, pushed, found = -math.log(draws.exponential()), _walk(words, 0, 0, noise), 0, 0, []
+        queue: list[tuple] = []
+        path, words = steps.walk(starts, np.arange(len(starts)), draws)
+        best, begun, pushed, found = -math.log(draws.exponential()), 0, 0, []
         while True:
-            chances = np.fromiter(map(_chance, path), np.float64, len(path))
-            before = np.cumsum(chances) - chances
-            found.append((path, float(chances.sum()), best))
-            sizes = before[begun:] + np.fromiter(map(_other, path[begun:]), np.float64, len(path) - begun)
-            bounds = _best_below(best, sizes, draws)
-            # no more than k further sets are ever followed
-            for i in np.argsort(-bounds, kind="stable")[: k + 1].tolist():
-                if bounds[i] > -math.inf:
-                    pushed += 1
-                    heapq.heappush(queue, (-float(bounds[i]), pushed, path, begun + i, (path[begun + i],)))
+            chances = steps.chance[path]
+            ends = np.cumsum(chances)
+            found.append((path, float(ends[-1]) if len(ends) else 0.0, best))
+            before = ends - chances
+            sizes = before[begun:] + steps.other[path[begun:]]
+            # no more than k further sets are ever followed; sets far smaller than k + 1 others can't be among them
+            if len(sizes) > k + 1:
+                least = np.partition(sizes, -k - 1)[-k - 1]
+                within = np.flatnonzero((sizes >= least - _NOISE_RANGE) & (sizes > -math.inf))
+            else:
+                within = np.flatnonzero(sizes > -math.inf)
+            bounds = _best_below(best, sizes[within], draws)
+            for i in np.argsort(-bounds)[: k + 1].tolist():
+                pushed, at = pushed + 1, begun + int(within[i])
+                heapq.heappush(queue, (-float(bounds[i]), pushed, path, words, at, float(before[at]), (int(path[at]),)))
             if not queue or len(found) == k:
                 break
-            bound, _, left, at, taken = heapq.heappop(queue)
-            best = -bound
-            word, place = _place(words, sum(map(_length, left[:at])))
-            rest = [s for s in words[word][place][2] if all(s[1] != t[1] for t in taken)]
-            step = noise.choices(rest, [math.exp(s[2] - rest[0][2]) for s in rest])[0] if len(rest) > 1 else rest[0]
-            if len(rest) > 1:
-                share = sum(math.exp(s[2]) for s in rest if s is not step)
-                size = sum(map(_chance, left[:at])) + (math.log(share) if share else -math.inf)
+            bound, _, left, words, at, size, taken = heapq.heappop(queue)
+            best, place = -bound, steps.place[left[at]]
+            rest = [s for s in range(steps.first[place], steps.last[place] + 1) if s not in taken]
+            shares = np.exp(steps.chance[rest] - steps.chance[rest[0]]).tolist()
+            step = noise.choices(rest, shares)[0]
+            others = sum(math.exp(steps.chance[s]) for s in rest if s != step)
+            if others > 0:
                 pushed += 1
-                again = float(_best_below(best, np.array([size]), draws)[0])
-                heapq.heappush(queue, (-again, pushed, left, at, (*taken, step)))
-            path, begun = [*left[:at], step, *_walk(words, word, place + step[0], noise)], at + 1
+                again = float(_best_below(best, np.array([size + math.log(others)]), draws)[0])
+                heapq.heappush(queue, (-again, pushed, left, words, at, size, (*taken, step)))
+            # the word may go on behind the new step; all later words are drawn again
+            word, to = int(words[at]), steps.following[step]
+            whose = np.arange(word if to else word + 1, len(starts))
+            places = starts[whose]
+            if to:
+                places[0] = to
+            further, whose = steps.walk(places, whose, draws)
+            path, words = np.concatenate([left[:at], [step], further]), np.concatenate([words[: at + 1], whose])
+            begun = at + 1
         threshold = -queue[0][0] if queue else -math.inf
-        return [(_ids_of(path), c, -math.expm1(-math.exp(min(c - threshold, 700)))) for path, c, _ in found]
-
-
-def _walk(words: list[Sequence[Node]], word: int, place: int, noise: random.Random) -> list[tuple]:
-    """Steps drawn by their probabilities from a place within a word to the end of the text."""
-    path, draw = [], noise.random
-    for nodes in words[word:]:
-        end = len(nodes)
-        while place < end:
-            _, shares, steps = nodes[place]
-            step = steps[0]
-            if len(steps) > 1 and (drawn := draw()) >= shares[0]:
-                step = steps[min(bisect_right(shares, drawn), len(steps) - 1)]
-            path.append(step)
-            place += step[0]
-        place = 0
-    return path
-
-
-def _place(words: list[Sequence[Node]], at: int) -> tuple[int, int]:
-    """The word that holds the character ``at`` of the text, and the place in it."""
-    for i, nodes in enumerate(words):
-        if at < len(nodes):
-            return i, at
-        at -= len(nodes)
-    raise IndexError("behind the last word")
+        return [(self.ids_of(steps.piece[path]), c, -math.expm1(-math.exp(min(c - threshold, 700)))) for path, c, _ in found]
 
 
 def _best_below(limit: float, sizes: np.ndarray, draws: np.random.Generator) -> np.ndarray:
@@ -209,10 +296,6 @@ def _best_below(limit: float, sizes: np.ndarray, draws: np.random.Generator) ->
     return -np.logaddexp(-limit, np.log(draws.exponential(size=len(sizes))) - sizes)
 
 
-def _ids_of(path: list[tuple]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(map(_ids, path)), np.int32)
-
-
 def sampled_segmentations(
     docs: DataFrame,
     k: int = 4,
@@ -239,17 +322,24 @@ def sampled_segmentations(
         return pa.RecordBatch.from_arrays(columns, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, rows, size = Pieces(model_file), [], 0
+        pieces = Pieces(model_file)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                drawn = pieces.sample(text.as_py() or "", k, random.Random(f"{seed}:{doc_id}"))
-                rows += [(doc_id, n, *x) for n, x in enumerate(drawn, 1)]
-                size += sum(len(x[0]) for x in drawn)
-                if size >= BATCH_IDS:
+            lengths = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            # texts of one group lie within the same stretch of so many characters
+            groups = (np.cumsum(lengths, dtype=np.int64) - lengths) // BATCH_CHARACTERS
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+            for begin, end in pairwise(cuts):
+                doc_ids = batch.column(0)[begin:end].to_pylist()
+                texts = [text or "" for text in batch.column(1)[begin:end].to_pylist()]
+                rows, size = [], 0
+                for doc_id, drawn in zip(doc_ids, pieces.samples(texts, k, (random.Random(f"{seed}:{i}") for i in doc_ids)), strict=True):
+                    rows += [(doc_id, n, *x) for n, x in enumerate(drawn, 1)]
+                    size += sum(len(x[0]) for x in drawn)
+                    if size >= BATCH_IDS:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+                if rows:
                     yield batch_of(rows)
-                    rows, size = [], 0
-        if rows:
-            yield batch_of(rows)
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, sample int, ids array<int>, log_probability double, inclusion double")
+    return texts.mapInArrow(releasing(run), "doc_id long, sample int, ids array<int>, log_probability double, inclusion double")
