@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tardyjet.llm.storage import slot_of, stored
+from tardyjet.llm.storage import join_groups, slot_of, stored
 
 # Size of the filter of repeated slots. It is sent to every task and has this many bits
 # (16 MB) for any number of texts; a fuller filter lets more unique texts be shuffled.
@@ -48,8 +48,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     )
     maybe = marked.where("repeated")
     groups = maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = stored(groups, "text-groups")
     return alone.unionByName(
-        maybe.join(groups, "text_sha256").select(
+        join_groups(maybe, groups, "text_sha256", "group_size").select(
             "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
         )
     )

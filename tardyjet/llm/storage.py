@@ -24,6 +24,18 @@ def stored(df: DataFrame, purpose: str, options: dict | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` joined with their group; ``groups``, a stored table, has one row per ``key`` and tells its ``size`` in rows.
+
+    Fewer than a thousand groups can each hold over a thousandth of the rows. Those are broadcast, so the rows
+    of a large group stay where they are instead of meeting in one task.
+    """
+    large = F.col(size) * 1000 > (groups.agg(F.sum(size)).first()[0] or 0)
+    crowds = F.broadcast(groups.where(large))
+    others = rows.join(crowds.select(key), key, "left_anti").join(groups.where(~large), key)
+    return rows.join(crowds, key).unionByName(others)
+
+
 def release_memory() -> None:
     """Gives back what Arrow keeps of freed memory.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tardyjet.llm.exact_dedup import mark_repeated
-from tardyjet.llm.storage import stored
+from tardyjet.llm.storage import join_groups, stored
 
 _LINE = "\r\n"
 _END = "\r\n\r\n"
@@ -40,15 +40,22 @@ def write_captures(
         F.sha1(payload.cast("binary")).alias("digest"),
     )
     large = rows.where(F.col("bytes") >= revisit_bytes)
-    # payloads are only shuffled if they may occur again
+    # payloads are only shuffled if they may occur again and are written whole; revisits go without theirs
     marked = mark_repeated(rows, large, "digest")
-    maybe = marked.where(F.col("repeated") & (F.col("bytes") >= revisit_bytes)).drop("repeated")
-    alone = marked.where(~F.col("repeated") | (F.col("bytes") < revisit_bytes)).drop("repeated")
-    originals = maybe.groupBy("digest").agg(F.max("page_id").alias("original"))
-    joined = maybe.join(originals, "digest").withColumn(
-        "original", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-    )
-    captures = alone.withColumn("original", F.lit(None).cast("long")).unionByName(joined)
+    may_repeat = F.col("repeated") & (F.col("bytes") >= revisit_bytes)
+    alone, maybe = (marked.where(x).drop("repeated") for x in (~may_repeat, may_repeat))
+    groups = maybe.groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("copies"))
+    groups = stored(groups, "page-groups")
+
+    def capture(page_id: str) -> Column:
+        return F.concat_ws(":", "digest", F.col(page_id).cast("string")).alias("capture")
+
+    originals = groups.select(capture("original"))
+    first = mark_repeated(maybe.select("*", capture("page_id")), originals, "capture", times=1).where("repeated")
+    first = first.join(originals, "capture", "left_semi").drop("capture", "repeated")
+    revisits = join_groups(maybe.drop("payload"), groups.where("copies > 1"), "digest", "copies")
+    revisits = revisits.where(~F.col("page_id").eqNullSafe(F.col("original"))).withColumn("payload", F.lit("")).drop("copies")
+    captures = alone.unionByName(first).withColumn("original", F.lit(None).cast("long")).unionByName(revisits)
     (
         _records(captures, date)
         .write.option("lineSep", _END)  # what ends a WARC record
@@ -118,7 +125,8 @@ def read_records(spark: SparkSession, path: str, payloads: bool = False) -> Data
     Compressed files are read in order by one task each, and a record at a time is held in
     memory, so neither the size of a file nor the number of records matters. ``fields`` holds the
     lines of a metadata record. The digest is the hex SHA-1 of the payload as read; a revisit has
-    no payload and tells that of the response it refers to. ``payloads`` adds ``payload``.
+    no payload and tells that of the response it refers to. ``payloads`` adds ``payload``. A record
+    whose length is missing or no number has an empty block, and reading goes on at the next record.
     """
     lines = spark.read.option("lineSep", _LINE).text(path).select(F.col("value").cast("binary").alias("line"))
     return lines.mapInArrow(_parse(payloads), _RECORD + ", payload binary" * payloads)
@@ -163,7 +171,7 @@ def _split_records(lines: Iterator[bytes]) -> Iterator[tuple[list[tuple[str, str
                 break
             name, _, value = line.decode("utf-8", "replace").partition(":")
             headers.append((name.strip().lower(), value.strip()))
-        length = int(dict(headers).get("content-length") or 0)
+        length = _length(dict(headers))
         parts, size = [], -2
         while size < length:
             part = next(lines, None)
@@ -174,6 +182,11 @@ def _split_records(lines: Iterator[bytes]) -> Iterator[tuple[list[tuple[str, str
         yield headers, b"\r\n".join(parts)[:length]
 
 
+def _length(headers: dict[str, str]) -> int:
+    stated = headers.get("content-length", "")
+    return int(stated) if stated.isascii() and stated.isdigit() else 0
+
+
 def _record_row(headers: list[tuple[str, str]], block: bytes, payloads: bool) -> dict:
     found = dict(headers)
     kind = found.get("warc-type", "")
@@ -190,7 +203,7 @@ def _record_row(headers: list[tuple[str, str]], block: bytes, payloads: bool) ->
         if payloads:
             row["payload"] = payload
     elif kind == "revisit":
-        row["payload_bytes"] = int(_lines_of(block).get("content-length") or 0)
+        row["payload_bytes"] = _length(_lines_of(block))
         row["payload_digest"] = found.get("warc-payload-digest", "").removeprefix("sha1:")
     elif kind == "metadata":
         row["fields"] = list(_lines_of(block).items())
@@ -205,7 +218,8 @@ def _lines_of(block: bytes) -> dict[str, str]:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``response``, ``request`` and an array ``metadata``.
 
-    Records belong together if one is concurrent to the other or both to a third. A capture
+    Records belong together if one is concurrent to the other or both to a third; metadata may also name
+    only the request. A capture
     without a request or metadata has null or an empty array there. Requests and metadata whose
     response is missing yield no capture. A record that was read twice counts once.
     """
@@ -216,6 +230,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ends = kept.where(is_response).select(F.col("record_id").alias("capture_id"), anchors.alias("anchor"))
     small = F.struct("record_id", "type", "target_uri", "fields")
     others = kept.where(F.col("type").isin("request", "metadata")).select(small.alias("record"), anchors.alias("anchor"))
+    # what names only the request belongs to the response that the request names
+    named = kept.where("type = 'request'").select(F.col("record_id").alias("anchor"), F.explode("concurrent_to").alias("further"))
+    through = others.where("record.type = 'metadata'").join(named, "anchor").select("record", F.col("further").alias("anchor"))
+    others = others.unionByName(through)
     is_request = F.col("record.type") == "request"
     joined = (
         ends.join(others, "anchor")

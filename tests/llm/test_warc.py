@@ -58,3 +58,30 @@ def test_records_without_partners(spark, tmp_path):
 
 def test_no_pages(spark, tmp_path):
     assert assemble_captures(read_records(spark, _written(spark, tmp_path, []))).count() == 0
+
+
+def test_odd_records(spark, tmp_path):
+    # made-up records: lengths that are no numbers, and metadata that names only the request
+    def record(kind, name, length, block, *headers):
+        return "\r\n".join(["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *headers, f"Content-Length: {length}", "", block, "", ""])
+
+    records = [
+        record("response", "<r1>", 26, "HTTP/1.1 200 OK\r\n\r\nhello\r\n"),
+        record("response", "<r2>", "many", "HTTP/1.1 200 OK\r\n\r\nlost"),
+        record("revisit", "<r3>", 43, "HTTP/1.1 200 OK\r\nContent-Length: unknown\r\n"),
+        record("request", "<q1>", 4, "GET ", "WARC-Concurrent-To: <r1>"),
+        record("metadata", "<m1>", 6, "a: b\r\n", "WARC-Concurrent-To: <q1>"),
+    ]
+    (tmp_path / "odd.warc").write_bytes("".join(records).encode())
+    found = {c.capture_id: c for c in assemble_captures(read_records(spark, str(tmp_path / "odd.warc"))).collect()}
+    assert {i: c.response.payload_bytes for i, c in found.items()} == {"<r1>": 7, "<r2>": 0, "<r3>": 0}
+    assert found["<r1>"].request.record_id == "<q1>" and [m.fields for m in found["<r1>"].metadata] == [{"a": "b"}]
+
+
+def test_repeated_page_ids_and_a_page_copied_often(spark, tmp_path):
+    pages = [(i, None, _LONG) for i in range(300)] + [(299, None, _LONG), (None, None, _LONG), (7, None, "short"), (7, None, "short")]
+    found = assemble_captures(read_records(spark, _written(spark, tmp_path, pages))).collect()
+    assert len(found) == len(pages)
+    whole = [c.metadata[0].fields.get("page-id") for c in found if c.response.type == "response"]
+    assert sorted(whole) == ["299", "299", "7", "7"]
+    assert all(c.metadata[0].fields["refers-to-page-id"] == "299" for c in found if c.response.type == "revisit")
