@@ -67,7 +67,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     jumps, open_ = [links], links.where("up is not null").count()
     while open_:
         above = jumps[-1].select(*(F.col(c).alias(f"{c}_above") for c in ("node", "up", "root", "total", "length")))
-        further = jumps[-1].join(above, F.col("up") == F.col("node_above"), "left")
+        # messages whose path is complete take no part in the join
+        further = jumps[-1].where("up is not null").join(above, F.col("up") == F.col("node_above"), "left")
         further = further.select(
             "tree_id",
             "node",
@@ -76,7 +77,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             (F.col("total") + F.coalesce("total_above", F.lit(0.0))).alias("total"),
             (F.col("length") + F.coalesce("length_above", F.lit(0))).alias("length"),
         )
-        jumps.append(stored(further, "reply-links"))
+        jumps.append(stored(further.unionByName(jumps[-1].where("up is null")), "reply-links"))
         before, open_ = open_, jumps[-1].where("up is not null").count()
         if open_ == before:  # only circles are left
             break
