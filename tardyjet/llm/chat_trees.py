@@ -49,11 +49,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     nodes = messages.where("message_id is not null")
     parents = nodes.select(F.col("message_id").alias("up")).distinct()
+    named = nodes.select(
+        "tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total")
+    )
+    # first messages name no parent, and would all be looked up in one task
+    replies = named.where("up is not null").join(parents.withColumn("known", F.lit(True)), "up", "left")
     links = stored(
-        nodes.select(
-            "tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total")
-        )
-        .join(parents.withColumn("known", F.lit(True)), "up", "left")
+        replies.unionByName(named.where("up is null").withColumn("known", F.lit(None).cast("boolean")))
         .select(
             "tree_id",
             "node",
