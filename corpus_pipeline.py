@@ -18,11 +18,22 @@ from tardyjet.llm.storage import stored
 from tardyjet.llm.toxicity import fit_toxicity, toxicity_score
 
 
+# Texts go to Python in batches of about this size. Executors and their Python workers hold a batch several times
+# over, and the workers of all stages share the executors' memory.
+BATCH_BYTES = 8 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Sets the size of batches for the session; a stage's work begins only when its result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are in no language: those without text or without a letter.
 
     The languages are learned from ``lang`` where it is given. If no document has one, letters decide alone.
     """
+    _bound_batches(spark)
     model = fit_language_id(docs)
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
@@ -31,6 +42,7 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are more likely toxic than not; without labels all stay, as do null texts."""
+    _bound_batches(spark)
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
@@ -45,6 +57,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents without words are in no group and stay.
     """
+    _bound_batches(spark)
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
@@ -53,6 +66,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document without text is its closing token alone.
     """
+    _bound_batches(spark)
     return pack_documents(docs, with_ids=True)
 
 
