@@ -7,6 +7,8 @@ may have a copy are shuffled and compared by their full digest.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,19 +75,20 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     return marked.where("not repeated").select("doc.*").unionByName(chosen.select("doc.*"))
 
 
-def _slots(digest: str, slots: int) -> list[Column]:
-    return [slot_of(F.concat(F.lit(salt), F.col(digest)), slots) + 1 for salt in ("a", "b")]
+def _slots(digest: str, slots: int, hashes: int) -> list[Column]:
+    return [slot_of(F.concat(F.lit(salt), F.col(digest)), slots) + 1 for salt in "ab"[:hashes]]
 
 
 def mark_repeated(
-    rows: DataFrame, prints: DataFrame, digest: str, slots: int = FILTER_SLOTS, times: int = 2
+    rows: DataFrame, prints: DataFrame, digest: str, slots: int = FILTER_SLOTS, times: int = 2, hashes: int = 2
 ) -> DataFrame:
     """Adds ``repeated`` to ``rows``: false if fewer than ``times`` rows of ``prints`` have its ``digest``.
 
-    Rarely it is true for another row.
+    Rarely it is true for another row. A digest has one or two slots, as ``hashes`` says; one is cheaper and
+    rules out fewer rows.
     """
     hit_twice = (
-        prints.select(F.explode(F.array(*_slots(digest, slots))).alias("slot"))
+        prints.select(F.explode(F.array(*_slots(digest, slots, hashes))).alias("slot"))
         .groupBy("slot")
         .agg(F.count(F.lit(1)).alias("hits"))
         .where(F.col("hits") >= times)
@@ -98,13 +101,13 @@ def mark_repeated(
     )
     marked = rows
     found = []
-    for name, slot in zip("ab", _slots(digest, slots), strict=True):
+    for name, slot in zip("ab"[:hashes], _slots(digest, slots, hashes), strict=True):
         # at most slots / 8 bytes, so this may always be broadcast
         part = F.broadcast(bitmaps.select(F.col("bucket").alias(f"bucket_{name}"), F.col("bits").alias(f"bits_{name}")))
         marked = marked.withColumn(f"slot_{name}", slot)
         marked = marked.join(part, F.bitmap_bucket_number(f"slot_{name}") == F.col(f"bucket_{name}"), "left")
         found.append(_bit(F.col(f"bits_{name}"), F.bitmap_bit_position(f"slot_{name}")))
-    repeated = F.coalesce(found[0] & found[1], F.lit(False))
+    repeated = F.coalesce(functools.reduce(Column.__and__, found), F.lit(False))
     return marked.select(*(rows[c] for c in rows.columns), repeated.alias("repeated"))
 
 

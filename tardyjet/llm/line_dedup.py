@@ -1,6 +1,6 @@
 """Repeated and nearly repeated lines across documents.
 
-Lines are compared by their letters only, if they have any. Each distinct line is sampled: of all its runs of 12 bytes, those
+Lines are compared by their letters only, if they have any. Each distinct line is sampled: of its runs of 12 letters, those
 with the smallest hashes are kept. Lines that share such a run at about the same place, and are of about the
 same length, are compared by their edit distance.
 """
@@ -16,11 +16,17 @@ from tardyjet.llm.storage import stored
 
 # Runs kept of each line. With 24 of them, two lines that differ in every tenth letter still share some.
 _SAMPLES = 24
-# Length of the runs, and the least and greatest number of bytes of the lines that they are taken from. The
+# Length of the runs, and the least and greatest number of letters of the lines that they are taken from. The
 # ranges overlap by more than the lengths of like lines differ.
 _RUNS = ((8, 8, 48), (12, 40, None))
 # The low bits of a sampled run's number hold its place in the line.
 _PLACE_BITS = 20
+# Runs start after a blank or one of two frequent letters, and anywhere in scripts that set no blanks between words.
+_BEFORE_RUNS = r" ae\u0E00-\u0EFF\u2E80-\uFFFF"
+# Runs are told apart by the part of the line they are in.
+_PLACES = 5
+# Size in bits of the filter of keys that more than one line has: 32 MB for any number of lines.
+_KEY_SLOTS = 1 << 28
 
 
 def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> DataFrame:
@@ -46,10 +52,18 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> D
     firsts = stored(
         places.where("digest is not null").groupBy("digest").agg(F.min(place).alias("node")), "first-lines"
     )
+    later = places.where("digest is not null").join(firsts, F.col("node") == place, "left_anti")
     # as an element of an array the line is worked out once, and not for each of its runs
-    keys = F.transform(F.array(F.col("line").cast("binary")), _sampled_runs)[0]
-    samples = lines.where(long_enough).select(place.alias("node"), keys.alias("keys"))
-    members = stored(samples.join(firsts, "node", "left_semi").select("node", F.explode("keys").alias("key")), "line-samples")
+    keys = F.transform(F.array("line"), _sampled_runs)[0]
+    samples = lines.where(long_enough).select(place.alias("node"), keys.alias("keys")).withColumn("name", _name("node"))
+    samples = mark_repeated(samples, later.select(F.concat_ws(":", "doc_id", "line_no").alias("name")), "name", times=1)
+    # only lines that may be a later copy are shuffled, to leave those out
+    first = samples.where("not repeated").select("node", "keys").unionByName(
+        samples.where("repeated").select("node", "keys").join(firsts, "node", "left_semi")
+    )
+    keyed = stored(first, "line-samples").select("node", F.explode("keys").alias("key"))
+    # a key of one line links nothing
+    members = mark_repeated(keyed, keyed, "key", slots=_KEY_SLOTS, hashes=1).where("repeated").select("node", "key")
 
     def allowed(a: Column, b: Column) -> Column:
         return F.floor(F.greatest(a, b) * (100 - percent) / 100).cast("int")
@@ -58,10 +72,9 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> D
         sizes = F.col("a.size"), F.col("b.size")
         pairs = stored(pairs.where(F.abs(sizes[0] - sizes[1]) <= allowed(*sizes)), "line-pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        name = F.concat_ws(":", "node.doc_id", "node.line_no")
-        texts = lines.where(long_enough).select(place.alias("node"), "line").withColumn("name", name)
+        texts = lines.where(long_enough).select(place.alias("node"), "line").withColumn("name", _name("node"))
         # only lines of some pair are shuffled
-        texts = mark_repeated(texts, ends.select(name.alias("name")), "name", times=1).where("repeated")
+        texts = mark_repeated(texts, ends.select(_name("node").alias("name")), "name", times=1).where("repeated")
         texts = stored(texts.join(ends, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line")), "line-texts")
         a, b = (texts.select(F.col("node").alias(x), F.col("line").alias(f"text_{x}")) for x in "ab")
         both = pairs.join(a, "a").join(b, "b").withColumn("allowed", allowed(*sizes))
@@ -87,6 +100,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20)
     return joined.withColumn("doc", F.col("doc").withField("text", F.array_join(left, "\n"))).select("doc.*")
 
 
+def _name(node: str) -> Column:
+    return F.concat_ws(":", f"{node}.doc_id", f"{node}.line_no")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
     letters = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}]+", " "))
@@ -95,28 +112,29 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", line.alias("line"), F.length(letters).alias("size"))
 
 
-def _sampled_runs(data: Column) -> Column:
-    """Keys that like lines share: a sampled run of bytes, about how long the line is and about where the run is.
+def _sampled_runs(line: Column) -> Column:
+    """Keys that like lines share: a sampled run of letters, about how long the line is and about where the run is.
 
     Lengths and places are rounded to steps that begin elsewhere for each run, so a small difference
     parts few of the runs that two lines share.
     """
-    size = F.octet_length(data)
+    size = F.length(line)
     low = (1 << _PLACE_BITS) - 1
 
-    def key(run: Column) -> Column:
-        value = F.shiftright(run, _PLACE_BITS)
+    def sampled(runs: Column) -> Column:
+        numbers = F.transform(runs, lambda run, i: F.xxhash64(run).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")))
+        return F.transform(F.slice(F.sort_array(numbers), 1, _SAMPLES), lambda number: key(number, F.size(runs)))
+
+    def key(number: Column, count: Column) -> Column:
+        value = F.shiftright(number, _PLACE_BITS)
         shift, offset = (F.shiftright(value, bits).bitwiseAND(F.lit(1023)) / 1024 for bits in (0, 10))
-        length = F.floor(2 * F.log2(size) + shift)
-        step = F.pow(F.lit(2.0), (length - shift) / 2) / 6
-        return F.xxhash64(value, length, F.floor(run.bitwiseAND(F.lit(low)) / step + offset))
+        place = number.bitwiseAND(F.lit(low)) / count
+        return F.xxhash64(value, F.floor(2 * F.log2(size) + shift), F.floor(place * _PLACES + offset))
 
     keys = []
     for width, least, most in _RUNS:
-        runs = F.transform(
-            F.sequence(F.lit(1), size - width + 1),
-            lambda i, width=width: F.xxhash64(F.substring(data, i, F.lit(width))).bitwiseAND(F.lit(~low)).bitwiseOR(i.bitwiseAND(F.lit(low)).cast("long")),
-        )
+        runs = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?<=[{_BEFORE_RUNS}])(?=(.{{{width}}}))"), 1)
         fits = (size >= least) & (size <= most if most else F.lit(True))
-        keys.append(F.when(fits, F.transform(F.slice(F.sort_array(runs), 1, _SAMPLES), key)).otherwise(F.array().cast("array<bigint>")))
+        # as an element of an array the runs are worked out once
+        keys.append(F.when(fits, F.transform(F.array(runs), sampled)[0]).otherwise(F.array().cast("array<bigint>")))
     return F.array_distinct(F.concat(*keys))
