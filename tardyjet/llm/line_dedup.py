@@ -53,15 +53,15 @@ def repeated_lines(docs: DataFrame, percent: int = 90, min_chars: int = 20) -> D
         places.where("digest is not null").groupBy("digest").agg(F.min(place).alias("node")), "first-lines"
     )
     later = places.where("digest is not null").join(firsts, F.col("node") == place, "left_anti")
-    # as an element of an array the line is worked out once, and not for each of its runs
-    keys = F.transform(F.array("line"), _sampled_runs)[0]
-    samples = lines.where(long_enough).select(place.alias("node"), keys.alias("keys")).withColumn("name", _name("node"))
-    samples = mark_repeated(samples, later.select(F.concat_ws(":", "doc_id", "line_no").alias("name")), "name", times=1)
+    texts = lines.where(long_enough).select(place.alias("node"), "line").withColumn("name", _name("node"))
+    texts = mark_repeated(texts, later.select(F.concat_ws(":", "doc_id", "line_no").alias("name")), "name", times=1)
     # only lines that may be a later copy are shuffled, to leave those out
-    first = samples.where("not repeated").select("node", "keys").unionByName(
-        samples.where("repeated").select("node", "keys").join(firsts, "node", "left_semi")
+    first = texts.where("not repeated").select("node", "line").unionByName(
+        texts.where("repeated").select("node", "line").join(firsts, "node", "left_semi")
     )
-    keyed = stored(first, "line-samples").select("node", F.explode("keys").alias("key"))
+    # as an element of an array the line is worked out once, and not for each of its runs
+    keys = F.transform(F.array("line"), _sampled_runs)[0]
+    keyed = stored(first.select("node", keys.alias("keys")), "line-samples").select("node", F.explode("keys").alias("key"))
     # a key of one line links nothing
     members = mark_repeated(keyed, keyed, "key", slots=_KEY_SLOTS, hashes=1).where("repeated").select("node", "key")
 
@@ -107,9 +107,11 @@ def _name(node: str) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "line"))
     letters = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}]+", " "))
+    # a step of its own, so that the letters are worked out once for both of their uses
+    lines = lines.select("doc_id", "line_no", "line", letters.alias("letters"))
     # a line without letters stands for itself
-    line = F.when(letters != "", letters).otherwise(F.regexp_replace("line", r"^\s+|\s+$", ""))
-    return lines.select("doc_id", "line_no", line.alias("line"), F.length(letters).alias("size"))
+    line = F.when(F.col("letters") != "", F.col("letters")).otherwise(F.regexp_replace("line", r"^\s+|\s+$", ""))
+    return lines.select("doc_id", "line_no", line.alias("line"), F.length("letters").alias("size"))
 
 
 def _sampled_runs(line: Column) -> Column:
@@ -133,7 +135,7 @@ def _sampled_runs(line: Column) -> Column:
 
     keys = []
     for width, least, most in _RUNS:
-        runs = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?<=[{_BEFORE_RUNS}])(?=(.{{{width}}}))"), 1)
+        runs = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"[{_BEFORE_RUNS}](?=(.{{{width}}}))"), 1)
         fits = (size >= least) & (size <= most if most else F.lit(True))
         # as an element of an array the runs are worked out once
         keys.append(F.when(fits, F.transform(F.array(runs), sampled)[0]).otherwise(F.array().cast("array<bigint>")))
