@@ -47,3 +47,13 @@ def ratio(num: str | Column, den: str | Column) -> Column:
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
     return F.when(d != 0, n.cast("double") / d)
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with rows that are equal in ``keys`` in the same task, where they can be grouped without another shuffle.
+
+    For keys that seldom repeat. Grouping by them straight away first condenses each task's input, which gains
+    little and holds all of it in memory; after this, a task holds only its share of the keys. Leave out
+    columns of doubles: Spark makes zeros and NaNs alike before it groups by them, which takes a shuffle of its own.
+    """
+    return df.repartition(*keys)

@@ -1,43 +1,36 @@
-"""Planned flights whose record is overdue, found by joining two streams: the schedule and the records."""
+"""Planned flights whose record is overdue, found by watching two streams: the schedule and the records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tardyjet.operators.corrections import PLAN_KEY, all_present
+from tardyjet.operators.grouping import dealt_by
 from tardyjet.sources import store
 from tardyjet.streaming.jobs import run_stream
 
-_REPORT_DDL = (
-    "fl_date timestamp_ntz, op_carrier_airline_id bigint, op_carrier_fl_num int, origin_airport_id bigint, "
-    "dest_airport_id bigint, DueBy timestamp, due_on date"
-)
+_KEY_DDL = "fl_date timestamp_ntz, op_carrier_airline_id bigint, op_carrier_fl_num int, origin_airport_id bigint, dest_airport_id bigint"
+_REPORT_DDL = f"{_KEY_DDL}, DueBy timestamp, due_on date"
+_ARRIVAL_DDL = f"{_KEY_DDL}, loaded_at timestamp, planned boolean"
+_DAY_MICROS = 86_400_000_000
 
 
-def overdue_flights(schedule: DataFrame, flights: DataFrame, lateness_days: int = 45, plan_days: int = 365) -> DataFrame:
-    """Stream of planned flights without a record ``lateness_days`` days after the end of their day (UTC).
+def overdue_flights(arrivals: DataFrame, lateness_days: int = 45) -> DataFrame:
+    """Distinct planned flights without a record ``lateness_days`` days after the end of their day (UTC).
 
-    A left outer join holds each planned flight until its record comes or the landing times of the records
-    have passed ``DueBy``; then the flight comes out, once per row of the schedule. Records must come in the
-    order in which they landed. A record waits for its plan for as long as one may come: up to
-    ``plan_days`` days after the flight was due. So the state stays bounded on both sides.
+    ``arrivals`` holds plans and records together, told apart by ``planned``. They are grouped by the
+    columns that name a flight, so that none meets another; a null in a record matches nothing.
     """
-    due = F.timestamp_micros((F.unix_date(F.col("fl_date").cast("date")).cast("long") + 1 + lateness_days) * 86_400_000_000)
-    # The streams' progress is the slower one's. Plans carry the time until which they may come, which
-    # is always ahead of the records, so that only landing times decide what is overdue.
-    planned = schedule.select(*PLAN_KEY, due.alias("DueBy"), (due + F.expr(f"INTERVAL {plan_days} DAYS")).alias("plan_until"))
-    landed = flights.where(all_present(PLAN_KEY)).select(*[F.col(c).alias(f"landed_{c}") for c in PLAN_KEY], "loaded_at")
-    same = F.expr(
-        f"loaded_at <= plan_until - INTERVAL {plan_days} DAYS AND loaded_at >= plan_until - INTERVAL {plan_days + lateness_days + 1} DAYS"
+    due = F.timestamp_micros((_day() + 1 + lateness_days) * _DAY_MICROS)
+    flights = (
+        dealt_by(arrivals.where(F.col("planned") | all_present(PLAN_KEY)), *PLAN_KEY)
+        .groupBy(*PLAN_KEY)
+        .agg(F.max("planned").alias("planned"), F.min("loaded_at").alias("landed"))
+        .withColumn("DueBy", due)
     )
-    for c in PLAN_KEY:
-        same = same & (F.col(c) == F.col(f"landed_{c}"))
-    # a row may land at the same time as the last one of the batch before
-    landed = landed.withWatermark("loaded_at", "1 millisecond")
-    joined = planned.withWatermark("plan_until", "0 seconds").join(landed, same, "left_outer")
-    return joined.where("loaded_at is null").select(*PLAN_KEY, "DueBy")
+    return flights.where(F.col("planned") & F.coalesce(F.col("landed") > F.col("DueBy"), F.lit(True))).select(*PLAN_KEY, "DueBy")
 
 
 def streaming_missing_flights(
@@ -45,20 +38,61 @@ def streaming_missing_flights(
 ) -> StreamingQuery:
     """Appends each overdue flight to ``table`` once, as soon as the records' landing times show it is overdue.
 
-    A flight that the schedule lists twice is reported once, and a replayed batch adds nothing: a batch is
-    compared with the reports for the due dates that it touches.
+    Records must come in the order in which they landed; plans may come at any time. What has arrived is kept
+    next to ``table``, not in memory, and each batch reads the days that have fallen due since the one before
+    and those for which it brought late plans. A flight that the schedule lists twice is reported once, and a
+    replayed batch adds nothing.
     """
+    arrived, progress = f"{table}-arrivals", f"{table}-progress"
 
     def report(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(PLAN_KEY).withColumn("due_on", F.to_date("DueBy"))
+        store.append_parquet(batch, arrived)
+        before = _newest(spark, progress)
+        checked = None if before is None else _last_due_day(before, lateness_days)
+        late = F.col("planned") & (_day() <= F.lit(checked).cast("long"))
+        landed, late_days = batch.agg(F.unix_micros(F.max("loaded_at")), F.collect_set(F.when(late, _day()))).first()
+        newest = max((n for n in (before, landed) if n is not None), default=None)
+        if newest is None:
+            return
+        fallen_due = F.col("fl_date") < _midnight(_last_due_day(newest, lateness_days) + 1)
+        if checked is not None:
+            fallen_due = fallen_due & ((F.col("fl_date") >= _midnight(checked + 1)) | _day().isin(late_days))
+        overdue = overdue_flights(spark.read.schema(_ARRIVAL_DDL).parquet(arrived).where(fallen_due), lateness_days)
         if store.path_exists(spark, table):
-            days = [r.due_on for r in rows.select("due_on").distinct().collect()]
-            rows = rows.join(_reports(spark, table).where(F.col("due_on").isin(days)), PLAN_KEY, "left_anti")
-        rows.write.mode("append").partitionBy("due_on").parquet(table)
+            known = _reports(spark, table).where(fallen_due)
+            overdue = overdue.join(known, [overdue[c].eqNullSafe(known[c]) for c in PLAN_KEY], "left_anti")
+        # few files for each day
+        overdue = overdue.withColumn("due_on", F.to_date("DueBy")).hint("rebalance", "due_on")
+        overdue.write.mode("append").partitionBy("due_on").parquet(table)
+        # only now: a batch that was stopped earlier looks at the same days again
+        store.append_parquet(spark.range(1).select(F.lit(newest).alias("newest")), progress)
 
-    overdue = overdue_flights(schedule, flights, lateness_days)
-    return run_stream(overdue.writeStream.option("checkpointLocation", checkpoint).foreachBatch(report), until_done)
+    plans = schedule.select(*PLAN_KEY, F.lit(None).cast("timestamp").alias("loaded_at"), F.lit(True).alias("planned"))
+    records = flights.select(*PLAN_KEY, "loaded_at", F.lit(False).alias("planned"))
+    both = plans.unionByName(records)
+    return run_stream(both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(report), until_done)
+
+
+def _day() -> Column:
+    """Days from 1970 to the flight's."""
+    return F.unix_date(F.col("fl_date").cast("date")).cast("long")
+
+
+def _midnight(day: int) -> Column:
+    return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
+
+
+def _last_due_day(newest: int, lateness_days: int) -> int:
+    """The last day whose flights were due before ``newest``, a time in microseconds."""
+    return -(-newest // _DAY_MICROS) - 2 - lateness_days
+
+
+def _newest(spark: SparkSession, progress: str) -> int | None:
+    """The newest landing time up to which flights have been reported."""
+    if not store.path_exists(spark, progress):
+        return None
+    return spark.read.schema("newest bigint").parquet(progress).agg(F.max("newest")).first()[0]
 
 
 def _reports(spark: SparkSession, table: str) -> DataFrame:

@@ -65,3 +65,35 @@ def test_reports_each_overdue_flight_once_across_restarts(spark):
     last = _overdue(plans, records, 25)
     assert set(first) < set(last) and len(PLANNED) == 5
     assert_same_rows(watch(), last)
+
+
+def test_a_plan_that_comes_after_its_flight_was_due_is_reported(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = datetime.datetime(2026, 1, 1)
+    flown, lost, tardy = ((day, 1, number, 5, 6) for number in (1, 2, 3))
+
+    def watch(part, plans, records):
+        """Both tables grow by the given rows, invented for this test."""
+        spark.createDataFrame(plans, KIND).write.parquet(f"{work}/flight_schedule_{part}.parquet")
+        spark.createDataFrame(records, f"{KIND}, loaded_at timestamp").write.parquet(f"{work}/flight_records_{part}.parquet")
+        streams = (read_flight_stream(spark, work, f"{name}*.parquet") for name in ("flight_schedule", "flight_records"))
+        streaming_missing_flights(*streams, f"{work}/reports", f"{work}/progress", lateness_days=25)
+        return rows_of_spark(read_missing_flights(spark, f"{work}/reports"))
+
+    due = day + 26 * DAY
+    # the newest record without a destination counts for the time, though it is no planned flight's
+    first = watch(0, [lost], [(*flown, day + DAY), (*tardy, due + DAY), (day, 1, 4, 5, None, due + 2 * DAY)])
+    assert_same_rows(first, [(*lost, due)])
+    assert_same_rows(watch(1, [flown, lost, tardy], []), [(*lost, due), (*tardy, due)])
+
+
+def test_reports_of_a_day_are_in_few_files(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = datetime.datetime(2026, 1, 1)
+    spark.createDataFrame([(day, 1, number, 5, 6) for number in range(500)], KIND).write.parquet(f"{work}/flight_schedule.parquet")
+    record = [(day + 60 * DAY, 1, 1, 5, 6, day + 90 * DAY)]
+    spark.createDataFrame(record, f"{KIND}, loaded_at timestamp").write.parquet(f"{work}/flight_records.parquet")
+    streams = (read_flight_stream(spark, work, f"{name}*.parquet") for name in ("flight_schedule", "flight_records"))
+    streaming_missing_flights(*streams, f"{work}/reports", f"{work}/progress")
+    reports = read_missing_flights(spark, f"{work}/reports")
+    assert reports.count() == 500 and len(reports.inputFiles()) == 1
