@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tardyjet.operators.grouping import dealt_by
 from tardyjet.session import bounded_broadcast
 
 RAW_COLUMNS = [
@@ -25,6 +26,8 @@ RAW_COLUMNS = [
     "source_file",
     "loaded_at",
 ]
+# Those by which rows can be dealt to tasks before whole rows are compared: all but the doubles.
+DEALT_COLUMNS = [c for c in RAW_COLUMNS if c not in ("dep_delay", "arr_delay", "cancelled")]
 
 _ROLES = [
     ("carrier", "op_carrier_airline_id", "carrier"),
@@ -159,7 +162,8 @@ def exact_duplicate_flights(flights: DataFrame) -> DataFrame:
     Spark groups null with null and NaN with NaN, as the check requires.
     """
     return (
-        flights.groupBy(*RAW_COLUMNS)
+        dealt_by(flights, *DEALT_COLUMNS)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("Copies"))
         .filter(F.col("Copies") >= 2)
     )
