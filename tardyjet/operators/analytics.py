@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tardyjet.functions.measures import arrival_lateness, is_flown_flag
-from tardyjet.operators.grouping import ratio
+from tardyjet.operators.grouping import dealt_by, ratio
 
 CARRIER = "OP_CARRIER_AIRLINE_ID"
 ORIGIN = "ORIGIN_AIRPORT_ID"
@@ -127,10 +127,11 @@ def flight_number_route_spread(flights: DataFrame) -> DataFrame:
     """Per (carrier, flight number): rows, distinct routes and distinct days it is used on."""
     rows = flights.filter(F.col(CARRIER).isNotNull() & F.col(FLIGHT_NUM).isNotNull())
     route = F.when(F.col(ORIGIN).isNotNull() & F.col(DEST).isNotNull(), F.struct(ORIGIN, DEST))
-    return rows.groupBy(CARRIER, FLIGHT_NUM).agg(
+    # a number has few routes and days, so one pass over its rows can gather both
+    return dealt_by(rows, CARRIER, FLIGHT_NUM).groupBy(CARRIER, FLIGHT_NUM).agg(
         F.count(F.lit(1)).alias("Flights"),
-        F.count_distinct(route).alias("Routes"),
-        F.count_distinct("FL_DATE").alias("Days"),
+        F.size(F.collect_set(route)).cast("long").alias("Routes"),
+        F.size(F.collect_set("FL_DATE")).cast("long").alias("Days"),
     )
 
 
