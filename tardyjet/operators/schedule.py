@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tardyjet.functions.measures import arrival_lateness, cancelled_flag, is_flown, late_departure, whole_minutes
 from tardyjet.operators.corrections import PLAN_KEY, all_present, latest_records
-from tardyjet.operators.grouping import ratio
+from tardyjet.operators.grouping import dealt_by, ratio
 
 
 def clock_minutes(reading: str | Column) -> Column:
@@ -22,11 +22,12 @@ def schedule_reconciliation(schedule: DataFrame, flights: DataFrame) -> DataFram
     """Flights that are only in the schedule or only in the records, with their number of records.
 
     Both tables are grouped together by the five columns that name a flight. Groups take null for equal
-    to null, each side is condensed before the shuffle, and no flight meets another.
+    to null, and no flight meets another.
     """
     planned = schedule.select(*PLAN_KEY, F.lit(True).alias("planned"), F.lit(0).alias("record"))
     recorded = flights.select(*PLAN_KEY, F.lit(False).alias("planned"), F.lit(1).alias("record"))
-    both = planned.unionByName(recorded).groupBy(*PLAN_KEY).agg(F.max("planned").alias("planned"), F.sum("record").alias("Records"))
+    both = dealt_by(planned.unionByName(recorded), *PLAN_KEY).groupBy(*PLAN_KEY)
+    both = both.agg(F.max("planned").alias("planned"), F.sum("record").alias("Records"))
     status = F.when(F.col("planned"), "missing").when(all_present(PLAN_KEY), "unplanned").otherwise("incomplete")
     return both.where(F.col("planned") == (F.col("Records") == 0)).select(*PLAN_KEY, status.alias("Status"), "Records")
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tardyjet.operators import analytics, enrich, quality
+from tardyjet.operators import analytics, enrich, quality, schedule
 from tardyjet.plans.stores import RAW_SCHEMA_DDL
 from test_plans import _plan
 
@@ -16,8 +16,9 @@ PLANS = "fl_date timestamp_ntz, op_carrier_airline_id long, op_carrier_fl_num in
     [
         lambda flights, plans: quality.exact_duplicate_flights(flights),
         lambda flights, plans: analytics.flight_number_route_spread(enrich.flights_normalize(flights)),
+        lambda flights, plans: schedule.schedule_reconciliation(plans, flights),
     ],
-    ids=["duplicates", "flight numbers"],
+    ids=["duplicates", "flight numbers", "reconciliation"],
 )
 def test_keys_that_seldom_repeat_are_dealt_to_tasks_before_they_are_grouped(spark, grouped):
     plan = _plan(grouped(spark.createDataFrame([], RAW_SCHEMA_DDL), spark.createDataFrame([], PLANS)))
