@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tardyjet.functions.measures import arrival_lateness, is_flown, whole_minutes
 from tardyjet.operators.corrections import FLIGHT_KEY, all_present, precedence
-from tardyjet.operators.quality import RAW_COLUMNS
+from tardyjet.operators.grouping import dealt_by
+from tardyjet.operators.quality import DEALT_COLUMNS, RAW_COLUMNS
 from tardyjet.plans.stores import MONTH, RAW_SCHEMA_DDL, delivered_files
 from tardyjet.sources import store
 
@@ -77,7 +78,7 @@ def _new_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     record = precedence(_MEASURES)
     rows = incoming.where(all_present(FLIGHT_KEY)).select(*_VERSION, F.lit(True).alias("new"))
     rows = rows.unionByName(stored.select(*_VERSION, F.lit(False).alias("new")))
-    flights = rows.groupBy(*FLIGHT_KEY).agg(F.max(F.when(F.col("new"), record)).alias("now"), F.max(F.when(~F.col("new"), record)).alias("before"))
+    flights = dealt_by(rows, *FLIGHT_KEY).groupBy(*FLIGHT_KEY).agg(F.max(F.when(F.col("new"), record)).alias("now"), F.max(F.when(~F.col("new"), record)).alias("before"))
     changed = flights.where(F.col("now").isNotNull() & (F.col("before").isNull() | (F.col("now") > F.col("before"))))
     now, before = _counts("now"), _counts("before")
     return changed.select(*FLIGHT_KEY, "now.*", *[(now[c] - before[c]).alias(c) for c in FIGURES])
@@ -87,7 +88,7 @@ def _new_incomplete(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct rows with a null in the flight's key that aren't stored yet; they are never corrected."""
     rows = incoming.where(~all_present(FLIGHT_KEY)).select(*RAW_COLUMNS, F.lit(False).alias("known"))
     rows = rows.unionByName(stored.select(*RAW_COLUMNS, F.lit(True).alias("known")))
-    new = rows.groupBy(*RAW_COLUMNS).agg(F.max("known").alias("known")).where("not known").withColumn("row", F.struct(*_MEASURES))
+    new = dealt_by(rows, *DEALT_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.max("known").alias("known")).where("not known").withColumn("row", F.struct(*_MEASURES))
     return new.select(*RAW_COLUMNS, *[amount.alias(c) for c, amount in _counts("row").items()])
 
 

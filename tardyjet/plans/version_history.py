@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardyjet.operators.corrections import FLIGHT_KEY, all_present
+from tardyjet.operators.grouping import dealt_by
 from tardyjet.plans.stores import MONTH, RAW_SCHEMA_DDL
 from tardyjet.sources import store
 
@@ -29,7 +30,7 @@ def flight_versions(landed: DataFrame) -> DataFrame:
     Rows with a null in the flight's key are left out.
     """
     states = (
-        landed.where(all_present(FLIGHT_KEY))
+        dealt_by(landed.where(all_present(FLIGHT_KEY)), *FLIGHT_KEY)
         .groupBy(*FLIGHT_KEY, "loaded_at")
         .agg(F.max(F.struct("source_file", *STATE)).alias("state"))
         .select(*FLIGHT_KEY, "loaded_at", "state.*")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tardyjet.operators import analytics, enrich, quality, schedule
+from tardyjet.plans import daily_mart
 from tardyjet.plans.stores import RAW_SCHEMA_DDL
 from test_plans import _plan
 
@@ -17,8 +18,9 @@ PLANS = "fl_date timestamp_ntz, op_carrier_airline_id long, op_carrier_fl_num in
         lambda flights, plans: quality.exact_duplicate_flights(flights),
         lambda flights, plans: analytics.flight_number_route_spread(enrich.flights_normalize(flights)),
         lambda flights, plans: schedule.schedule_reconciliation(plans, flights),
+        lambda flights, plans: daily_mart._new_versions(flights, flights.selectExpr("*", *(f"0L AS {c}" for c in daily_mart.FIGURES))),
     ],
-    ids=["duplicates", "flight numbers", "reconciliation"],
+    ids=["duplicates", "flight numbers", "reconciliation", "daily mart"],
 )
 def test_keys_that_seldom_repeat_are_dealt_to_tasks_before_they_are_grouped(spark, grouped):
     plan = _plan(grouped(spark.createDataFrame([], RAW_SCHEMA_DDL), spark.createDataFrame([], PLANS)))
