@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardyjet.functions.measures import is_flown, late_departure, whole_minutes
+from tardyjet.operators.grouping import dealt_by
 
 # What a delivered flight is known by, and with its destination what it has in common with its plan.
 FLIGHT_KEY = ["fl_date", "op_carrier_airline_id", "op_carrier_fl_num", "origin_airport_id"]
@@ -33,9 +34,9 @@ def precedence(values: Sequence[str]) -> Column:
 def latest_records(flights: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """``keys`` and ``values`` of the record that counts for each key; rows with a null in the key are left out.
 
-    An ordinary aggregate, so most superseded records go before the shuffle.
+    Few records are superseded, so they are dealt to tasks by key before they are compared.
     """
-    latest = flights.where(all_present(keys)).groupBy(*keys).agg(F.max(precedence(values)).alias("latest"))
+    latest = dealt_by(flights.where(all_present(keys)), *keys).groupBy(*keys).agg(F.max(precedence(values)).alias("latest"))
     return latest.select(*keys, *[f"latest.{v}" for v in values])
 
 
@@ -49,7 +50,7 @@ def published_figures_restatement(flights: DataFrame, grace_days: int = 14) -> D
     closes = (F.unix_date(F.add_months(month, 1)).cast("long") + grace_days) * 86_400_000_000
     record = precedence(["cancelled", "dep_delay"])
     states = (
-        flights.where(all_present(FLIGHT_KEY))
+        dealt_by(flights.where(all_present(FLIGHT_KEY)), *FLIGHT_KEY)
         .withColumn("Month", month)
         .groupBy("Month", *FLIGHT_KEY)
         .agg(F.max(F.when(F.unix_micros("loaded_at") <= closes, record)).alias("Published"), F.max(record).alias("Revised"))

@@ -56,7 +56,9 @@ def missed_connections(
     record are left out; of several records the latest counts.
     """
     measures = ["cancelled", "dep_delay", "arr_delay"]
-    plans = schedule.where("crs_dep_time is not null and crs_elapsed_time is not null").distinct()
+    plans = schedule.where("crs_dep_time is not null and crs_elapsed_time is not null")
+    # dealt like the records, so that neither side of the join is shuffled again
+    plans = dealt_by(plans, *PLAN_KEY).distinct()
     known = plans.join(latest_records(flights, PLAN_KEY, measures), PLAN_KEY)
     departs = F.unix_date(F.col("fl_date").cast("date")) * 1440 + clock_minutes("crs_dep_time")
     known = known.select(
