@@ -25,6 +25,14 @@ SPLIT_DATE = "2026-10-01"
 CODES = ["OP_CARRIER_AIRLINE_ID", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"]
 
 
+def _in_even_parts(flights: DataFrame) -> DataFrame:
+    """``flights`` in parts of bounded size, however large the files are that they come from.
+
+    Training keeps each part in memory as vectors and reads it whole in every pass.
+    """
+    return flights.hint("rebalance", "FL_DATE", *CODES)
+
+
 def _with_calendar(flights: DataFrame) -> DataFrame:
     day = F.col("FL_DATE").cast("date")
     out = flights.withColumns(
@@ -73,8 +81,10 @@ def _split_counts(rows: DataFrame) -> tuple[int, int]:
 
 def late_arrival_classifier(flights: DataFrame, model_path: str | None = None) -> DataFrame:
     """Logistic regression for "arrives 15+ minutes late"; one row ``TrainRows, TestRows, TestAUC``."""
-    rows = _delay_rows(flights).withColumn("label", (F.col("ArrivalDelay") >= 15).cast("double"))
-    train, test = rows.filter("is_train"), rows.filter("NOT is_train")
+    late = (F.col("ArrivalDelay") >= 15).cast("double")
+    rows = _delay_rows(flights).withColumn("label", late)
+    train = _delay_rows(_in_even_parts(flights)).withColumn("label", late).filter("is_train")
+    test = rows.filter("NOT is_train")
     stages, features = _categorical_stages("c_", with_delay=True)
     pipeline = Pipeline(
         stages=stages
@@ -98,8 +108,10 @@ def arrival_delay_regression(flights: DataFrame, model_path: str | None = None)
 
     The baseline predicts the training mean for every test flight.
     """
-    rows = _delay_rows(flights).withColumn("label", F.col("ArrivalDelay").cast("double"))
-    train, test = rows.filter("is_train"), rows.filter("NOT is_train")
+    delay = F.col("ArrivalDelay").cast("double")
+    rows = _delay_rows(flights).withColumn("label", delay)
+    train = _delay_rows(_in_even_parts(flights)).withColumn("label", delay).filter("is_train")
+    test = rows.filter("NOT is_train")
     stages, features = _categorical_stages("r_", with_delay=True)
     pipeline = Pipeline(
         stages=stages
@@ -112,7 +124,7 @@ def arrival_delay_regression(flights: DataFrame, model_path: str | None = None)
     if model_path:
         model.write().overwrite().save(model_path)
     rmse = RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(model.transform(test))
-    mean = train.agg(F.avg("label")).first()[0]
+    mean = rows.filter("is_train").agg(F.avg("label")).first()[0]
     baseline = test.agg(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).first()[0]
     n_train, n_test = _split_counts(rows)
     return rows.sparkSession.createDataFrame(

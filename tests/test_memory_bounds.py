@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tardyjet.operators import analytics, enrich, quality, schedule
+from tardyjet.operators import analytics, enrich, models, quality, schedule
 from tardyjet.plans import daily_mart
 from tardyjet.plans.stores import RAW_SCHEMA_DDL
 from test_plans import _plan
@@ -26,3 +26,18 @@ def test_keys_that_seldom_repeat_are_dealt_to_tasks_before_they_are_grouped(spar
     plan = _plan(grouped(spark.createDataFrame([], RAW_SCHEMA_DDL), spark.createDataFrame([], PLANS)))
     steps = re.findall(r"^\(\d+\) (\w*Aggregate|Exchange)", plan, re.M)
     assert steps[0] == "Exchange" and steps.count("Exchange") == 1
+
+
+def test_training_rows_from_one_large_file_are_split(spark):
+    flights = spark.range(0, 200_000, 1, 1).selectExpr("id AS FL_DATE", *(f"id % 97 AS {c}" for c in models.CODES))
+    adaptive = "spark.sql.adaptive"
+    sizes = {f"{adaptive}.advisoryPartitionSizeInBytes": "64k", f"{adaptive}.coalescePartitions.minPartitionSize": "64k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        parts = models._in_even_parts(flights)
+        assert parts.rdd.getNumPartitions() > 1 and parts.count() == 200_000
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
