@@ -139,10 +139,12 @@ def cancellation_model(flights: DataFrame, model_path: str | None = None) -> Dat
     Rows with an unknown flag are left out. One row ``TrainRows, TestRows, TestAUC,
     CancelledShare`` (the test rows' cancellation share, for scale).
     """
-    rows = _with_calendar(flights.filter(F.col("IsCancelled").isNotNull())).withColumn(
-        "label", F.col("IsCancelled").cast("double")
-    )
-    train, test = rows.filter("is_train"), rows.filter("NOT is_train")
+
+    def labelled(part: DataFrame) -> DataFrame:
+        return _with_calendar(part.filter(F.col("IsCancelled").isNotNull())).withColumn("label", F.col("IsCancelled").cast("double"))
+
+    rows = labelled(flights)
+    train, test = labelled(_in_even_parts(flights)).filter("is_train"), rows.filter("NOT is_train")
     stages, features = _categorical_stages("x_", with_delay=False)
     pipeline = Pipeline(
         stages=stages
