@@ -1,6 +1,6 @@
 """Connected components of chains, stars and odd links."""
 
-from tardyjet.llm.components import connected_components
+from tardyjet.llm.components import components_within, connected_components
 
 
 def test_chain_star_and_odd_links(spark):
@@ -14,3 +14,18 @@ def test_chain_star_and_odd_links(spark):
 
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_a_large_group_is_linked_without_comparing_all_pairs(spark):
+    # node 0 is like no other one
+    members = spark.range(400).selectExpr("1L as key", "id as node")
+    compared = []
+
+    def similar(pairs):
+        compared.append(pairs.count())
+        return pairs.where("a > 0 and b > 0")
+
+    found = {r.node: r.component for r in components_within(members, similar, "test-groups").collect()}
+    assert found.pop(0, 0) == 0
+    assert found == dict.fromkeys(range(1, 400), 1)
+    assert sum(compared) < 20 * 400
