@@ -32,17 +32,21 @@ def schedule_reconciliation(schedule: DataFrame, flights: DataFrame) -> DataFram
     return both.where(F.col("planned") == (F.col("Records") == 0)).select(*PLAN_KEY, status.alias("Status"), "Records")
 
 
-def join_within(moments: DataFrame, spans: DataFrame, on: Sequence[str], at: str, start: str, end: str, slot: int) -> DataFrame:
+def join_within(
+    moments: DataFrame, spans: DataFrame, on: Sequence[str], at: str, start: str | Column, end: str | Column, slot: int
+) -> DataFrame:
     """Pairs of rows equal in ``on`` where ``at`` of ``moments`` lies from ``start`` to ``end`` of ``spans``.
 
     Time is divided into slots of ``slot`` units. A span is dealt to each slot that it touches and a moment
     to its own, so rows meet only if they are close in time, and a busy key spreads over as many tasks as
-    it has slots. Choose ``slot`` at least as long as most spans. Each pair comes once.
+    it has slots. Choose ``slot`` at least as long as most spans. Each pair comes once. ``start`` and ``end``
+    can be worked out from columns of ``spans``; then only these are shuffled.
     """
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
     moments = moments.withColumn("slot", F.floor(F.col(at) / slot))
-    slots = F.sequence(F.floor(F.col(start) / slot), F.floor(F.col(end) / slot))
-    spans = spans.where(F.col(start) <= F.col(end)).withColumn("slot", F.explode(slots))
-    return moments.join(spans, [*on, "slot"]).where(F.col(at).between(F.col(start), F.col(end))).drop("slot")
+    slots = F.sequence(F.floor(start / slot), F.floor(end / slot))
+    spans = spans.where(start <= end).withColumn("slot", F.explode(slots))
+    return moments.join(spans, [*on, "slot"]).where(F.col(at).between(start, end)).drop("slot")
 
 
 def missed_connections(
@@ -62,36 +66,39 @@ def missed_connections(
     known = plans.join(latest_records(flights, PLAN_KEY, measures), PLAN_KEY)
     departs = F.unix_date(F.col("fl_date").cast("date")) * 1440 + clock_minutes("crs_dep_time")
     known = known.select(
-        "op_carrier_airline_id",
+        F.col("op_carrier_airline_id").alias("OP_CARRIER_AIRLINE_ID"),
         "origin_airport_id",
         "dest_airport_id",
-        departs.alias("departs"),
-        (departs + F.col("crs_elapsed_time")).alias("arrives"),
+        departs.cast("double").alias("departs"),
+        (departs + F.col("crs_elapsed_time")).cast("double").alias("arrives"),
         F.coalesce(cancelled_flag("cancelled"), F.lit(False)).alias("off"),
         F.coalesce(whole_minutes("dep_delay"), F.lit(0)).alias("dep"),
         F.coalesce(whole_minutes("arr_delay"), F.lit(0)).alias("arr"),
     )
-    carrier = F.col("op_carrier_airline_id").alias("OP_CARRIER_AIRLINE_ID")
-    second = known.select(
-        carrier,
-        F.col("origin_airport_id").alias("AIRPORT_ID"),
-        "departs",
-        (F.col("departs") + F.col("dep")).alias("left"),
+    # one row for each end of a flight; both sides of the join below then read the same shuffled plans and records
+    departure = [F.lit(True), "origin_airport_id", "dest_airport_id", "departs", "dep"]
+    arrival = [F.lit(False), "dest_airport_id", "origin_airport_id", "arrives", "arr"]
+    ends = F.stack(F.lit(2), *departure, *arrival).alias("leaves", "AIRPORT_ID", "other_end", "planned", "delay")
+    ends = known.select("OP_CARRIER_AIRLINE_ID", "off", ends)
+    keys = ["OP_CARRIER_AIRLINE_ID", "AIRPORT_ID"]
+    second = ends.where("leaves").select(
+        *keys,
+        F.col("planned").alias("departs"),
+        F.col("delay").alias("dep"),
         F.col("off").alias("second_off"),
-        F.col("dest_airport_id").alias("bound_for"),
+        F.col("other_end").alias("bound_for"),
     )
-    first = known.select(
-        carrier,
-        F.col("dest_airport_id").alias("AIRPORT_ID"),
-        (F.col("arrives") + min_transfer).alias("earliest"),
-        (F.col("arrives") + max_transfer).alias("latest"),
-        (F.col("arrives") + F.col("arr")).alias("arrived"),
+    first = ends.where("not leaves").select(
+        *keys,
+        F.col("planned").alias("arrives"),
+        F.col("delay").alias("arr"),
         F.col("off").alias("first_off"),
-        F.col("origin_airport_id").alias("came_from"),
+        F.col("other_end").alias("came_from"),
     )
-    keys = ["OP_CARRIER_AIRLINE_ID", "AIRPORT_ID"]
-    pairs = join_within(second, first, keys, "departs", "earliest", "latest", slot=max_transfer).where("bound_for <> came_from")
-    missed = F.col("first_off") | F.col("second_off") | (F.col("left") - F.col("arrived") < needed)
+    earliest, latest = F.col("arrives") + min_transfer, F.col("arrives") + max_transfer
+    pairs = join_within(second, first, keys, "departs", earliest, latest, slot=max_transfer).where("bound_for <> came_from")
+    remained = (F.col("departs") + F.col("dep")) - (F.col("arrives") + F.col("arr"))
+    missed = F.col("first_off") | F.col("second_off") | (remained < needed)
     counted = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("Connections"), F.count_if(missed).alias("Missed"))
     return counted.withColumn("MissedShare", ratio("Missed", "Connections"))
 

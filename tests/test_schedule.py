@@ -4,6 +4,7 @@ import contextlib
 import datetime
 import io
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from plain_flights import FLIGHT, PLANNED, key, latest, minutes, table, whole
 from table_rows import _norm, assert_same_rows, data_dir, rows_of_spark
 from tardyjet.operators import schedule
 from tardyjet.plans import folder_queries as fq
+from test_plans import _plan
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,36 @@ def test_missed_connections(spark, odd):
     assert_same_rows(rows_of_spark(fq.missed_connections(spark, folder)), _normal((*k, n, m, m / n) for k, (n, m) in counts.items()))
 
 
+def test_connection_past_midnight_with_repeated_plans_and_records(spark):
+    night, morning, known = datetime.datetime(2026, 3, 1), datetime.datetime(2026, 3, 2), datetime.datetime(2026, 4, 1)
+    first, second = (night, 7, 11, 1, 2), (morning, 7, 12, 2, 3)
+    plans = [(*first, 2230, 60.0, 400.0)] * 2 + [(*second, 30, 90.0, None), (*second, None, 90.0, None)]
+    nan = float("nan")
+    records = [(*first, "B", "b.csv", known, nan, None, None), (*first, "B", "a.csv", known, 0.0, 0.0, 90.0)]
+    records += [(*second, "C", "a.csv", known, nan, nan, 0.0)] * 2 + [(morning, 7, None, 2, 3, "C", "a.csv", known, 0.0, 0.0, 1.0)]
+    key_ddl = "fl_date timestamp_ntz, op_carrier_airline_id long, op_carrier_fl_num int, origin_airport_id long, dest_airport_id long"
+    schedules = spark.createDataFrame(plans, f"{key_ddl}, crs_dep_time int, crs_elapsed_time double, distance double")
+    measures = "dest_city_name string, source_file string, loaded_at timestamp, dep_delay double, arr_delay double, cancelled double"
+    flights = spark.createDataFrame(records, f"{key_ddl}, {measures}")
+    assert rows_of_spark(schedule.missed_connections(schedules, flights)) == [(7, 2, 1, 0, 0.0)]
+    assert rows_of_spark(schedule.missed_connections(schedules, flights.where("source_file = 'a.csv'"))) == [(7, 2, 1, 1, 1.0)]
+    assert rows_of_spark(schedule.missed_connections(schedules, flights.limit(0))) == []
+
+
+def test_connections_shuffle_plans_and_records_once(spark, odd):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = _plan(fq.missed_connections(spark, odd[0]))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    steps = re.findall(r"^\(\d+\) (Scan parquet|Exchange|ReusedExchange)", plan, re.M)
+    assert steps.count("Scan parquet") == 2 and steps.count("ReusedExchange") == 2
+
+
 def test_moments_and_spans_meet_once(spark):
     rng = random.Random(1)
     moments = [(rng.randrange(2), rng.randrange(-500, 500)) for _ in range(300)]
