streaming_dedup: rows are dealt to tasks by landing time before they are compared

Symptom: streaming_dedup spilled to disk on large batches and wrote thousands of small files.
Evidence: nearly all rows are distinct, yet each task first gathered its whole input file in memory to look for repeats; then every task wrote to every landing day. Over 23 million rows with a heap of 1.8 GB for six tasks: 2,685 MB spilled, 480 CPU seconds, 16,118 files.
Fix: rows are divided by landing time and flight into tasks of about 300,000 rows, as many as the batch needs, and only then compared. This counts and samples the batch first, which reads it twice more.
Effect: at 1 GB of input CPU 1116 -> 559 s, shuffle 2.76 -> 2.79 GB, spill 2.09 -> 0.00 GB, read 2.19 -> 3.52 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 805 -> 252 MB; at 6 GB of input CPU 4768 -> 2455 s, shuffle 16.48 -> 16.73 GB, spill 11.35 -> 0.00 GB, read 12.64 -> 21.08 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 1153 -> 593 s, shuffle 2.77 -> 2.78 GB, spill 2.23 -> 0.00 GB, read 2.18 -> 3.51 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 805 -> 252 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tardyjet.functions.measures import cancelled_flag, is_flown, late_departure, whole_minutes
+from tardyjet.operators.corrections import PLAN_KEY
 from tardyjet.operators.enrich import enrich_flights
 from tardyjet.operators.quality import RAW_COLUMNS
 from tardyjet.plans.stores import merge_into_current
@@ -68,6 +69,16 @@ def streaming_flight_enrichment(
     return run_stream(writer.outputMode("append"), until_done)
 
 
+def distinct_rows(batch: DataFrame, rows_per_task: int = 300_000) -> DataFrame:
+    """Each distinct raw row of ``batch`` once, with about ``rows_per_task`` rows in a task.
+
+    Rows are dealt to tasks by landing time before they are compared, so a task holds only its share however
+    large the files are, and writes to few landing days. Rows that landed at the same moment are told apart by flight.
+    """
+    tasks = 1 + batch.count() // rows_per_task
+    return batch.repartitionByRange(tasks, "loaded_at", *PLAN_KEY).dropDuplicates(RAW_COLUMNS)
+
+
 def streaming_dedup(
     stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True
 ) -> StreamingQuery:
@@ -80,7 +91,7 @@ def streaming_dedup(
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(RAW_COLUMNS).withColumn("landed_on", F.to_date("loaded_at"))
+        rows = distinct_rows(batch).withColumn("landed_on", F.to_date("loaded_at"))
         if store.path_exists(spark, sink):
             known = spark.read.schema(rows.schema).parquet(sink)
             known = known.join(F.broadcast(rows.select("landed_on").distinct()), "landed_on", "left_semi")

@@ -1,5 +1,6 @@
 """Steps whose memory must not grow with the files that they read."""
 
+import datetime
 import re
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tardyjet.operators import analytics, enrich, models, quality, schedule
 from tardyjet.plans import daily_mart
 from tardyjet.plans.stores import RAW_SCHEMA_DDL
+from tardyjet.streaming import jobs as streams
 from test_plans import _plan
 
 PLANS = "fl_date timestamp_ntz, op_carrier_airline_id long, op_carrier_fl_num int, origin_airport_id long, dest_airport_id long"
@@ -19,8 +21,9 @@ PLANS = "fl_date timestamp_ntz, op_carrier_airline_id long, op_carrier_fl_num in
         lambda flights, plans: analytics.flight_number_route_spread(enrich.flights_normalize(flights)),
         lambda flights, plans: schedule.schedule_reconciliation(plans, flights),
         lambda flights, plans: daily_mart._new_versions(flights, flights.selectExpr("*", *(f"0L AS {c}" for c in daily_mart.FIGURES))),
+        lambda flights, plans: streams.distinct_rows(flights),
     ],
-    ids=["duplicates", "flight numbers", "reconciliation", "daily mart"],
+    ids=["duplicates", "flight numbers", "reconciliation", "daily mart", "landing rows"],
 )
 def test_keys_that_seldom_repeat_are_dealt_to_tasks_before_they_are_grouped(spark, grouped):
     plan = _plan(grouped(spark.createDataFrame([], RAW_SCHEMA_DDL), spark.createDataFrame([], PLANS)))
@@ -41,3 +44,13 @@ def test_training_rows_from_one_large_file_are_split(spark):
     finally:
         for name, size in before.items():
             spark.conf.set(name, size)
+
+
+def test_landing_rows_are_spread_over_more_tasks_as_they_grow(spark):
+    # made-up rows: all land at one moment, each comes twice, and some columns are empty
+    values = {"fl_date": datetime.datetime(2026, 1, 1), "loaded_at": datetime.datetime(2026, 2, 1), "dep_delay": float("nan")}
+    columns = spark.createDataFrame([], RAW_SCHEMA_DDL).columns
+    landed = [tuple((values | {"op_carrier_fl_num": i % 500}).get(c) for c in columns) for i in range(1000)]
+    rows = streams.distinct_rows(spark.createDataFrame(landed, RAW_SCHEMA_DDL), rows_per_task=100)
+    sizes = rows.rdd.glom().map(len).collect()
+    assert sum(sizes) == 500 and len(sizes) == 11 and max(sizes) < 150
