departure_hour_punctuality: plans are dealt to their buckets before they are compared

Symptom: departure_hour_punctuality spilled to disk while it stored the schedule, and shuffled the schedule twice.
Evidence: few plans are listed twice, yet each task first gathered its whole input file in memory to look for them. Over 23 million records and 22 million plans, with a heap of 1.8 GB for six tasks and 200 shuffle partitions: 934 MB spilled, 1,944 MB shuffled.
Fix: the schedule is divided into its buckets first and compared there, so storing it needs no second shuffle. The number of buckets now grows with the tables. delay_per_mile_by_airline uses the same stored tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 849 -> 625 s, shuffle 4.98 -> 3.29 GB, spill 1.01 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 4772 -> 3052 s, shuffle 29.53 -> 20.25 GB, spill 6.43 -> 0.00 GB, read 9.09 -> 9.41 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 854 -> 688 s, shuffle 4.96 -> 3.27 GB, spill 1.01 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -14,6 +14,9 @@ from tardyjet.operators.corrections import PLAN_KEY
 
 PLAN_MEASURES = ["crs_dep_time", "crs_elapsed_time", "distance"]
 
+# A task sorts one bucket at a time: about this many rows fit in memory next to those of other tasks.
+ROWS_PER_BUCKET = 300_000
+
 
 def store_in_buckets(df: DataFrame, path: str, buckets: int, keys: list[str] = PLAN_KEY) -> None:
     """Writes ``df`` to ``path`` as one sorted file per bucket; fails if something is there."""
@@ -38,16 +41,29 @@ def _columns(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Enough buckets for ``rows`` rows, and no fewer than the session's shuffle partitions."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + rows // ROWS_PER_BUCKET)
+
+
+def distinct_plans(schedule: DataFrame, buckets: int) -> DataFrame:
+    """One plan for each flight, already dealt to ``buckets``, so that storing them moves no row again.
+
+    Few plans are listed twice. Dealt before they are compared, a task holds one bucket's plans, not those of a whole file.
+    """
+    return schedule.select(*PLAN_KEY, *PLAN_MEASURES).repartition(buckets, *PLAN_KEY).dropDuplicates(PLAN_KEY)
+
+
 def flights_with_plans(spark: SparkSession, flights: DataFrame, schedule: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
     """Stores both tables in matching buckets below ``path`` and returns every flight record with its plan.
 
     A plan that is listed twice counts once. Records without a plan, or with a null in a column that
     names the flight, have null plan columns. ``buckets`` is by default the session's number of shuffle
-    partitions.
+    partitions, or more if the tables are large.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(spark, max(flights.count(), schedule.count()))
     flights = flights.select(*PLAN_KEY, "dep_delay", "arr_delay", "cancelled")
-    plans = schedule.dropDuplicates(PLAN_KEY).select(*PLAN_KEY, *PLAN_MEASURES)
+    plans = distinct_plans(schedule, buckets)
     store_in_buckets(flights, f"{path}/flights", buckets)
     store_in_buckets(plans, f"{path}/schedule", buckets)
     return read_buckets(spark, f"{path}/flights", _columns(flights), buckets).join(

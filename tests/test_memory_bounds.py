@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tardyjet.operators import analytics, enrich, models, quality, schedule
-from tardyjet.plans import daily_mart
+from tardyjet.plans import daily_mart, matched_buckets
 from tardyjet.plans.stores import RAW_SCHEMA_DDL
 from tardyjet.streaming import jobs as streams
 from test_plans import _plan
@@ -14,6 +14,12 @@ from test_plans import _plan
 PLANS = "fl_date timestamp_ntz, op_carrier_airline_id long, op_carrier_fl_num int, origin_airport_id long, dest_airport_id long"
 
 
+def _stored_plans(plans):
+    """Plans as they are dealt when they are stored in buckets."""
+    measured = plans.selectExpr("*", *(f"0 AS {c}" for c in matched_buckets.PLAN_MEASURES))
+    return matched_buckets.distinct_plans(measured, 16).repartition(16, *matched_buckets.PLAN_KEY)
+
+
 @pytest.mark.parametrize(
     "grouped",
     [
@@ -22,8 +28,9 @@ PLANS = "fl_date timestamp_ntz, op_carrier_airline_id long, op_carrier_fl_num in
         lambda flights, plans: schedule.schedule_reconciliation(plans, flights),
         lambda flights, plans: daily_mart._new_versions(flights, flights.selectExpr("*", *(f"0L AS {c}" for c in daily_mart.FIGURES))),
         lambda flights, plans: streams.distinct_rows(flights),
+        lambda flights, plans: _stored_plans(plans),
     ],
-    ids=["duplicates", "flight numbers", "reconciliation", "daily mart", "landing rows"],
+    ids=["duplicates", "flight numbers", "reconciliation", "daily mart", "landing rows", "plans in buckets"],
 )
 def test_keys_that_seldom_repeat_are_dealt_to_tasks_before_they_are_grouped(spark, grouped):
     plan = _plan(grouped(spark.createDataFrame([], RAW_SCHEMA_DDL), spark.createDataFrame([], PLANS)))
@@ -54,3 +61,8 @@ def test_landing_rows_are_spread_over_more_tasks_as_they_grow(spark):
     rows = streams.distinct_rows(spark.createDataFrame(landed, RAW_SCHEMA_DDL), rows_per_task=100)
     sizes = rows.rdd.glom().map(len).collect()
     assert sum(sizes) == 500 and len(sizes) == 11 and max(sizes) < 150
+
+
+def test_buckets_grow_in_number_with_the_tables(spark):
+    few, many = (matched_buckets.bucket_count(spark, rows) for rows in (1000, 60_000_000))
+    assert few == int(spark.conf.get("spark.sql.shuffle.partitions")) and 60_000_000 / many <= matched_buckets.ROWS_PER_BUCKET
